@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orefleet.operators import monitoring, stats
+from orefleet.operators import breaches, fleet, monitoring, stats
 from orefleet.sources.tables import read_table
 
 # Time range of the dashboard panels served by metric_series.
@@ -89,3 +89,81 @@ def model_report(spark: SparkSession, location: str) -> DataFrame:
         _t(spark, location, "machine_types"),
         _t(spark, location, "brands"),
     )
+
+
+# Fleet registry listings ---------------------------------------------------------------------
+
+# Listing page served by machine_page.
+PAGE = 2
+PER_PAGE = 10
+
+
+def lookup_lists(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.lookup_lists(
+        _t(spark, location, "brands"),
+        _t(spark, location, "machine_types"),
+        _t(spark, location, "localisations"),
+    )
+
+
+def machine_page(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.machine_page(
+        _t(spark, location, "machines"),
+        _t(spark, location, "machine_types"),
+        _t(spark, location, "brands"),
+        _t(spark, location, "localisations"),
+        page=PAGE,
+        per_page=PER_PAGE,
+    )
+
+
+def page_info(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.page_info(_t(spark, location, "machines"), per_page=PER_PAGE)
+
+
+def config_catalog(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.config_catalog(
+        _t(spark, location, "machine_configurations"),
+        _t(spark, location, "machine_types"),
+        _t(spark, location, "brands"),
+    )
+
+
+def machine_roster(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.machine_roster(_t(spark, location, "machines"), _t(spark, location, "machine_types"))
+
+
+def recent_maintenance(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.recent_maintenance(_t(spark, location, "maintenance_log"))
+
+
+# Threshold checks ----------------------------------------------------------------------------
+
+
+def _rmc(spark: SparkSession, location: str):
+    return (
+        _t(spark, location, "sensor_data"),
+        _t(spark, location, "machines"),
+        _t(spark, location, "machine_configurations"),
+    )
+
+
+def threshold_breaches(spark: SparkSession, location: str) -> DataFrame:
+    return breaches.threshold_breaches(*_rmc(spark, location))
+
+
+def breach_counts_by_model(spark: SparkSession, location: str) -> DataFrame:
+    return breaches.breach_counts_by_model(*_rmc(spark, location))
+
+
+def label_breach_agreement(spark: SparkSession, location: str) -> DataFrame:
+    return breaches.label_breach_agreement(*_rmc(spark, location))
+
+
+def machine_health_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    return breaches.machine_health_snapshot(
+        _t(spark, location, "machines"),
+        _t(spark, location, "sensor_data"),
+        _t(spark, location, "machine_configurations"),
+        _t(spark, location, "maintenance_log"),
+    )

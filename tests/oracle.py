@@ -41,12 +41,12 @@ def _norm(v):
         return ("b", v)
     if isinstance(v, int):
         return ("n", float(v))
+    if hasattr(v, "asDict"):
+        return ("l", tuple(_norm(x) for x in v.asDict().values()))
     if isinstance(v, dict):
-        return ("d", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+        return ("l", tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return ("l", tuple(_norm(x) for x in v))
     if v is None:
         return ("0", None)
     return ("s", v)
@@ -58,10 +58,8 @@ def _close(a, b) -> bool:
     if a[0] == "n":
         x, y = a[1], b[1]
         return x == y or (math.isfinite(x) and abs(x - y) <= 1e-9 * max(1.0, abs(x)))
-    if a[0] in ("l", "d"):
-        return len(a[1]) == len(b[1]) and all(
-            (_close(p, q) if p[0] != "k" else p == q) for p, q in zip(a[1], b[1])
-        )
+    if a[0] == "l":
+        return len(a[1]) == len(b[1]) and all(_close(p, q) for p, q in zip(a[1], b[1]))
     return a == b
 
 

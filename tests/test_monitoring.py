@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from orefleet.operators import monitoring, stats
+from orefleet.operators import breaches, fleet, monitoring, stats
 from orefleet.plans import queries
 from tests.oracle import assert_same
 
@@ -21,6 +21,16 @@ CASES = [
     ("top_anomalies", stats.TOP_ANOMALIES_SQL),
     ("model_stats", stats.MODEL_STATS_SQL),
     ("model_report", stats.MODEL_REPORT_SQL),
+    ("lookup_lists", fleet.LOOKUP_LISTS_SQL),
+    ("machine_page", fleet.MACHINE_PAGE_SQL),
+    ("page_info", fleet.PAGE_INFO_SQL),
+    ("config_catalog", fleet.CONFIG_CATALOG_SQL),
+    ("machine_roster", fleet.MACHINE_ROSTER_SQL),
+    ("recent_maintenance", fleet.RECENT_MAINTENANCE_SQL),
+    ("threshold_breaches", breaches.THRESHOLD_BREACHES_SQL),
+    ("breach_counts_by_model", breaches.BREACH_COUNTS_BY_MODEL_SQL),
+    ("label_breach_agreement", breaches.LABEL_BREACH_AGREEMENT_SQL),
+    ("machine_health_snapshot", breaches.MACHINE_HEALTH_SNAPSHOT_SQL),
 ]
 
 

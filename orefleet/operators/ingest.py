@@ -136,7 +136,7 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     )
 
 
-def _checked(raw: DataFrame, machines: DataFrame) -> DataFrame:
+def checked_messages(raw: DataFrame, machines: DataFrame) -> DataFrame:
     """Messages with every typed field and the first broken rule as ``reason`` (null if none)."""
     df = _staged(raw)
     machine = _key("machine_id")
@@ -185,7 +185,7 @@ def validate_messages(raw: DataFrame, machines: DataFrame) -> DataFrame:
     column after rounding), label_too_long (over 100 characters), unknown_machine (exact id match).
     """
     return (
-        _checked(raw, machines)
+        checked_messages(raw, machines)
         .filter(F.col("reason").isNotNull())
         .select("msg_offset", "value", "reason")
     )
@@ -218,6 +218,14 @@ def conform(checked: DataFrame, time: str = "ingest") -> DataFrame:
     )
 
 
+def accepted_only(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reason").isNull())
+
+
+def rejected_only(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reason").isNotNull()).select("msg_offset", "value", "reason")
+
+
 def split_messages(
     raw: DataFrame, machines: DataFrame, time: str = "ingest"
 ) -> tuple[DataFrame, DataFrame]:
@@ -225,10 +233,8 @@ def split_messages(
 
     Every message lands in exactly one of the two.
     """
-    checked = _checked(raw, machines)
-    accepted = conform(checked.filter(F.col("reason").isNull()), time)
-    rejected = checked.filter(F.col("reason").isNotNull()).select("msg_offset", "value", "reason")
-    return accepted, rejected
+    checked = checked_messages(raw, machines)
+    return conform(accepted_only(checked), time), rejected_only(checked)
 
 
 def ingest_messages(raw: DataFrame, machines: DataFrame, time: str = "ingest") -> DataFrame:

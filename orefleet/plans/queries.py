@@ -1,15 +1,21 @@
 """Read-only fleet queries over a folder of tables.
 
 Each function takes a session and the folder holding the fleet tables (one ``<name>.parquet`` per
-table), runs one report and returns it as a lazy DataFrame. Jobs that also write result tables
-live in :mod:`orefleet.plans.jobs`.
+table), runs one report and returns it as a DataFrame. Reports that change tables (registry
+merges, ingest, result-table jobs) never touch that folder: they write to a fresh folder under the
+session's checkpoint root and return what they wrote, read back. The jobs themselves live in
+:mod:`orefleet.plans.jobs`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orefleet.operators import breaches, fleet, monitoring, stats
+from orefleet.operators import breaches, fleet, ingest, monitoring, quality, registry, stats
+from orefleet.plans import jobs
+from orefleet.session import fresh_folder
+from orefleet.sources import tables
+from orefleet.sources.store import FleetStore
 from orefleet.sources.tables import read_table
 
 # Time range of the dashboard panels served by metric_series.
@@ -167,3 +173,151 @@ def machine_health_snapshot(spark: SparkSession, location: str) -> DataFrame:
         _t(spark, location, "machine_configurations"),
         _t(spark, location, "maintenance_log"),
     )
+
+
+# Ingest ---------------------------------------------------------------------------------------
+
+
+def decode_messages(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.decode_messages(_t(spark, location, "telemetry_messages"))
+
+
+def validate_messages(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.validate_messages(
+        _t(spark, location, "telemetry_messages"), _t(spark, location, "machines")
+    )
+
+
+def _ingest(spark: SparkSession, location: str, time: str) -> DataFrame:
+    target = fresh_folder(spark, f"ingest-{time}")
+    jobs.ingest_batch(
+        _t(spark, location, "telemetry_messages"),
+        _t(spark, location, "machines"),
+        target,
+        batch_id=0,
+        time=time,
+    )
+    return tables.read_readings(spark, target)
+
+
+def ingest_messages_batch(spark: SparkSession, location: str) -> DataFrame:
+    return _ingest(spark, location, "ingest")
+
+
+def ingest_messages_event_time(spark: SparkSession, location: str) -> DataFrame:
+    return _ingest(spark, location, "event")
+
+
+def encode_messages(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.encode_messages(_t(spark, location, "sensor_data"))
+
+
+def redelivered_readings(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.redelivered_readings(_t(spark, location, "sensor_data"))
+
+
+# Registry changes ----------------------------------------------------------------------------
+
+
+def _store(spark: SparkSession, location: str, name: str) -> FleetStore:
+    return FleetStore(spark, fresh_folder(spark, name), base=location)
+
+
+def insert_missing_machines(spark: SparkSession, location: str) -> DataFrame:
+    return registry.insert_missing_machines(
+        _t(spark, location, "machines"), _t(spark, location, "machine_registrations")
+    )
+
+
+def add_machines(spark: SparkSession, location: str) -> DataFrame:
+    store = _store(spark, location, "add_machines")
+    machines, rejected = registry.add_machines(
+        store.read("machines"),
+        store.read("machine_registrations"),
+        store.read("machine_types"),
+        store.read("brands"),
+        store.read("localisations"),
+    )
+    store.commit({"machines": machines, "machine_rejections": rejected})
+    return store.read("machines")
+
+
+def add_brands(spark: SparkSession, location: str) -> DataFrame:
+    store = _store(spark, location, "add_brands")
+    brands, rejected = registry.add_brands(store.read("brands"), store.read("brand_requests"))
+    store.commit({"brands": brands, "brand_rejections": rejected})
+    return store.read("brands")
+
+
+def get_or_create_zones(spark: SparkSession, location: str) -> DataFrame:
+    store = _store(spark, location, "zones")
+    resolved, zones = registry.get_or_create_zones(
+        store.read("provisioning_specs"), store.read("localisations")
+    )
+    store.commit({"localisations": zones, "zone_resolution": resolved})
+    return store.read("zone_resolution")
+
+
+def provision_machines(spark: SparkSession, location: str) -> DataFrame:
+    specs = _t(spark, location, "provisioning_specs")
+    _, zones = registry.get_or_create_zones(specs, _t(spark, location, "localisations"))
+    return registry.provision_machines(
+        specs,
+        _t(spark, location, "machine_types"),
+        _t(spark, location, "brands"),
+        zones,
+        _t(spark, location, "machines"),
+    )
+
+
+def backfill_configs(spark: SparkSession, location: str) -> DataFrame:
+    store = _store(spark, location, "backfill")
+    configs = store.read("machine_configurations")
+    added = registry.backfill_configs(configs, store.read("machines"), store.read("machine_types"))
+    store.commit({"machine_configurations": configs.unionByName(added), "backfilled": added})
+    return store.read("backfilled")
+
+
+def update_configs(spark: SparkSession, location: str) -> DataFrame:
+    store = _store(spark, location, "update_configs")
+    updated = registry.update_configs(
+        store.read("machine_configurations"), store.read("config_updates")
+    )
+    store.commit({"machine_configurations": updated})
+    return store.read("machine_configurations")
+
+
+def record_maintenance(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the stored interventions as one batch to a store whose log starts empty."""
+    store = _store(spark, location, "maintenance")
+    log, machines, rejected = registry.record_maintenance(
+        tables.empty_table(spark, "maintenance_log"),
+        store.read("machines"),
+        store.read("maintenance_log"),
+    )
+    store.commit(
+        {"maintenance_log": log, "machines": machines, "maintenance_rejections": rejected}
+    )
+    return store.read("machines")
+
+
+def seed_fleet(spark: SparkSession, location: str) -> DataFrame:
+    store = _store(spark, location, "seed_fleet")
+    jobs.seed_fleet(store)
+    return store.read("machines")
+
+
+def constraint_violations(spark: SparkSession, location: str) -> DataFrame:
+    return quality.constraint_violations(
+        {name: _t(spark, location, name) for name in quality.PRIMARY_KEYS}
+    )
+
+
+# Result-table jobs ---------------------------------------------------------------------------
+
+
+def statistics_job(spark: SparkSession, location: str) -> DataFrame:
+    target = fresh_folder(spark, "statistics")
+    if not jobs.statistics_job(spark, location, target):
+        return tables.empty_table(spark, "spark_stats_anomalies")
+    return read_table(spark, target, "spark_stats_anomalies")

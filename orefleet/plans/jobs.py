@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orefleet.operators import ingest, registry, stats
+from orefleet.operators import classifier, ingest, registry, similarity, stats
 from orefleet.sources import tables
 from orefleet.sources.store import FleetStore
 
@@ -86,3 +86,43 @@ def seed_fleet(store: FleetStore) -> bool:
         }
     )
     return True
+
+
+def predictive_job(spark: SparkSession, source: str, target: str) -> DataFrame | None:
+    """Train the anomaly classifier on about 80% of readings, record its held-out accuracy, and
+    replace ``predictive_alerts`` with predictions for the 500 newest readings.
+
+    Writes nothing and returns None when there are fewer than 100 readings; otherwise returns the
+    stored predictions.
+    """
+    readings = tables.read_table(spark, source, "sensor_data")
+    machines = tables.read_table(spark, source, "machines")
+    rows = classifier.training_rows(readings, machines)
+    train_set, test_set = classifier.split(rows)
+    try:
+        model = classifier.train(train_set)
+    except classifier.TooFewReadings:
+        return None
+    tables.write_snapshot(classifier.evaluate(model, test_set), target, "predictive_metrics")
+    tables.write_snapshot(
+        classifier.recent_predictions(model, rows), target, "predictive_alerts"
+    )
+    return tables.read_table(spark, target, "predictive_alerts")
+
+
+def signature_build_job(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Replace the stored failure signature set with the earliest alert readings (an empty set
+    is still written, as an empty table)."""
+    readings = tables.read_table(spark, source, "sensor_data")
+    tables.write_snapshot(similarity.build_signatures(readings), target, "anomaly_signatures")
+    return tables.read_table(spark, target, "anomaly_signatures")
+
+
+def similarity_alert_job(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Build the signature set, then raise one alert per reading that closely matches it, and
+    replace the ``similarity_alerts`` table."""
+    signatures = signature_build_job(spark, source, target)
+    readings = tables.read_table(spark, source, "sensor_data")
+    alerts = similarity.similarity_alerts(readings, signatures)
+    tables.write_snapshot(alerts, target, "similarity_alerts")
+    return spark.read.parquet(tables.table_path(target, "similarity_alerts"))

@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orefleet.operators import breaches, fleet, ingest, monitoring, quality, registry, stats
+from orefleet.operators import (
+    breaches,
+    classifier,
+    fleet,
+    ingest,
+    monitoring,
+    quality,
+    registry,
+    similarity,
+    stats,
+)
 from orefleet.plans import jobs
 from orefleet.session import fresh_folder
 from orefleet.sources import tables
@@ -321,3 +331,64 @@ def statistics_job(spark: SparkSession, location: str) -> DataFrame:
     if not jobs.statistics_job(spark, location, target):
         return tables.empty_table(spark, "spark_stats_anomalies")
     return read_table(spark, target, "spark_stats_anomalies")
+
+
+def predictive_job(spark: SparkSession, location: str) -> DataFrame:
+    stored = jobs.predictive_job(spark, location, fresh_folder(spark, "predictive"))
+    return stored if stored is not None else tables.empty_table(spark, "predictive_alerts")
+
+
+def signature_build_job(spark: SparkSession, location: str) -> DataFrame:
+    return jobs.signature_build_job(spark, location, fresh_folder(spark, "signatures"))
+
+
+def similarity_alert_job(spark: SparkSession, location: str) -> DataFrame:
+    return jobs.similarity_alert_job(spark, location, fresh_folder(spark, "similarity"))
+
+
+# Similarity ----------------------------------------------------------------------------------
+
+
+def reading_signatures(spark: SparkSession, location: str) -> DataFrame:
+    return similarity.reading_signatures(_t(spark, location, "sensor_data"))
+
+
+def match_signatures(spark: SparkSession, location: str) -> DataFrame:
+    readings = _t(spark, location, "sensor_data")
+    return similarity.match_signatures(readings, similarity.build_signatures(readings))
+
+
+def approx_match_signatures(spark: SparkSession, location: str) -> DataFrame:
+    readings = _t(spark, location, "sensor_data")
+    return similarity.approx_match_signatures(readings, similarity.build_signatures(readings))
+
+
+# Classifier ----------------------------------------------------------------------------------
+
+
+def training_features(spark: SparkSession, location: str) -> DataFrame:
+    return classifier.training_features(
+        _t(spark, location, "sensor_data"), _t(spark, location, "machines")
+    )
+
+
+def train_test_split(spark: SparkSession, location: str) -> DataFrame:
+    return classifier.split_labels(_t(spark, location, "sensor_data"))
+
+
+def classifier_accuracy(spark: SparkSession, location: str) -> DataFrame:
+    return classifier.classifier_accuracy(
+        _t(spark, location, "sensor_data"), _t(spark, location, "machines")
+    )
+
+
+def score_readings(spark: SparkSession, location: str) -> DataFrame:
+    return classifier.score_readings(
+        _t(spark, location, "sensor_data"), _t(spark, location, "machines")
+    )
+
+
+def prediction_summary(spark: SparkSession, location: str) -> DataFrame:
+    return classifier.prediction_summary(
+        classifier.stand_in_predictions(_t(spark, location, "sensor_data"))
+    )

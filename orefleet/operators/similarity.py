@@ -157,36 +157,39 @@ def _best(vectors: np.ndarray, sig_ids: np.ndarray, sig_vec: np.ndarray, thresho
     return score, best
 
 
-def _scorer(sig_ids: np.ndarray, sig_vec: np.ndarray, threshold: float):
+def _scorer(sig_ids: np.ndarray, sig_vec: np.ndarray, threshold: float, keep: list[str]):
     def score_batches(batches):
         for pdf in batches:
             vec = pdf[[f"v{i}" for i in range(5)]].to_numpy(dtype=np.float64, na_value=0.0)
             score, best = _best(vec, sig_ids, sig_vec, threshold)
-            yield pd.DataFrame(
-                {
-                    "id": pdf["id"].to_numpy(),
-                    "score": score,
-                    "signature_id": np.where(best >= 0, best, 0),
-                    "matched": best >= 0,
-                }
-            )
+            out = pdf[keep].copy()
+            out["score"] = score
+            out["signature_id"] = np.where(best >= 0, best, 0)
+            out["matched"] = best >= 0
+            yield out
 
     return score_batches
 
 
 def _scores(
-    readings: DataFrame, signatures: DataFrame, threshold: float, max_rows: int
+    readings: DataFrame,
+    signatures: DataFrame,
+    threshold: float,
+    max_rows: int,
+    keep: tuple[str, ...] = ("id",),
 ) -> DataFrame:
-    """(id, matched, score, signature_id) per reading, scored in Arrow batches with numpy."""
+    """(``keep`` columns, matched, score, signature_id) per reading, scored in Arrow batches
+    with numpy. Works on batch and streaming frames alike (it is a per-batch map)."""
     sig_ids, sig_vec = _signature_matrix(signatures, max_rows)
     vec = signature_vector()
-    inputs = readings.select("id", *[vec[i].alias(f"v{i}") for i in range(5)])
+    inputs = readings.select(*keep, *[vec[i].alias(f"v{i}") for i in range(5)])
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in inputs.schema.fields[: len(keep)])
     scored = inputs.mapInPandas(
-        _scorer(sig_ids, sig_vec, threshold),
-        "id long, score double, signature_id long, matched boolean",
+        _scorer(sig_ids, sig_vec, threshold, list(keep)),
+        f"{kept}, score double, signature_id long, matched boolean",
     )
     return scored.select(
-        "id",
+        *keep,
         "matched",
         F.when(F.col("matched"), F.col("score")).alias("score"),
         F.when(F.col("matched"), F.col("signature_id")).alias("signature_id"),
@@ -274,10 +277,15 @@ def similarity_alerts(
     readings: DataFrame, signatures: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """One alert per reading that matches a past failure: the reading's machine, the similarity
-    as a percentage with two decimals, and the failure's label, machine and date (UTC)."""
-    scored = _scores(readings, signatures, threshold, MAX_EXACT_SIGNATURES).filter("matched")
-    with_machine = scored.join(readings.select("id", "machine_id"), "id", "inner")
-    return _alert_rows(_with_past(with_machine, signatures))
+    as a percentage with two decimals, and the failure's label, machine and date (UTC).
+
+    ``readings`` may be a streaming frame: scoring is a per-batch map and the signature metadata
+    a static, size-checked broadcast join.
+    """
+    scored = _scores(
+        readings, signatures, threshold, MAX_EXACT_SIGNATURES, keep=("id", "machine_id")
+    ).filter("matched")
+    return _alert_rows(_with_past(scored, signatures))
 
 
 def _alert_rows(matched: DataFrame) -> DataFrame:

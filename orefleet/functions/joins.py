@@ -34,3 +34,20 @@ def lookup(
 ) -> DataFrame:
     """Join a fact frame to a lookup table, broadcasting the lookup side if it is small."""
     return left.join(bounded(right, max_rows), on=on, how=how)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over all task slots before CPU-heavy per-row work, when its input is too
+    coarse to do so by itself.
+
+    A scan yields at least one task per Parquet row group, so at scale a table already has many
+    more partitions than the cluster has cores and this returns ``df`` unchanged (no shuffle). A
+    small table stored as one large row group would otherwise be parsed or scored by a single
+    task; it is redistributed round-robin over the default parallelism instead.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from orefleet.functions.columns import is_anomaly_label
-from orefleet.functions.joins import bounded
+from orefleet.functions.joins import bounded, spread
 
 FEATURES: list[str] = [
     "vibration_rms_mm_s",
@@ -50,7 +50,7 @@ def with_elevation(readings: DataFrame, machines: DataFrame) -> DataFrame:
 
 def training_rows(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """id, machine_id, timestamp, alert_label, label and the six features as doubles (0 if null)."""
-    joined = with_elevation(readings, machines)
+    joined = with_elevation(spread(readings), machines)
     return joined.select(
         "id",
         "machine_id",

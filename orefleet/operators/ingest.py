@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orefleet.functions.joins import bounded
+from orefleet.functions.joins import bounded, spread
 from orefleet.schemas import MAX_LABEL_LENGTH, METRICS, NORMAL_LABEL, SENSOR_COLUMNS
 
 # Keys a message must carry (the body's timestamp and alert_label are optional).
@@ -40,7 +40,7 @@ def _staged(raw: DataFrame) -> DataFrame:
     The per-key checks are one higher-order function over the key list, so the plan stays small
     however many keys a message has.
     """
-    parsed = raw.withColumn(
+    parsed = spread(raw).withColumn(
         "fields",
         F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>"),
     )

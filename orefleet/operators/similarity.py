@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orefleet.functions.columns import is_alert
-from orefleet.functions.joins import bounded
+from orefleet.functions.joins import bounded, spread
 from orefleet.functions.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -182,7 +182,7 @@ def _scores(
     with numpy. Works on batch and streaming frames alike (it is a per-batch map)."""
     sig_ids, sig_vec = _signature_matrix(signatures, max_rows)
     vec = signature_vector()
-    inputs = readings.select(*keep, *[vec[i].alias(f"v{i}") for i in range(5)])
+    inputs = spread(readings.select(*keep, *[vec[i].alias(f"v{i}") for i in range(5)]))
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in inputs.schema.fields[: len(keep)])
     scored = inputs.mapInPandas(
         _scorer(sig_ids, sig_vec, threshold, list(keep)),

@@ -19,9 +19,14 @@ from orefleet.sources.tables import read_table
 from orefleet.streaming import queries as SQ
 from orefleet.streaming.sources import land_in_order, read_message_stream, read_readings_stream
 
-# Replay layout: the table is landed as this many files, taken this many per trigger.
-LANDED_FILES = 4
-FILES_PER_TRIGGER = 2
+# Replay layout: the table is landed as two files per task slot and taken one file per slot and
+# trigger, so each micro-batch keeps every slot busy.
+FILES_PER_SLOT = 2
+
+
+def _layout(spark: SparkSession) -> tuple[int, int]:
+    slots = spark.sparkContext.defaultParallelism
+    return FILES_PER_SLOT * slots, slots
 
 
 def _replay(
@@ -31,10 +36,11 @@ def _replay(
     start: Callable[[DataFrame, str, str], StreamingQuery],
 ) -> str:
     work = fresh_folder(spark, name)
+    files, per_trigger = _layout(spark)
     landing = land_in_order(
-        read_table(spark, location, "sensor_data"), f"{work}/landing", "id", LANDED_FILES
+        read_table(spark, location, "sensor_data"), f"{work}/landing", "id", files
     )
-    stream = read_readings_stream(spark, landing, FILES_PER_TRIGGER)
+    stream = read_readings_stream(spark, landing, per_trigger)
     query = start(stream, f"{work}/out", f"{work}/checkpoint")
     query.awaitTermination()
     return f"{work}/out"
@@ -113,12 +119,12 @@ def stream_similarity_alerts(spark: SparkSession, location: str) -> DataFrame:
 
 def ingest_messages_stream(spark: SparkSession, location: str) -> DataFrame:
     work = fresh_folder(spark, "ingest_stream")
+    files, per_trigger = _layout(spark)
     landing = land_in_order(
-        read_table(spark, location, "telemetry_messages"),
-        f"{work}/landing", "msg_offset", LANDED_FILES,
+        read_table(spark, location, "telemetry_messages"), f"{work}/landing", "msg_offset", files
     )
     query = SQ.start_ingest(
-        read_message_stream(spark, landing, FILES_PER_TRIGGER),
+        read_message_stream(spark, landing, per_trigger),
         read_table(spark, location, "machines"),
         f"{work}/store",
         f"{work}/checkpoint",

@@ -228,3 +228,71 @@ FROM maintenance_log
 ORDER BY position
 LIMIT 20
 """
+
+
+def maintenance_summary(
+    machines: DataFrame, log: DataFrame, readings: DataFrame
+) -> DataFrame:
+    """Per registered machine: interventions, total part cost (null costs count as 0), date of
+    the last intervention, and alert readings since the start of that day (all alert readings
+    when the machine was never serviced).
+
+    Alert readings are first counted per (machine, reading date), which collapses busy machines
+    before any shuffle; only those daily counts meet the per-machine service dates.
+    """
+    service = (
+        log.filter(F.col("machine_id").isNotNull())
+        .groupBy("machine_id")
+        .agg(
+            F.count(F.lit(1)).alias("interventions"),
+            F.sum(F.coalesce("cout_pieces", F.lit(0).cast("decimal(10,2)"))).alias("total_cost"),
+            F.max("date_intervention").alias("last_intervention"),
+        )
+    )
+    daily_alerts = (
+        readings.filter(
+            (F.col("alert_label").isNotNull())
+            & (F.col("alert_label") != F.lit("Normal"))
+            & F.col("machine_id").isNotNull()
+        )
+        .groupBy("machine_id", F.to_date("timestamp").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    fleet = machines.select("machine_id").join(service, "machine_id", "left")
+    since = (
+        daily_alerts.join(fleet.select("machine_id", "last_intervention"), "machine_id", "inner")
+        .filter(F.col("last_intervention").isNull() | (F.col("day") >= F.col("last_intervention")))
+        .groupBy("machine_id")
+        .agg(F.sum("n").alias("alerts_since"))
+    )
+    return fleet.join(since, "machine_id", "left").select(
+        "machine_id",
+        F.coalesce("interventions", F.lit(0)).cast("long").alias("interventions"),
+        F.coalesce("total_cost", F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)").alias(
+            "total_cost"
+        ),
+        "last_intervention",
+        F.coalesce("alerts_since", F.lit(0)).cast("long").alias("alerts_since"),
+    )
+
+
+MAINTENANCE_SUMMARY_SQL = """
+WITH service AS (
+  SELECT machine_id, count(*) AS interventions,
+         sum(coalesce(cout_pieces, 0)) AS total_cost, max(date_intervention) AS last_intervention
+  FROM maintenance_log WHERE machine_id IS NOT NULL GROUP BY machine_id
+),
+fleet AS (SELECT m.machine_id, s.interventions, s.total_cost, s.last_intervention
+          FROM machines m LEFT JOIN service s ON s.machine_id = m.machine_id),
+since AS (
+  SELECT f.machine_id, count(*) AS alerts_since
+  FROM sensor_data r JOIN fleet f ON f.machine_id = r.machine_id
+  WHERE r.alert_label IS NOT NULL AND r.alert_label <> 'Normal'
+    AND (f.last_intervention IS NULL OR CAST(r.timestamp AS DATE) >= f.last_intervention)
+  GROUP BY f.machine_id
+)
+SELECT f.machine_id, CAST(coalesce(f.interventions, 0) AS BIGINT) AS interventions,
+       CAST(coalesce(f.total_cost, 0) AS DECIMAL(20,2)) AS total_cost, f.last_intervention,
+       CAST(coalesce(s.alerts_since, 0) AS BIGINT) AS alerts_since
+FROM fleet f LEFT JOIN since s ON s.machine_id = f.machine_id
+"""

@@ -390,3 +390,52 @@ SELECT id, machine_id, alert_label, timestamp FROM sensor_data
 WHERE alert_label IS NOT NULL AND alert_label <> 'Normal'
   AND timestamp BETWEEN {_AS_OF_SQL} - INTERVAL 15 MINUTE AND {_AS_OF_SQL}
 """
+
+
+def hourly_metric_rollup(readings: DataFrame) -> DataFrame:
+    """Per machine and hour of reading time: reading count, mean and max oil temperature and
+    vibration, mean fuel use and alert count; the bucketed series behind dashboard panels.
+
+    Hours are aligned to whole UTC hours; readings without a machine or a time are left out.
+    Means are exact, rounded half away from zero to 2 decimals, 0 when every value is null.
+    Grouping by (machine, hour) spreads a busy machine over its hours, and the aggregation is
+    partial before the shuffle.
+    """
+    df = readings.filter(F.col("machine_id").isNotNull() & F.col("timestamp").isNotNull())
+    sums = []
+    for m in ("oil_temp_c", "vibration_rms_mm_s", "fuel_consumption_lh"):
+        sums += [F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}")]
+    agg = df.groupBy("machine_id", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        *sums,
+        F.max("oil_temp_c").alias("max_oil"),
+        F.max("vibration_rms_mm_s").alias("max_vib_raw"),
+        F.count_if(is_alert()).alias("alerts"),
+    )
+    return agg.select(
+        "machine_id",
+        "hour_start",
+        "readings",
+        _mean("oil_temp_c", 2).alias("avg_temp"),
+        zero_if_null("max_oil").alias("max_temp"),
+        _mean("vibration_rms_mm_s", 4).alias("avg_vib"),
+        zero_if_null("max_vib_raw").alias("max_vib"),
+        _mean("fuel_consumption_lh", 2).alias("avg_fuel"),
+        "alerts",
+    )
+
+
+HOURLY_METRIC_ROLLUP_SQL = f"""
+SELECT machine_id,
+       to_timestamp(floor(epoch(timestamp) / 3600) * 3600) AS hour_start,
+       count(*) AS readings,
+       {_sql_mean('oil_temp_c', 2)} AS avg_temp,
+       coalesce(CAST(max(oil_temp_c) AS DOUBLE), 0) AS max_temp,
+       {_sql_mean('vibration_rms_mm_s', 4)} AS avg_vib,
+       coalesce(CAST(max(vibration_rms_mm_s) AS DOUBLE), 0) AS max_vib,
+       {_sql_mean('fuel_consumption_lh', 2)} AS avg_fuel,
+       count(*) FILTER (WHERE alert_label IS NOT NULL AND alert_label <> 'Normal') AS alerts
+FROM sensor_data
+WHERE machine_id IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orefleet.functions.joins import bounded
 
 # Column length limits, in characters: table -> [(column, limit)].
 LENGTH_LIMITS: dict[str, list[tuple[str, int]]] = {
@@ -117,12 +116,13 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         pk = PRIMARY_KEYS[table]
         ref = tables[ref_table].select(F.col(ref_column).alias(column)).distinct()
         # Find the unknown values first (one row per distinct value, aggregated before any
-        # shuffle), then pick the offending rows with a join on that small set.
+        # shuffle), then pick the offending rows with a semi join on that set; adaptive
+        # execution broadcasts it at run time when its measured size is small.
         unknown = (
             df.filter(F.col(column).isNotNull()).select(column).distinct()
             .join(ref, column, "left_anti")
         )
-        offending = df.select(pk, column).join(bounded(unknown), column, "left_semi")
+        offending = df.select(pk, column).join(unknown, column, "left_semi")
         parts.append(_rows(offending, table, "foreign_key", column, F.col(pk)))
     out = parts[0]
     for p in parts[1:]:

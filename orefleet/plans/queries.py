@@ -392,3 +392,18 @@ def prediction_summary(spark: SparkSession, location: str) -> DataFrame:
     return classifier.prediction_summary(
         classifier.stand_in_predictions(_t(spark, location, "sensor_data"))
     )
+
+
+# Further fleet reports ------------------------------------------------------------------------
+
+
+def hourly_metric_rollup(spark: SparkSession, location: str) -> DataFrame:
+    return monitoring.hourly_metric_rollup(_t(spark, location, "sensor_data"))
+
+
+def maintenance_summary(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.maintenance_summary(
+        _t(spark, location, "machines"),
+        _t(spark, location, "maintenance_log"),
+        _t(spark, location, "sensor_data"),
+    )

@@ -31,6 +31,8 @@ CASES = [
     ("breach_counts_by_model", breaches.BREACH_COUNTS_BY_MODEL_SQL),
     ("label_breach_agreement", breaches.LABEL_BREACH_AGREEMENT_SQL),
     ("machine_health_snapshot", breaches.MACHINE_HEALTH_SNAPSHOT_SQL),
+    ("hourly_metric_rollup", monitoring.HOURLY_METRIC_ROLLUP_SQL),
+    ("maintenance_summary", fleet.MAINTENANCE_SUMMARY_SQL),
 ]
 
 

@@ -106,7 +106,13 @@ def start_approx_online_machines(
     rsd: float = 0.01,
 ) -> StreamingQuery:
     """Estimated distinct machines per hour of reading time (HyperLogLog++ with relative
-    standard deviation ``rsd``); state per window is a fixed-size sketch."""
+    standard deviation ``rsd``); state per window is a fixed-size sketch.
+
+    At rsd 0.01 Spark keeps 16,384 registers per window (standard error 0.8%). Spark's sketch has
+    no sparse mode, so a window of a handful of machines is counted by occupied registers, and
+    one register collision there is already a 20% error; the register count keeps such
+    collisions rare. (At rsd 0.02 the test tables already show windows 25% off.)
+    """
     counts = (
         _windowed(readings.filter(F.col("machine_id").isNotNull()), "1 hour")
         .groupBy("w")

@@ -35,6 +35,62 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     return reason
 
 
+# Generic merges ------------------------------------------------------------------------------
+
+
+def insert_missing(
+    table: DataFrame, new: DataFrame, keys: list[str], order: list[str] | None = None
+) -> DataFrame:
+    """Insert-if-absent on ``keys``: existing rows win, then the first new row per key in
+    ``order`` (columns ascending). Like a unique constraint, rows with a null key never conflict
+    and are all inserted. Returns the whole table; merging the same rows again changes nothing.
+    """
+    has_null = None
+    for k in keys:
+        c = F.col(k).isNull()
+        has_null = c if has_null is None else has_null | c
+    keyed = new.filter(~has_null).join(table.select(*keys).distinct(), keys, "left_anti")
+    if order:
+        first = keyed.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_first"))
+        keyed = keyed.join(
+            first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order]),
+            keys + order,
+            "left_semi",
+        ).dropDuplicates(keys)
+    else:
+        keyed = keyed.dropDuplicates(keys)
+    return table.unionByName(keyed.select(*table.columns)).unionByName(
+        new.filter(has_null).select(*table.columns)
+    )
+
+
+def get_or_create(
+    table: DataFrame, names: DataFrame, key: str, id_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """Resolve each distinct non-null value of ``names[key]`` to its ``id_col`` in ``table``,
+    inserting absent values with new ids after the greatest existing one (in ascending code-point
+    order of the value); their other columns are null and existing rows keep their attributes.
+
+    Returns (resolved rows as (key, id_col, created), table with the inserted rows).
+    """
+    wanted = names.select(key).filter(F.col(key).isNotNull()).distinct()
+    found = wanted.join(table.select(key, id_col), key, "left")
+    added = _next_ids(
+        found.filter(F.col(id_col).isNull()).select(key), _max_id(table, id_col), [key], id_col
+    )
+    resolved = found.filter(F.col(id_col).isNotNull()).select(
+        key, id_col, F.lit(False).alias("created")
+    ).unionByName(added.select(key, id_col, F.lit(True).alias("created")))
+    fields = {f.name: f.dataType for f in table.schema.fields}
+    new_rows = added.select(
+        *[
+            F.col(c).cast(fields[c]) if c in (key, id_col) else F.lit(None).cast(fields[c]).alias(c)
+            for c in table.columns
+        ]
+    )
+    return resolved, table.unionByName(new_rows)
+
+
 # Brands --------------------------------------------------------------------------------------
 
 
@@ -108,14 +164,13 @@ def _first_per_machine(requests: DataFrame) -> DataFrame:
 def insert_missing_machines(machines: DataFrame, requests: DataFrame) -> DataFrame:
     """Insert-if-absent on machine_id: existing machines win, then the lowest request_id.
 
-    No validation beyond the key; an empty id is a key like any other. Inserted machines start
-    with both hour counters at 0 and status 'Actif'. Merging the same requests again changes
-    nothing.
+    No validation beyond the key; an empty id is a key like any other and null ids are skipped.
+    Inserted machines start with both hour counters at 0 and status 'Actif'. Merging the same
+    requests again changes nothing.
     """
-    fresh = requests.filter(F.col("machine_id").isNotNull()).join(
-        machines.select("machine_id"), "machine_id", "left_anti"
-    )
-    return machines.unionByName(_new_machine(_first_per_machine(fresh)))
+    fresh = requests.filter(F.col("machine_id").isNotNull())
+    chosen = _first_per_machine(fresh)
+    return insert_missing(machines, _new_machine(chosen), ["machine_id"])
 
 
 INSERT_MISSING_MACHINES_SQL = """
@@ -222,27 +277,10 @@ def get_or_create_zones(specs: DataFrame, zones: DataFrame) -> tuple[DataFrame,
     order of name; their type, elevation and description are null. Returns (resolved names as
     (zone_name, localisation_id, created), zones table with the added zones).
     """
-    wanted = specs.select(F.col("zone_name")).filter(F.col("zone_name").isNotNull()).distinct()
-    found = wanted.join(
-        zones.select(F.col("name").alias("zone_name"), "localisation_id"), "zone_name", "left"
-    )
-    added = _next_ids(
-        found.filter(F.col("localisation_id").isNull()).select("zone_name"),
-        _max_id(zones, "localisation_id"),
-        ["zone_name"],
-        "localisation_id",
-    )
-    resolved = found.filter(F.col("localisation_id").isNotNull()).select(
-        "zone_name", "localisation_id", F.lit(False).alias("created")
-    ).unionByName(added.select("zone_name", "localisation_id", F.lit(True).alias("created")))
-    new_rows = added.select(
-        "localisation_id",
-        F.col("zone_name").alias("name"),
-        F.lit(None).cast("string").alias("type"),
-        F.lit(None).cast("int").alias("elevation_base"),
-        F.lit(None).cast("string").alias("description"),
+    resolved, table = get_or_create(
+        zones, specs.select(F.col("zone_name").alias("name")), "name", "localisation_id"
     )
-    return resolved, zones.unionByName(new_rows)
+    return resolved.withColumnRenamed("name", "zone_name"), table
 
 
 GET_OR_CREATE_ZONES_SQL = """

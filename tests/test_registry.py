@@ -122,3 +122,35 @@ def test_ingest_batch_rerun_adds_nothing(spark, small):
     jobs.ingest_batch(messages, machines, target, batch_id=7)
     assert tables.read_readings(spark, target).count() == first
     assert jobs.read_quarantine(spark, target).count() == bad
+
+
+def test_init_tables_creates_typed_store_once(spark):
+    from orefleet.sources.setup import FLEET_TABLES, init_tables
+
+    root = fresh_folder(spark, "init-test")
+    store = init_tables(spark, root)
+    assert all(store.version_of(t) == 1 for t in FLEET_TABLES)
+    types = {r.name: r.type_id for r in store.read("machine_types").collect()}
+    assert types == {"Broyeur": 1, "Foreuse": 2, "Pompe": 3, "Excavatrice": 4, "Camion": 5}
+    zones = {r.name: (r.localisation_id, r.elevation_base)
+             for r in store.read("localisations").collect()}
+    assert zones["Niveau -800"] == (5, -800) and len(zones) == 5
+    assert store.read("sensor_data").schema == tables.empty_table(spark, "sensor_data").schema
+    again = init_tables(spark, root)
+    assert all(again.version_of(t) == 1 for t in FLEET_TABLES)
+
+
+def test_generic_merges(spark):
+    table = spark.createDataFrame([(1, "a", "x")], "id int, name string, note string")
+    new = spark.createDataFrame(
+        [(None, "b", "y"), (None, "a", "z"), (None, "b", "w"), (None, None, "n1"), (None, None, "n2")],
+        "id int, name string, note string",
+    )
+    merged = registry.insert_missing(table, new, ["name"], order=["note"])
+    got = sorted((r.name, r.note) for r in merged.collect() if r.name is not None)
+    assert got == [("a", "x"), ("b", "w")]
+    assert merged.filter("name IS NULL").count() == 2
+    resolved, grown = registry.get_or_create(table, new, "name", "id")
+    assert {(r.name, r.id, r.created) for r in resolved.collect()} == {
+        ("a", 1, False), ("b", 2, True)}
+    assert grown.count() == 2

@@ -37,39 +37,50 @@ def with_limits(readings: DataFrame, machines: DataFrame, configs: DataFrame) ->
     return readings.join(bounded(machine_limits(machines, configs)), "machine_id", "inner")
 
 
-def breach_list() -> Column:
-    """Array of (limit_name, metric_name, value, limit_value) for every limit the row breaches.
+def _hit(lim: str, met: str, upper: bool) -> Column:
+    hit = F.col(met) > F.col(lim) if upper else F.col(met) < F.col(lim)
+    return F.coalesce(hit, F.lit(False))
 
-    Comparisons are strict; a null metric or limit never breaches.
+
+def breach_slots() -> Column:
+    """Array with one slot per checked limit: (limit_name, metric_name, value, limit_value) when
+    the row breaches that limit, null otherwise. Comparisons are strict; a null metric or limit
+    never breaches.
+
+    Built with plain conditional expressions (no lambda), so it stays in generated code; expand
+    it with :func:`F.inline` and keep the rows whose limit_name is not null.
     """
-    checks = []
-    for lim, met, upper in LIMIT_PAIRS:
-        hit = F.col(met) > F.col(lim) if upper else F.col(met) < F.col(lim)
-        checks.append(
-            F.struct(
-                F.lit(lim).alias("limit_name"),
-                F.lit(met).alias("metric_name"),
-                F.col(met).cast("decimal(12,4)").alias("value"),
-                F.col(lim).cast("decimal(10,2)").alias("limit_value"),
-                F.coalesce(hit, F.lit(False)).alias("hit"),
+    return F.array(
+        *[
+            F.when(
+                _hit(lim, met, upper),
+                F.struct(
+                    F.lit(lim).alias("limit_name"),
+                    F.lit(met).alias("metric_name"),
+                    F.col(met).cast("decimal(12,4)").alias("value"),
+                    F.col(lim).cast("decimal(10,2)").alias("limit_value"),
+                ),
             )
-        )
-    return F.transform(
-        F.filter(F.array(*checks), lambda x: x["hit"]),
-        lambda x: F.struct(
-            x["limit_name"].alias("limit_name"),
-            x["metric_name"].alias("metric_name"),
-            x["value"].alias("value"),
-            x["limit_value"].alias("limit_value"),
-        ),
+            for lim, met, upper in LIMIT_PAIRS
+        ]
     )
 
 
+def breach_count() -> Column:
+    """Number of limits the row breaches, as an int (plain arithmetic over the comparisons)."""
+    total = F.lit(0)
+    for lim, met, upper in LIMIT_PAIRS:
+        total = total + _hit(lim, met, upper).cast("int")
+    return total
+
+
 def _breach_rows(readings: DataFrame, machines: DataFrame, configs: DataFrame, *keep: str):
     joined = with_limits(
         readings.select("id", "machine_id", "alert_label", *METRIC_NAMES), machines, configs
     )
-    return joined.select("id", "machine_id", *keep, F.inline(breach_list()))
+    return joined.select("id", "machine_id", *keep, F.inline(breach_slots())).filter(
+        F.col("limit_name").isNotNull()
+    )
 
 
 def threshold_breaches(readings: DataFrame, machines: DataFrame, configs: DataFrame) -> DataFrame:
@@ -128,7 +139,7 @@ def label_breach_agreement(
     )
     return joined.groupBy("alert_label").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count_if(F.size(breach_list()) > 0).alias("breaching_readings"),
+        F.count_if(breach_count() > 0).alias("breaching_readings"),
     )
 
 
@@ -160,7 +171,7 @@ def machine_health_snapshot(
         "machine_id",
         F.col("timestamp").alias("last_reading_time"),
         F.col("alert_label").alias("last_label"),
-        F.size(breach_list()).cast("int").alias("breached_limits"),
+        breach_count().cast("int").alias("breached_limits"),
     )
     serviced = (
         log.filter(F.col("machine_id").isNotNull())

@@ -175,7 +175,9 @@ def start_threshold_breaches(
     per-machine limits, broadcast when their bounded count proves them small)."""
     limits = bounded(breaches.machine_limits(machines, configs))
     joined = readings.select("id", "machine_id", *METRIC_NAMES).join(limits, "machine_id", "inner")
-    rows = joined.select("id", "machine_id", F.inline(breaches.breach_list()))
+    rows = joined.select("id", "machine_id", F.inline(breaches.breach_slots())).filter(
+        F.col("limit_name").isNotNull()
+    )
     return sinks.start_append(rows, path, checkpoint, available_now)
 
 

@@ -103,24 +103,24 @@ def start_approx_online_machines(
     path: str,
     checkpoint: str,
     available_now: bool = False,
-    rsd: float = 0.01,
+    lg_config_k: int = 12,
 ) -> StreamingQuery:
-    """Estimated distinct machines per hour of reading time (HyperLogLog++ with relative
-    standard deviation ``rsd``); state per window is a fixed-size sketch.
+    """Estimated distinct machines per hour of reading time, with bounded state per window.
 
-    At rsd 0.01 Spark keeps 16,384 registers per window (standard error 0.8%). Spark's sketch has
-    no sparse mode, so a window of a handful of machines is counted by occupied registers, and
-    one register collision there is already a 20% error; the register count keeps such
-    collisions rare. (At rsd 0.02 the test tables already show windows 25% off.)
+    Each window keeps a DataSketches HLL sketch of 2**lg_config_k registers at most (about 4 KB
+    at the default 12; relative standard error 1.6%, so a 10% error on a window is over six
+    standard errors away). Small windows stay in the sketch's list and set modes, which count
+    them exactly. The sketch is one binary aggregation buffer, so the streaming aggregation stays
+    in generated code.
     """
     counts = (
         _windowed(readings.filter(F.col("machine_id").isNotNull()), "1 hour")
         .groupBy("w")
-        .agg(F.approx_count_distinct("machine_id", rsd).alias("machines"))
+        .agg(F.hll_sketch_agg("machine_id", lg_config_k).alias("sketch"))
         .select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
-            "machines",
+            F.hll_sketch_estimate("sketch").alias("machines"),
         )
     )
     return sinks.start_changelog(counts, path, checkpoint, available_now)

@@ -78,3 +78,18 @@ def scaled_to_decimal(scaled: Column, precision: int, digits: int) -> Column:
 
 def zero_if_null(c: str | Column) -> Column:
     return F.coalesce(col(c).cast("double"), F.lit(0.0))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(col(ts), F.current_timezone()))
+
+
+def utc_time(text: str) -> Column:
+    """A time written without zone (such as '2026-06-01 00:00:00'), read as UTC."""
+    return F.to_timestamp(F.lit(text.strip() + "Z"), "yyyy-MM-dd HH:mm:ssXXX")
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """Start of the whole UTC hour holding a timestamp (epoch-aligned, zone independent)."""
+    return F.window(col(ts), "1 hour").start

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orefleet.functions.columns import utc_date
 from orefleet.functions.joins import lookup
 
 
@@ -255,7 +256,7 @@ def maintenance_summary(
             & (F.col("alert_label") != F.lit("Normal"))
             & F.col("machine_id").isNotNull()
         )
-        .groupBy("machine_id", F.to_date("timestamp").alias("day"))
+        .groupBy("machine_id", utc_date("timestamp").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     fleet = machines.select("machine_id").join(service, "machine_id", "left")

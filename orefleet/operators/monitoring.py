@@ -17,6 +17,8 @@ from orefleet.functions.columns import (
     is_alert,
     scaled_to_double,
     shown_label,
+    utc_hour,
+    utc_time,
     zero_if_null,
 )
 from orefleet.functions.joins import lookup
@@ -35,7 +37,7 @@ def _as_of(readings: DataFrame, as_of) -> Column:
     if isinstance(as_of, Column):
         return as_of
     if isinstance(as_of, str):
-        return F.lit(as_of).cast("timestamp")
+        return utc_time(as_of)
     if isinstance(as_of, dt.datetime):
         return F.lit(as_of)
     raise TypeError(f"as_of must be a Column, datetime or string, not {type(as_of)}")
@@ -343,8 +345,8 @@ def metric_series(
     ``metric`` is the machine id (the series name), ``value`` the stored measure. The time filter
     is a plain range on the timestamp column, so it reaches the Parquet scan.
     """
-    lo = F.lit(start).cast("timestamp")
-    hi = F.lit(end).cast("timestamp")
+    lo = utc_time(start) if isinstance(start, str) else F.lit(start)
+    hi = utc_time(end) if isinstance(end, str) else F.lit(end)
     rows = F.array(
         *[
             F.struct(
@@ -405,7 +407,7 @@ def hourly_metric_rollup(readings: DataFrame) -> DataFrame:
     sums = []
     for m in ("oil_temp_c", "vibration_rms_mm_s", "fuel_consumption_lh"):
         sums += [F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}")]
-    agg = df.groupBy("machine_id", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+    agg = df.groupBy("machine_id", utc_hour("timestamp").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         *sums,
         F.max("oil_temp_c").alias("max_oil"),

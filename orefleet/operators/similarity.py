@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orefleet.functions.columns import is_alert
+from orefleet.functions.columns import is_alert, utc_date
 from orefleet.functions.joins import bounded, spread
 from orefleet.functions.tasks import ship_by_value
 
@@ -295,7 +295,7 @@ def _alert_rows(matched: DataFrame) -> DataFrame:
         percent_text(F.col("score")).alias("similarity"),
         "past_label",
         "past_machine_id",
-        F.to_date(F.to_utc_timestamp("past_timestamp", F.current_timezone())).alias("past_date"),
+        utc_date("past_timestamp").alias("past_date"),
     )
 
 

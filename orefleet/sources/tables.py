@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orefleet import schemas
+from orefleet.functions.columns import utc_date
 
 
 def table_path(location: str, name: str) -> str:
@@ -101,7 +102,7 @@ def append_readings(
     """
     (
         readings.withColumn("ingest_batch", F.lit(str(batch_id)))
-        .withColumn("reading_date", F.to_date("timestamp"))
+        .withColumn("reading_date", utc_date("timestamp"))
         .repartitionByRange("reading_date", "machine_id", "timestamp")
         .sortWithinPartitions("reading_date", "machine_id", "timestamp")
         .write.mode("overwrite")

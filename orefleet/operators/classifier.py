@@ -48,6 +48,23 @@ def with_elevation(readings: DataFrame, machines: DataFrame) -> DataFrame:
     return readings.join(bounded(elevation), "machine_id", "left")
 
 
+def with_label(df: DataFrame) -> DataFrame:
+    """Adds ``label``: 0.0 for a reading labelled exactly 'Normal', 1.0 otherwise (null too)."""
+    return df.withColumn("label", is_anomaly_label())
+
+
+def with_features(df: DataFrame) -> DataFrame:
+    """Adds the unscaled feature vector ``features`` (nulls as 0) for Spark ML estimators."""
+    filled = df.select(
+        "*",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_f{i}") for i, c in enumerate(FEATURES)],
+    )
+    assembled = VectorAssembler(
+        inputCols=[f"_f{i}" for i in range(len(FEATURES))], outputCol="features"
+    ).transform(filled)
+    return assembled.drop(*[f"_f{i}" for i in range(len(FEATURES))])
+
+
 def training_rows(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """id, machine_id, timestamp, alert_label, label and the six features as doubles (0 if null)."""
     joined = with_elevation(spread(readings), machines)

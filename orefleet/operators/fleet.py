@@ -10,39 +10,33 @@ from orefleet.functions.columns import utc_date
 from orefleet.functions.joins import lookup
 
 
+def list_lookup(table: DataFrame, id_col: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One pick list: (id, name, extra columns, position) numbered in name order by code point,
+    nulls last, ties by smaller id. Lookup tables are registry dimensions, so the single ordered
+    numbering is cheap."""
+    order = Window.orderBy(F.col("name").asc_nulls_last(), F.col(id_col).asc())
+    return table.select(
+        F.col(id_col).alias("id"),
+        "name",
+        *extra,
+        F.row_number().over(order).cast("int").alias("position"),
+    )
+
+
 def lookup_lists(brands: DataFrame, types: DataFrame, zones: DataFrame) -> DataFrame:
     """Brands, machine types and zones as (id, name), each list numbered in name order.
 
     Names order by code point as stored, nulls last, ties by smaller id; zones add their type.
     """
-    lists = (
-        brands.select(
-            F.lit("brands").alias("list_name"),
-            F.col("brand_id").alias("id"),
-            "name",
-            F.lit(None).cast("string").alias("zone_type"),
-        )
-        .unionByName(
-            types.select(
-                F.lit("machine_types").alias("list_name"),
-                F.col("type_id").alias("id"),
-                "name",
-                F.lit(None).cast("string").alias("zone_type"),
-            )
-        )
-        .unionByName(
-            zones.select(
-                F.lit("localisations").alias("list_name"),
-                F.col("localisation_id").alias("id"),
-                "name",
-                F.col("type").alias("zone_type"),
-            )
-        )
-    )
-    order = Window.partitionBy("list_name").orderBy(
-        F.col("name").asc_nulls_last(), F.col("id").asc()
-    )
-    return lists.withColumn("position", F.row_number().over(order).cast("int"))
+    none = F.lit(None).cast("string").alias("zone_type")
+    parts = [
+        list_lookup(brands, "brand_id").select(F.lit("brands").alias("list_name"), "*", none),
+        list_lookup(types, "type_id").select(F.lit("machine_types").alias("list_name"), "*", none),
+        list_lookup(zones.withColumnRenamed("type", "zone_type"), "localisation_id", ("zone_type",))
+        .select(F.lit("localisations").alias("list_name"), "*"),
+    ]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.select("list_name", "id", "name", "zone_type", "position")
 
 
 LOOKUP_LISTS_SQL = """

@@ -75,3 +75,12 @@ def test_predictive_job_stores_newest_predictions(spark, medium):
 
 def test_prediction_summary_matches_sql(spark, medium):
     assert_same(queries.prediction_summary(spark, medium), classifier.PREDICTION_SUMMARY_SQL, medium)
+
+
+def test_label_and_feature_columns(spark, small):
+    readings = read_table(spark, small, "sensor_data")
+    machines = read_table(spark, small, "machines")
+    df = classifier.with_features(classifier.with_label(classifier.with_elevation(readings, machines)))
+    row = df.filter("alert_label = 'Normal'").select("label", "features").first()
+    assert row.label == 0.0 and len(row.features) == 6
+    assert df.filter("alert_label IS NULL").select("label").distinct().collect()[0].label == 1.0

@@ -291,3 +291,67 @@ SELECT f.machine_id, CAST(coalesce(f.interventions, 0) AS BIGINT) AS interventio
        CAST(coalesce(s.alerts_since, 0) AS BIGINT) AS alerts_since
 FROM fleet f LEFT JOIN since s ON s.machine_id = f.machine_id
 """
+
+
+def alert_repair_delay(readings: DataFrame, log: DataFrame) -> DataFrame:
+    """Per machine and UTC day with alert readings: the alert count, the first maintenance
+    intervention on or after that day, and the days between (null when none followed).
+
+    An as-of join without pairs: alert readings are first counted per (machine, day), so each
+    machine contributes at most one row per day however busy it is; those rows and the distinct
+    intervention dates are unioned and ordered per machine, and each alert day takes the nearest
+    following intervention date with a forward-looking window.
+    """
+    days = (
+        readings.filter(
+            F.col("alert_label").isNotNull()
+            & (F.col("alert_label") != F.lit("Normal"))
+            & F.col("machine_id").isNotNull()
+            & F.col("timestamp").isNotNull()
+        )
+        .groupBy("machine_id", utc_date("timestamp").alias("day"))
+        .agg(F.count(F.lit(1)).alias("alerts"))
+        .select("machine_id", "day", "alerts", F.lit(None).cast("date").alias("serviced"))
+    )
+    services = (
+        log.filter(F.col("machine_id").isNotNull() & F.col("date_intervention").isNotNull())
+        .select("machine_id", F.col("date_intervention").alias("day"))
+        .distinct()
+        .select(
+            "machine_id", "day", F.lit(None).cast("long").alias("alerts"),
+            F.col("day").alias("serviced"),
+        )
+    )
+    ahead = (
+        Window.partitionBy("machine_id")
+        .orderBy(F.col("day"), F.col("alerts").asc_nulls_last())
+        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    merged = days.unionByName(services).withColumn(
+        "next_intervention", F.first("serviced", ignorenulls=True).over(ahead)
+    )
+    return merged.filter(F.col("alerts").isNotNull()).select(
+        "machine_id",
+        F.col("day").alias("alert_day"),
+        "alerts",
+        "next_intervention",
+        F.datediff("next_intervention", "day").alias("days_to_intervention"),
+    )
+
+
+ALERT_REPAIR_DELAY_SQL = """
+WITH days AS (
+  SELECT machine_id, CAST(timestamp AS DATE) AS alert_day, count(*) AS alerts
+  FROM sensor_data
+  WHERE alert_label IS NOT NULL AND alert_label <> 'Normal' AND machine_id IS NOT NULL
+    AND timestamp IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT d.machine_id, d.alert_day, d.alerts,
+       min(l.date_intervention) AS next_intervention,
+       CAST(date_diff('day', d.alert_day, min(l.date_intervention)) AS INTEGER)
+         AS days_to_intervention
+FROM days d LEFT JOIN maintenance_log l
+  ON l.machine_id = d.machine_id AND l.date_intervention >= d.alert_day
+GROUP BY d.machine_id, d.alert_day, d.alerts
+"""

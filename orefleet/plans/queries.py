@@ -401,6 +401,12 @@ def hourly_metric_rollup(spark: SparkSession, location: str) -> DataFrame:
     return monitoring.hourly_metric_rollup(_t(spark, location, "sensor_data"))
 
 
+def alert_repair_delay(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.alert_repair_delay(
+        _t(spark, location, "sensor_data"), _t(spark, location, "maintenance_log")
+    )
+
+
 def maintenance_summary(spark: SparkSession, location: str) -> DataFrame:
     return fleet.maintenance_summary(
         _t(spark, location, "machines"),

@@ -33,6 +33,7 @@ CASES = [
     ("machine_health_snapshot", breaches.MACHINE_HEALTH_SNAPSHOT_SQL),
     ("hourly_metric_rollup", monitoring.HOURLY_METRIC_ROLLUP_SQL),
     ("maintenance_summary", fleet.MAINTENANCE_SUMMARY_SQL),
+    ("alert_repair_delay", fleet.ALERT_REPAIR_DELAY_SQL),
 ]
 
 

@@ -84,6 +84,18 @@ def test_seed_fleet_twice_changes_nothing(spark, medium):
     first = {t: store.version_of(t) for t in ("machines", "localisations", "machine_configurations")}
     machines = store.read("machines")
     assert machines.count() == machines.select("machine_id").distinct().count()
+    provisioned = queries.provision_machines(spark, medium)
+    expected = tables.read_table(spark, medium, "machines").unionByName(provisioned)
+    assert machines.exceptAll(expected).count() == 0 and expected.exceptAll(machines).count() == 0
+    configs = store.read("machine_configurations")
+    before = tables.read_table(spark, medium, "machine_configurations")
+    backfill = registry.backfill_configs(
+        before, expected, tables.read_table(spark, medium, "machine_types"))
+    want = before.unionByName(backfill)
+    assert configs.exceptAll(want).count() == 0 and want.exceptAll(configs).count() == 0
+    zones = store.read("localisations")
+    specs_zones = {r.zone_name for r in tables.read_table(spark, medium, "provisioning_specs").collect()}
+    assert specs_zones <= {r.name for r in zones.collect()}
     assert jobs.seed_fleet(store) is False
     assert {t: store.version_of(t) for t in first} == first
 

@@ -138,3 +138,49 @@ def test_ingest_stream_equals_batch_across_restart(spark, small):
     want = ingest.ingest_messages(messages, machines).drop("wear_metals_ppm")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _restart_cases(spark, small):
+    machines = read_table(spark, small, "machines")
+    configs = read_table(spark, small, "machine_configurations")
+    signatures = similarity.build_signatures(read_table(spark, small, "sensor_data"))
+    return {
+        "latest": (SQ.start_latest_readings, lambda p: SQ.read_latest(spark, p, ["machine_id"])),
+        "online": (SQ.start_online_machines, lambda p: SQ.read_online_machines(spark, p)),
+        "approx": (SQ.start_approx_online_machines,
+                   lambda p: SQ.read_latest(spark, p, ["window_start"])),
+        "breaches": (
+            lambda s, p, c, a: SQ.start_threshold_breaches(s, machines, configs, p, c, a),
+            lambda p: SQ.read_appended(spark, p),
+        ),
+        "similarity": (
+            lambda s, p, c, a: SQ.start_similarity_alerts(s, signatures, p, c, a),
+            lambda p: SQ.read_appended(spark, p),
+        ),
+    }
+
+
+@pytest.mark.parametrize("case", ["latest", "online", "approx", "breaches", "similarity"])
+def test_restart_gives_the_same_final_result(spark, small, case):
+    start, read = _restart_cases(spark, small)[case]
+    work = fresh_folder(spark, f"restart-{case}")
+    readings = read_table(spark, small, "sensor_data")
+    staging, landing, parts = _split_landing(spark, readings, "id", 6, work)
+    # One run over everything at once.
+    whole = f"{work}/whole-landing"
+    os.makedirs(whole)
+    _deliver(staging, whole, parts)
+    start(read_readings_stream(spark, whole, 6), f"{work}/whole", f"{work}/whole-ckpt",
+          True).awaitTermination()
+    # The same stream delivered in two parts, stopped in between, with the last batch replayed.
+    out, ckpt = f"{work}/out", f"{work}/ckpt"
+    _deliver(staging, landing, parts[:3])
+    start(read_readings_stream(spark, landing, 1), out, ckpt, True).awaitTermination()
+    _drop_last_commit(ckpt)
+    _deliver(staging, landing, parts[3:])
+    start(read_readings_stream(spark, landing, 1), out, ckpt, True).awaitTermination()
+    once, twice = read(f"{work}/whole"), read(out)
+    cols = [c for c in once.columns if c != "batch"]
+    once, twice = once.select(*cols), twice.select(*cols)
+    assert twice.count() == once.count()
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0

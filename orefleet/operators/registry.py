@@ -341,10 +341,16 @@ def provision_machines(
     one_brand = zoned.filter(F.col("brand_name").isNotNull()).join(
         bounded(brand_cols), F.col("brand_name") == F.col("brand"), "inner"
     )
-    every_brand = zoned.filter(F.col("brand_name").isNull()).join(
-        bounded(brand_cols),
-        ~F.coalesce(F.array_contains("excluded_brands", F.col("brand")), F.lit(False)),
-        "inner",
+    # "Every brand" specs take the brand list (a registry dimension) as one array value and
+    # expand it per spec, keeping the brands not excluded: no pairing join is planned.
+    all_brands = brand_cols.agg(F.collect_list(F.struct("brand_id", "brand"))).scalar()
+    every_brand = (
+        zoned.filter(F.col("brand_name").isNull())
+        .withColumn("_brands", all_brands)
+        .withColumn("_b", F.explode("_brands"))
+        .select("*", "_b.brand_id", "_b.brand")
+        .drop("_brands", "_b")
+        .filter(~F.coalesce(F.array_contains("excluded_brands", F.col("brand")), F.lit(False)))
     )
     pairs = one_brand.unionByName(every_brand)
     numbered = pairs.filter(F.col("machine_count") >= 1).withColumn(

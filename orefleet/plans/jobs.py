@@ -1,8 +1,9 @@
 """Jobs that read fleet tables, compute, and write result tables.
 
-Each job takes the folder it reads from and the folder it writes to. Writes either replace a whole
-result table, overwrite the partition of one batch, or commit a new version of a store, so every
-job can be rerun after a failure without duplicating or half-writing anything.
+Each job takes the folder it reads from and the folder it writes to. Writes either overwrite the
+partition of one ingest batch or commit a new version of a store (result tables included, read
+back with ``FleetStore(spark, target).read(name)``), so every job can be rerun after a failure
+without duplicating anything, and a job that dies mid-write leaves the previous tables readable.
 """
 
 from __future__ import annotations
@@ -44,15 +45,19 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
 def statistics_job(spark: SparkSession, source: str, target: str) -> bool:
     """Alert counts per machine and label, and per-model means, written as result tables.
 
-    Stops without writing when there are no readings. Both tables are replaced, never appended.
-    Returns whether the tables were written.
+    Stops without writing when there are no readings. Both tables are replaced together (one
+    store commit), never appended. Returns whether the tables were written.
     """
     readings = tables.read_table(spark, source, "sensor_data")
     if readings.limit(1).count() == 0:
         return False
     machines = tables.read_table(spark, source, "machines")
-    tables.write_snapshot(stats.anomaly_counts(readings), target, "spark_stats_anomalies")
-    tables.write_snapshot(stats.model_stats(readings, machines), target, "spark_stats_models")
+    FleetStore(spark, target).commit(
+        {
+            "spark_stats_anomalies": stats.anomaly_counts(readings),
+            "spark_stats_models": stats.model_stats(readings, machines),
+        }
+    )
     return True
 
 
@@ -103,19 +108,23 @@ def predictive_job(spark: SparkSession, source: str, target: str) -> DataFrame |
         model = classifier.train(train_set)
     except classifier.TooFewReadings:
         return None
-    tables.write_snapshot(classifier.evaluate(model, test_set), target, "predictive_metrics")
-    tables.write_snapshot(
-        classifier.recent_predictions(model, rows), target, "predictive_alerts"
+    store = FleetStore(spark, target)
+    store.commit(
+        {
+            "predictive_metrics": classifier.evaluate(model, test_set),
+            "predictive_alerts": classifier.recent_predictions(model, rows),
+        }
     )
-    return tables.read_table(spark, target, "predictive_alerts")
+    return store.read("predictive_alerts")
 
 
 def signature_build_job(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the stored failure signature set with the earliest alert readings (an empty set
     is still written, as an empty table)."""
     readings = tables.read_table(spark, source, "sensor_data")
-    tables.write_snapshot(similarity.build_signatures(readings), target, "anomaly_signatures")
-    return tables.read_table(spark, target, "anomaly_signatures")
+    store = FleetStore(spark, target)
+    store.commit({"anomaly_signatures": similarity.build_signatures(readings)})
+    return store.read("anomaly_signatures")
 
 
 def similarity_alert_job(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -124,5 +133,6 @@ def similarity_alert_job(spark: SparkSession, source: str, target: str) -> DataF
     signatures = signature_build_job(spark, source, target)
     readings = tables.read_table(spark, source, "sensor_data")
     alerts = similarity.similarity_alerts(readings, signatures)
-    tables.write_snapshot(alerts, target, "similarity_alerts")
-    return spark.read.parquet(tables.table_path(target, "similarity_alerts"))
+    store = FleetStore(spark, target)
+    store.commit({"similarity_alerts": alerts})
+    return store.read("similarity_alerts")

@@ -330,7 +330,7 @@ def statistics_job(spark: SparkSession, location: str) -> DataFrame:
     target = fresh_folder(spark, "statistics")
     if not jobs.statistics_job(spark, location, target):
         return tables.empty_table(spark, "spark_stats_anomalies")
-    return read_table(spark, target, "spark_stats_anomalies")
+    return FleetStore(spark, target).read("spark_stats_anomalies")
 
 
 def predictive_job(spark: SparkSession, location: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orefleet.operators import classifier
 from orefleet.plans import jobs, queries
 from orefleet.session import fresh_folder
+from orefleet.sources.store import FleetStore
 from orefleet.sources.tables import read_table
 from tests.oracle import assert_same
 
@@ -69,7 +70,7 @@ def test_predictive_job_stores_newest_predictions(spark, medium):
     visible = [r for r in rows if r.actual_label in classifier.VISIBLE_FAULTS]
     if len(visible) >= 10:
         assert any(r.predicted_anomaly_flag == 1.0 for r in visible)
-    metrics = spark.read.parquet(f"{target}/predictive_metrics.parquet").collect()[0]
+    metrics = FleetStore(spark, target).read("predictive_metrics").collect()[0]
     assert 0.0 <= metrics.accuracy <= 1.0
 
 

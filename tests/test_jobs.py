@@ -36,10 +36,12 @@ def test_statistics_job_stops_on_empty_readings(spark, small):
 def test_statistics_job_replaces_tables(spark, small):
     target = fresh_folder(spark, "stats")
     assert jobs.statistics_job(spark, small, target)
-    first = read_table(spark, target, "spark_stats_anomalies").count()
+    store = FleetStore(spark, target)
+    first = store.read("spark_stats_anomalies").count()
     assert jobs.statistics_job(spark, small, target)
-    assert read_table(spark, target, "spark_stats_anomalies").count() == first
-    assert read_table(spark, target, "spark_stats_models").count() > 0
+    assert store.read("spark_stats_anomalies").count() == first
+    assert store.version_of("spark_stats_anomalies") == store.version_of("spark_stats_models") == 2
+    assert store.read("spark_stats_models").count() > 0
 
 
 def test_empty_signature_set_is_written(spark, small):

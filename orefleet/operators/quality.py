@@ -58,7 +58,7 @@ def _rows(df: DataFrame, table: str, rule: str, column: str, key: Column) -> Dat
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every broken key, uniqueness, not-null, check, length and reference rule, one row per
+    """Every broken key, uniqueness, not-null, check, length and foreign-key rule, one row per
     (table_name, rule, column_name, row_key).
 
     ``row_key`` is the offending row's first column as text, or the repeated value for key and

@@ -1,5 +1,5 @@
 """Similarity matching: hand-computed probes, zero vectors, empty sets, the SQL answer, and the
-error contract of the approximate matcher."""
+error bounds of the approximate matcher."""
 
 from __future__ import annotations
 
@@ -85,7 +85,7 @@ def test_matches_sql(spark, medium, name, sql):
     assert_same(getattr(queries, name)(spark, medium), sql, medium)
 
 
-def test_approximate_matching_error_contract(spark, medium):
+def test_approximate_matching_error_bounds(spark, medium):
     readings = read_table(spark, medium, "sensor_data")
     sigs = similarity.build_signatures(readings)
     exact = {r.id: r for r in similarity.match_signatures(readings, sigs).collect()}

@@ -1,8 +1,7 @@
 """Table layouts of the fleet store and the constants tied to them.
 
 Every table is read with an explicit schema; nothing is inferred. Column names and label values
-are the ones the fleet database has always used (French names included), so existing exports load
-unchanged.
+are the fleet's own (French names included), so fleet exports load unchanged.
 """
 
 from __future__ import annotations

@@ -167,3 +167,71 @@ SELECT CAST(row_number() OVER (ORDER BY temp_moyenne DESC NULLS LAST, type ASC N
        type, brand, temp, vib, total
 FROM named
 """
+
+
+def zone_alert_rates(readings: DataFrame, machines: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone of the fleet: machines that reported, readings, alert readings, the alert share
+    and the exact mean oil temperature (2 decimals, half away from zero).
+
+    Readings join their machine on exact machine_id; unknown machines drop out, and machines
+    without a zone form a group with a null zone. Readings are summed per machine before the
+    join, so busy machines are collapsed before any shuffle.
+    """
+    per_machine = (
+        readings.filter(F.col("machine_id").isNotNull())
+        .groupBy("machine_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(is_alert()).alias("a"),
+            F.sum("oil_temp_c").alias("t_sum"),
+            F.count("oil_temp_c").alias("t_n"),
+        )
+    )
+    placed = per_machine.join(machines.select("machine_id", "localisation_id"), "machine_id")
+    named = lookup(
+        placed,
+        zones.select("localisation_id", F.col("name").alias("zone_name"), F.col("type").alias("zone_type")),
+        "localisation_id",
+        "left",
+    )
+    per_zone = named.groupBy("localisation_id", "zone_name", "zone_type").agg(
+        F.count(F.lit(1)).alias("machines"),
+        F.sum("n").alias("readings"),
+        F.sum("a").alias("alerts"),
+        F.sum("t_sum").alias("t_sum"),
+        F.sum("t_n").alias("t_n"),
+    )
+    return per_zone.select(
+        "localisation_id",
+        "zone_name",
+        "zone_type",
+        "machines",
+        F.col("readings").cast("long").alias("readings"),
+        F.col("alerts").cast("long").alias("alerts"),
+        (F.col("alerts") / F.col("readings")).cast("double").alias("alert_share"),
+        scaled_to_decimal(exact_mean("t_sum", "t_n", 2, 2), 10, 2).alias("mean_oil_temp"),
+    )
+
+
+ZONE_ALERT_RATES_SQL = """
+WITH per_machine AS (
+  SELECT machine_id, count(*) AS n,
+         count(*) FILTER (WHERE alert_label IS NOT NULL AND alert_label <> 'Normal') AS a,
+         sum(oil_temp_c) AS t_sum, count(oil_temp_c) AS t_n
+  FROM sensor_data WHERE machine_id IS NOT NULL GROUP BY machine_id
+),
+per_zone AS (
+  SELECT m.localisation_id, z.name AS zone_name, z.type AS zone_type, count(*) AS machines,
+         sum(p.n) AS readings, sum(p.a) AS alerts, sum(p.t_sum) AS t_sum, sum(p.t_n) AS t_n
+  FROM per_machine p JOIN machines m ON m.machine_id = p.machine_id
+  LEFT JOIN localisations z ON z.localisation_id = m.localisation_id
+  GROUP BY 1, 2, 3
+)
+SELECT localisation_id, zone_name, zone_type, machines,
+       CAST(readings AS BIGINT) AS readings, CAST(alerts AS BIGINT) AS alerts,
+       CAST(alerts AS DOUBLE) / readings AS alert_share,
+       CASE WHEN t_n > 0 THEN CAST(CAST(sign(CAST(t_sum * 100 AS HUGEINT))
+            * ((2 * abs(CAST(t_sum * 100 AS HUGEINT)) + t_n) // (2 * t_n)) AS DECIMAL(38,0)) / 100
+            AS DECIMAL(10,2)) END AS mean_oil_temp
+FROM per_zone
+"""

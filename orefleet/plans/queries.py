@@ -407,6 +407,14 @@ def alert_repair_delay(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def zone_alert_rates(spark: SparkSession, location: str) -> DataFrame:
+    return stats.zone_alert_rates(
+        _t(spark, location, "sensor_data"),
+        _t(spark, location, "machines"),
+        _t(spark, location, "localisations"),
+    )
+
+
 def maintenance_summary(spark: SparkSession, location: str) -> DataFrame:
     return fleet.maintenance_summary(
         _t(spark, location, "machines"),

@@ -34,6 +34,7 @@ CASES = [
     ("hourly_metric_rollup", monitoring.HOURLY_METRIC_ROLLUP_SQL),
     ("maintenance_summary", fleet.MAINTENANCE_SUMMARY_SQL),
     ("alert_repair_delay", fleet.ALERT_REPAIR_DELAY_SQL),
+    ("zone_alert_rates", stats.ZONE_ALERT_RATES_SQL),
 ]
 
 

@@ -283,7 +283,7 @@ since AS (
   SELECT f.machine_id, count(*) AS alerts_since
   FROM sensor_data r JOIN fleet f ON f.machine_id = r.machine_id
   WHERE r.alert_label IS NOT NULL AND r.alert_label <> 'Normal'
-    AND (f.last_intervention IS NULL OR CAST(r.timestamp AS DATE) >= f.last_intervention)
+    AND (f.last_intervention IS NULL OR CAST(timezone('UTC', r.timestamp) AS DATE) >= f.last_intervention)
   GROUP BY f.machine_id
 )
 SELECT f.machine_id, CAST(coalesce(f.interventions, 0) AS BIGINT) AS interventions,
@@ -341,7 +341,7 @@ def alert_repair_delay(readings: DataFrame, log: DataFrame) -> DataFrame:
 
 ALERT_REPAIR_DELAY_SQL = """
 WITH days AS (
-  SELECT machine_id, CAST(timestamp AS DATE) AS alert_day, count(*) AS alerts
+  SELECT machine_id, CAST(timezone('UTC', timestamp) AS DATE) AS alert_day, count(*) AS alerts
   FROM sensor_data
   WHERE alert_label IS NOT NULL AND alert_label <> 'Normal' AND machine_id IS NOT NULL
     AND timestamp IS NOT NULL

@@ -302,7 +302,7 @@ def _alert_rows(matched: DataFrame) -> DataFrame:
 SIMILARITY_ALERTS_SQL = f"""
 WITH m AS ({MATCH_SIGNATURES_SQL})
 SELECT m.id, s.machine_id, printf('%.2f%%', m.score * 100) AS similarity,
-       m.past_label, m.past_machine_id, CAST(m.past_timestamp AS DATE) AS past_date
+       m.past_label, m.past_machine_id, CAST(timezone('UTC', m.past_timestamp) AS DATE) AS past_date
 FROM m JOIN sensor_data s ON s.id = m.id
 WHERE m.matched
 """

@@ -22,7 +22,7 @@ READ_ONLY = [
     "redelivered_readings", "insert_missing_machines", "constraint_violations",
     "reading_signatures", "match_signatures", "approx_match_signatures", "training_features",
     "train_test_split", "prediction_summary", "hourly_metric_rollup", "maintenance_summary",
-    "alert_repair_delay", "provision_machines",
+    "alert_repair_delay", "provision_machines", "zone_alert_rates",
 ]
 
 

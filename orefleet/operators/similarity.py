@@ -229,6 +229,73 @@ def match_signatures(
     )
 
 
+def _cosines(vectors: np.ndarray, sig_vec: np.ndarray) -> np.ndarray:
+    """Rounded cosine of every row against every signature; -inf where a vector is zero."""
+    sig_norm = _row_norms(sig_vec)
+    norms = _row_norms(vectors)
+    dot = vectors[:, 0:1] * sig_vec[:, 0]
+    for i in range(1, 5):
+        dot = dot + vectors[:, i : i + 1] * sig_vec[:, i]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cos = _round6(dot / (norms[:, None] * sig_norm[None, :]))
+    return np.where(np.isfinite(cos), cos, -np.inf)
+
+
+def _topk_scorer(sig_ids: np.ndarray, sig_vec: np.ndarray, threshold: float, k: int):
+    def score_batches(batches):
+        for pdf in batches:
+            vec = pdf[[f"v{i}" for i in range(5)]].to_numpy(dtype=np.float64, na_value=0.0)
+            ids = pdf["id"].to_numpy()
+            parts = []
+            for lo in range(0, len(vec), BLOCK_ROWS):
+                if len(sig_ids) == 0:
+                    break
+                cos = _cosines(vec[lo : lo + BLOCK_ROWS], sig_vec)
+                # Stable sort on descending score: equal scores keep ascending signature ids.
+                order = np.argsort(-cos, axis=1, kind="stable")[:, :k]
+                top = np.take_along_axis(cos, order, axis=1)
+                rows, ranks = np.nonzero(top >= threshold)
+                parts.append(
+                    pd.DataFrame(
+                        {
+                            "id": ids[lo : lo + BLOCK_ROWS][rows],
+                            "rank": (ranks + 1).astype(np.int32),
+                            "signature_id": sig_ids[order[rows, ranks]],
+                            "score": top[rows, ranks],
+                        }
+                    )
+                )
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return score_batches
+
+
+def top_matches(
+    readings: DataFrame,
+    signatures: DataFrame,
+    k: int = 3,
+    threshold: float = DEFAULT_THRESHOLD,
+    max_signatures: int = MAX_EXACT_SIGNATURES,
+) -> DataFrame:
+    """Up to ``k`` signatures per reading whose rounded cosine reaches ``threshold``, best first.
+
+    One row per (reading, rank): the signature's id, score, machine, label and time. Ranks follow
+    the score, then the smaller signature id; zero vectors never match. Scored like
+    :func:`match_signatures`, in Arrow batches against the bounded signature matrix.
+    """
+    sig_ids, sig_vec = _signature_matrix(signatures, max_signatures)
+    vec = signature_vector()
+    inputs = spread(readings.select("id", *[vec[i].alias(f"v{i}") for i in range(5)]))
+    scored = inputs.mapInPandas(
+        _topk_scorer(sig_ids, sig_vec, threshold, k),
+        "id long, rank int, signature_id long, score double",
+    )
+    return _with_past(scored, signatures).select(
+        "id", "rank", "signature_id", "score", "past_machine_id", "past_label", "past_timestamp"
+    )
+
+
 _SQL_VEC = ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0) / {s}" for c, s in SIGNATURE_FIELDS)
 
 

@@ -114,3 +114,50 @@ def test_signature_set_is_bounded_and_earliest(spark, medium):
     alerts = readings.filter("alert_label IS NOT NULL AND alert_label <> 'Normal'")
     assert sorted(ids) == [r.id for r in alerts.orderBy("id").limit(500).collect()]
     assert sigs.filter(F.size("vector") != 5).count() == 0
+
+
+def test_top_matches_against_plain_python(spark, small):
+    readings = read_table(spark, small, "sensor_data")
+    sigs = similarity.build_signatures(readings)
+    vectors = {r.id: r.vector for r in similarity.reading_signatures(readings).collect()}
+    sig_vec = sorted((r.id, r.vector) for r in sigs.collect())
+
+    def norm(v):
+        total = v[0] * v[0]
+        for x in v[1:]:
+            total = total + x * x
+        return total ** 0.5
+
+    def rounded(x):
+        y = x * 1e6
+        return (1 if y >= 0 else -1) * int(abs(y) + 0.5) / 1e6
+
+    want = {}
+    for rid, v in vectors.items():
+        nv = norm(v)
+        if nv == 0:
+            continue
+        scored = []
+        for sid, s in sig_vec:
+            ns = norm(s)
+            if ns == 0:
+                continue
+            dot = v[0] * s[0]
+            for i in range(1, 5):
+                dot = dot + v[i] * s[i]
+            scored.append((-rounded(dot / (nv * ns)), sid))
+        scored.sort()
+        top = [(sid, -neg) for neg, sid in scored[:3] if -neg >= 0.98]
+        if top:
+            want[rid] = top
+    got = {}
+    for r in similarity.top_matches(readings, sigs, k=3).collect():
+        got.setdefault(r.id, []).append((r.rank, r.signature_id, r.score))
+    got = {rid: [(sid, sc) for _, sid, sc in sorted(v)] for rid, v in got.items()}
+    assert got.keys() == want.keys()
+    for rid in want:
+        assert [s for s, _ in got[rid]] == [s for s, _ in want[rid]], rid
+        assert [sc for _, sc in got[rid]] == pytest.approx([sc for _, sc in want[rid]], abs=1e-12)
+    best = {r.id: r.signature_id for r in similarity.match_signatures(readings, sigs).collect()
+            if r.matched}
+    assert best == {rid: v[0][0] for rid, v in got.items()}

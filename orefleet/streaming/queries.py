@@ -135,8 +135,10 @@ def start_online_machines(
 ) -> StreamingQuery:
     """Distinct machines per two-minute window of reading time, exactly.
 
-    The stream keeps each (window, machine) pair once (deduplication state bounded by the
-    watermark) and appends new pairs; :func:`read_online_machines` counts them per window.
+    The stream appends each (window, machine) pair once while it is within the watermark: the
+    deduplication state of a pair expires three days after its reading time, so state stays
+    bounded on an endless stream. A pair seen again after that is appended again, which the
+    distinct count of :func:`read_online_machines` absorbs.
     """
     pairs = (
         _windowed(readings.filter(F.col("machine_id").isNotNull()), "2 minutes")
@@ -146,7 +148,7 @@ def start_online_machines(
             "machine_id",
             "timestamp",
         )
-        .dropDuplicates(["window_start", "window_end", "machine_id"])
+        .dropDuplicatesWithinWatermark(["window_start", "window_end", "machine_id"])
         .drop("timestamp")
     )
     return sinks.start_append(pairs, path, checkpoint, available_now)

@@ -112,7 +112,11 @@ def predictive_job(spark: SparkSession, source: str, target: str) -> DataFrame |
     store.commit(
         {
             "predictive_metrics": classifier.evaluate(model, test_set),
-            "predictive_alerts": classifier.recent_predictions(model, rows),
+            # The newest readings are picked before their features are joined, so only those
+            # rows meet the fleet table and the model.
+            "predictive_alerts": classifier.recent_predictions(
+                model, classifier.training_rows(classifier.newest(readings), machines)
+            ),
         }
     )
     return store.read("predictive_alerts")

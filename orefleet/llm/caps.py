@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orefleet.functions.tasks import ship_by_value
-from orefleet.llm.components import connected_components
+from orefleet.llm.components import connected_components, in_tiles, smallest_linked
 from orefleet.llm.tables import saved
 
 ship_by_value(__name__)
@@ -124,13 +124,9 @@ def _compared(least: float):
         caps = [np.asarray(c) for c in table["caps"].take(pa.array(rows)).to_pylist()]
         new = alike & ~_shared_before(caps, table["cap"][0].as_py())
         links = new @ table["copies"].to_numpy()[rows]
-        root = ids
-        while True:  # the smallest id spreads over the links
-            lower = np.minimum(root, np.where(alike, root, np.iinfo(np.int64).max).min(axis=1))
-            if (lower == root).all():
-                break
-            root = lower
-        return pa.table([ids, links.astype(np.int64), root], schema=_OUT)
+        return pa.table(
+            [ids, links.astype(np.int64), smallest_linked(alike, ids)], schema=_OUT
+        )
 
     return run
 
@@ -173,14 +169,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         listed.select(F.explode("caps").alias("cap")).groupBy("cap").count()
         .select("cap", F.ceil(F.col("count") / TILE).alias("tiles"))
     )
-    dealt = (
-        members.join(tiles, "cap")
-        .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-        .withColumn("low", F.least("tile", "with"))
-        .withColumn("high", F.greatest("tile", "with"))
-        .select("id", "copies", "vector", "caps", "cap", "tile", "low", "high")
-    )
+    dealt = in_tiles(members.join(tiles, "cap"), "tiles")
     found = saved(
         dealt.groupBy("cap", "low", "high", F.size("vector")).applyInArrow(
             _compared(least), "id long, links long, root long"

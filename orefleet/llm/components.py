@@ -8,11 +8,42 @@ component's size. All work is joins and minima, so no component is ever gathered
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orefleet.functions.tasks import ship_by_value
 from orefleet.llm.tables import saved
 
+ship_by_value(__name__)
+
+
+def in_tiles(members: DataFrame, tiles: str) -> DataFrame:
+    """Deal the members of large groups to ``tiles`` tiles and repeat them for each pair of tiles.
+
+    Adds ``tile``, ``low`` and ``high``. Grouped by ``low`` and ``high`` besides the group's own key,
+    every two members of a group meet once, in groups of bounded size; two members of the same tile
+    meet where ``low`` equals ``high``.
+    """
+    others = F.sequence(F.lit(0).cast("long"), F.col(tiles).cast("long") - 1)
+    return (
+        members.withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
+        .withColumn("other", F.explode(others))
+        .withColumn("low", F.least("tile", "other"))
+        .withColumn("high", F.greatest("tile", "other"))
+        .drop("other", tiles)
+    )
+
+
+def smallest_linked(alike: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For every row of a symmetric link matrix, the smallest id that its links reach."""
+    root = ids
+    while True:
+        lower = np.minimum(root, np.where(alike, root, np.iinfo(np.int64).max).min(axis=1))
+        if (lower == root).all():
+            return root
+        root = lower
+
 
 def _contracted(links: DataFrame) -> DataFrame:
     """One round on links (u, v) with u > v."""

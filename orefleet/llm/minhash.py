@@ -11,9 +11,11 @@ Two bounds keep the lists short without losing similar pairs:
   listed only under its ``retained - SHARED + 1`` rarest values (for sets small enough that all
   similar ones fit into a sketch, the needed overlap is exact). A passage that very many documents hold makes long lists, but
   documents that have enough text of their own never enter them.
-* Documents with equal sets are one entry, and every list first tests its members against its
-  smallest one only. Pairs whose ends are already connected need no test; just the pairs between
-  different groups of a list are tested one by one.
+* Documents with equal sets are one entry, and pairs of documents never leave a task. Lists only
+  tell which documents may belong together: members of a short list do, members of a long one if
+  their sketches overlap enough. The clusters that follow hold every possible link. Inside them all
+  full sets are compared, a bounded tile against another at a time, and only a spanning forest of
+  the confirmed links is passed on.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orefleet.functions.tasks import ship_by_value
-from orefleet.llm.components import connected_components
+from orefleet.llm.components import connected_components, in_tiles, smallest_linked
 from orefleet.llm.tables import saved
 
 ship_by_value(__name__)
@@ -36,8 +38,10 @@ ship_by_value(__name__)
 SKETCH, SHARED = 64, 30
 #: Words in a shingle, and the least likeness of a link in percent.
 WORDS, PERCENT = 5, 75
-#: Pairs whose estimated likeness is lower are not compared in full: five standard errors.
-LEAST_ESTIMATE = 0.48
+#: Members of a list that is too short to be worth comparing sketches.
+SHORT_LIST = 8
+#: Documents and shingles in a tile, and different shingles that are counted at a time.
+TILE, TILE_SHINGLES, COLUMNS = 1024, 1_000_000, 8192
 #: Different words whose hash values a task remembers.
 REMEMBERED = 1_000_000
 
@@ -120,27 +124,74 @@ def posted(entries: DataFrame) -> DataFrame:
     )
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are alike enough, after an estimate from their sketches."""
-    left = sets.select(F.col("id").alias("a"), F.col("hashes").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("hashes").alias("of_b"))
-    low_a, low_b = F.slice("of_a", 1, SKETCH), F.slice("of_b", 1, SKETCH)
-    union = F.slice(F.array_sort(F.transform(F.array_union(low_a, low_b), _unsigned)), 1, SKETCH)
-    both = F.transform(F.array_intersect(low_a, low_b), _unsigned)
-    estimate = F.size(F.array_intersect(both, union)) / F.size(union)
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    total = F.size("of_a") + F.size("of_b") - common
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .where(estimate >= LEAST_ESTIMATE)
-        .where(common * 100 >= total * PERCENT)
-        .select("a", "b")
-    )
+def needed_of(n: np.ndarray) -> np.ndarray:
+    """Retained values that a document of ``n`` shingles shares with any similar one at least."""
+    return np.where(n * 100 <= SKETCH * PERCENT, -(-n * PERCENT // 100), SHARED)
+
+
+def overlaps(arrays: list[np.ndarray]) -> np.ndarray:
+    """Common values of every two of the arrays, each of which holds different values."""
+    values = np.concatenate(arrays)
+    rows = np.repeat(np.arange(len(arrays)), [len(a) for a in arrays])
+    _, columns, held = np.unique(values, return_inverse=True, return_counts=True)
+    common = held > 1
+    number = np.cumsum(common) - 1
+    keep = common[columns]
+    rows, columns = rows[keep], number[columns[keep]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    found = np.zeros((len(arrays), len(arrays)), np.float32)
+    for start in range(0, int(common.sum()), COLUMNS):
+        a, b = np.searchsorted(columns, [start, start + COLUMNS])
+        block = np.zeros((len(arrays), columns[b - 1] - start + 1), np.float32)
+        block[rows[a:b], columns[a:b] - start] = 1
+        found += block @ block.T
+    return found
+
+
+_OUT = pa.schema([("id", pa.int64()), ("root", pa.int64())])
 
 
-def _unsigned(value):
-    """Flip the sign bit, so that signed order is the order of the unsigned hash values."""
-    return value.bitwiseXOR(F.lit(-(2**63)))
+def _forest(ids: np.ndarray, alike: np.ndarray) -> pa.Table:
+    root = smallest_linked(alike, ids)
+    linked = root != ids
+    return pa.table([ids[linked], root[linked]], schema=_OUT)
+
+
+def _maybe(table: pa.Table) -> pa.Table:
+    """Members of a long list whose sketches, cut to 16 bits a value, overlap enough."""
+    marks = [np.unique(np.frombuffer(m, np.uint16)) for m in table["marks"].to_pylist()]
+    needed = needed_of(table["n"].to_numpy())
+    # Values that agree in 16 bits count once, which hides two of them at most in practice.
+    return _forest(table["id"].to_numpy(), overlaps(marks) + 2 >= np.minimum.outer(needed, needed))
+
+
+def _confirmed(table: pa.Table) -> pa.Table:
+    """Links between full sets of a cluster."""
+    sets = [x.values.to_numpy() for x in table["hashes"]]
+    sizes = np.array([len(x) for x in sets])
+    common = overlaps(sets).astype(np.int64)
+    total = np.add.outer(sizes, sizes) - common
+    return _forest(table["id"].to_numpy(), common * 100 >= total * PERCENT)
+
+
+def clusters(entries: DataFrame) -> DataFrame:
+    """Clusters (``id``, ``component``) that hold both ends of every possible link."""
+    lists = saved(posted(entries), "lists")
+    sizes = lists.groupBy("value").agg(F.count("*").alias("members"), F.min("id").alias("root"))
+    sized = lists.join(sizes.where("members > 1"), "value")
+    short = sized.where(F.col("members") <= SHORT_LIST).select("id", "root")
+    marks = F.transform("sketch", lambda v: F.substring(F.hex(v), -4, 4))
+    long = (
+        sized.where(F.col("members") > SHORT_LIST)
+        .join(entries.select("id", F.unhex(F.array_join(marks, "")).alias("marks")), "id")
+        .withColumn("tiles", F.ceil(F.col("members") / TILE))
+        .select("value", "id", "n", "marks", "tiles")
+    )
+    maybe = in_tiles(long, "tiles").groupBy("value", "low", "high").applyInArrow(
+        _maybe, "id long, root long"
+    )
+    return connected_components(short.unionByName(maybe), "id", "root")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -165,47 +216,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("e"))
         .select("same", F.col("e.doc_id").alias("id"), F.col("e.n_shingles").alias("n"), "e.sketch")
     )
-    lists = saved(posted(entries), "lists")
-
-    wanted = lists.select(F.col("id").alias("doc_id")).distinct()
-    sets = saved(
-        docs.join(wanted, "doc_id", "left_semi")
-        .mapInArrow(_full, "id long, hashes array<long>")
-        .dropDuplicates(["id"]),
-        "sets",
+    near = saved(clusters(entries), "clusters")
+    sizes = (
+        near.join(entries.select("id", "n"), "id")
+        .groupBy("component")
+        .agg(F.greatest(F.count("*") / TILE, F.sum("n") / TILE_SHINGLES).alias("size"))
+        .select("component", F.ceil("size").alias("tiles"))
     )
-    first = lists.groupBy("value").agg(F.min("id").alias("a"), F.count("*").alias("n"))
-    to_first = (
-        lists.select("value", F.col("id").alias("b"))
-        .join(first.where("n > 1").select("value", "a"), "value")
-        .where("a < b")
-        .select("a", "b")
-        .distinct()
-    )
-    links = saved(similar(to_first, sets), "similar")
-    groups = connected_components(links, "a", "b")
-
-    placed = lists.join(groups, "id", "left").select(
-        "value", "id", "n", F.coalesce("component", "id").alias("part")
+    sets = (
+        docs.join(near.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+        .mapInArrow(_full, "id long, hashes array<long>")
+        .join(near.join(sizes, "component"), "id")
     )
-    mixed = placed.groupBy("value").agg(F.min("part").alias("p"), F.max("part").alias("q"))
-    open_lists = placed.join(mixed.where("p < q").select("value"), "value", "left_semi")
-    one, other = open_lists.alias("x"), open_lists.alias("y")
-    between = (
-        one.join(
-            other,
-            F.expr(
-                f"x.value = y.value AND x.id < y.id AND x.part <> y.part"
-                f" AND x.n * 100 >= y.n * {PERCENT} AND y.n * 100 >= x.n * {PERCENT}"
-            ),
-        )
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-        .join(to_first, ["a", "b"], "left_anti")
+    links = in_tiles(sets, "tiles").groupBy("component", "low", "high").applyInArrow(
+        _confirmed, "id long, root long"
     )
-    more = saved(similar(between, sets), "similar")
-    if more.take(1):
-        groups = connected_components(links.unionByName(more), "a", "b")
+    groups = connected_components(links, "id", "root")
 
     return (
         sketched.select("doc_id", "n_shingles", "same")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,29 +29,24 @@ ship_by_value(__name__)
 
 ORDER, BACKOFF = 3, 0.4
 #: Words in a block, and n-grams that one partition of the count tables gets to count.
-BLOCK_WORDS, PART_GRAMS = 1_000_000, 4_000_000
+BLOCK_WORDS, PART_GRAMS = 500_000, 2_000_000
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Ascending numbers as differences, low and high halves apart, so that they compress well."""
-    steps = np.diff(values, prepend=np.uint64(0)).astype(np.uint64)
-    low = (steps & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    return low.tobytes() + (steps >> np.uint64(32)).astype(np.uint32).tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as planes of bytes, each coded by the frequency of its values."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    coder = zlib.compressobj(1, strategy=zlib.Z_HUFFMAN_ONLY)
+    return b"".join(coder.compress(p.tobytes()) for p in planes) + coder.flush()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    halves = np.frombuffer(data, np.uint32).reshape(2, -1).astype(np.uint64)
-    return np.cumsum(halves[1] << np.uint64(32) | halves[0], dtype=np.uint64)
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
-def _halves(numbers: np.ndarray) -> bytes:
-    """Small numbers with their low and high 16 bits apart."""
-    return numbers.astype(np.uint16).tobytes() + (numbers >> 16).astype(np.uint16).tobytes()
-
-
-def _whole(data: bytes) -> np.ndarray:
-    halves = np.frombuffer(data, np.uint16).reshape(2, -1).astype(np.int64)
-    return halves[1] << 16 | halves[0]
+def _sorted_keys(data: bytes) -> np.ndarray:
+    """Keys that were packed as differences."""
+    return np.cumsum(_unpacked(data))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +62,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([docs], pa.list_(pa.int64())),
                 pa.array([lengths], pa.list_(pa.int64())),
                 pa.array([hashes.tobytes()], pa.binary()),
-                pa.array([_halves(places)], pa.binary()),
+                pa.array([_packed(places)], pa.binary()),
             ],
             names=["block", "docs", "lengths", "hashes", "words"],
         )
@@ -104,7 +100,7 @@ def grams(hashes: np.ndarray, lengths: np.ndarray, bits: int) -> list[np.ndarray
 
 def _of_block(row: dict, bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
     lengths = np.asarray(row["lengths"], np.int64)
-    hashes = np.frombuffer(row["hashes"], np.uint64)[_whole(row["words"])]
+    hashes = np.frombuffer(row["hashes"], np.uint64)[_unpacked(row["words"])]
     return lengths, grams(hashes, lengths, bits)
 
 
@@ -122,8 +118,8 @@ def _asked(bits: int, parts: int):
                     [
                         pa.array([row["block"]] * len(full), pa.string()),
                         pa.array(full, pa.int32()),
-                        pa.array([_packed(keys[cuts[i] : cuts[i + 1]]) for i in full], pa.binary()),
-                        pa.array([_halves(counts[cuts[i] : cuts[i + 1]]) for i in full], pa.binary()),
+                        pa.array([_packed(np.diff(keys[cuts[i] : cuts[i + 1]], prepend=np.uint64(0))) for i in full], pa.binary()),
+                        pa.array([_packed(counts[cuts[i] : cuts[i + 1]]) for i in full], pa.binary()),
                     ],
                     names=["block", "part", "keys", "counts"],
                 )
@@ -133,29 +129,17 @@ def _asked(bits: int, parts: int):
 
 def _counted(table: pa.Table) -> pa.Table:
     """Sum the counts of one partition and answer each block in the order of its keys."""
-    keys = [_unpacked(k) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([_whole(c) for c in table["counts"].to_pylist()])
+    keys = [_sorted_keys(k) for k in table["keys"].to_pylist()]
+    counts = np.concatenate([_unpacked(c) for c in table["counts"].to_pylist()])
     _, at = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(at, counts).astype(np.int64)[at]
     ends = np.cumsum([len(k) for k in keys])
-    answers = [_packed_counts(t) for t in np.split(totals, ends[:-1])]
+    answers = [_packed(t) for t in np.split(totals, ends[:-1])]
     return pa.table(
         {"block": table["block"], "part": table["part"], "totals": pa.array(answers, pa.binary())}
     )
 
 
-def _packed_counts(totals: np.ndarray) -> bytes:
-    low = totals.astype(np.uint64)
-    return (low & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes() + (
-        low >> np.uint64(32)
-    ).astype(np.uint32).tobytes()
-
-
-def _unpacked_counts(data: bytes) -> np.ndarray:
-    halves = np.frombuffer(data, np.uint32).reshape(2, -1).astype(np.int64)
-    return halves[1] << 32 | halves[0]
-
-
 def backoff(found: list[np.ndarray], totals: list[np.ndarray], lengths: np.ndarray, words: int):
     """Natural logarithm of the stupid-backoff score of every word.
 
@@ -188,7 +172,7 @@ def _scored(bits: int, words: int):
         row = block.to_pylist()[0]
         lengths, found = _of_block(row, bits)
         keys, at = np.unique(np.concatenate(found), return_inverse=True)
-        totals = [_unpacked_counts(a) for a in answers.sort_by("part")["totals"].to_pylist()]
+        totals = [_unpacked(a) for a in answers.sort_by("part")["totals"].to_pylist()]
         totals = np.concatenate([*totals, np.zeros(0, np.int64)])[at]
         score = backoff(found, np.split(totals, ORDER), lengths, words)
         sums = np.concatenate([[0], np.cumsum(score)])
@@ -222,7 +206,7 @@ def scored(docs: DataFrame) -> DataFrame:
     each = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)
     words = blocks.agg(F.sum(each)).first()[0] or 0
     # Wide enough that two of a corpus's n-grams seldom share a hash.
-    bits = min(63, max(words, 1).bit_length() + 22)
+    bits = min(63, max(words, 1).bit_length() + 18)
     parts = max(1, math.ceil(words * ORDER / PART_GRAMS))
     asked = blocks.mapInArrow(
         _asked(bits, parts), "block string, part int, keys binary, counts binary"

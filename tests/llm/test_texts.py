@@ -245,7 +245,7 @@ def test_language_scores_match_plain_counts(spark, monkeypatch):
 def test_packed_numbers_come_back():
     keys = np.array([0, 1, 5, 2**40, 2**62], np.uint64)
     assert (ngrams._unpacked(ngrams._packed(keys)) == keys).all()
-    assert (ngrams._whole(ngrams._halves(np.array([0, 70_000]))) == [0, 70_000]).all()
+    assert (ngrams._sorted_keys(ngrams._packed(np.diff(keys, prepend=np.uint64(0)))) == keys).all()
 
 
 #: Made-up chat turns that hold the template's markers.

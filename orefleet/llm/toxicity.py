@@ -37,13 +37,14 @@ class Hashes(dict):
 
 
 def features(text: str | None, hashes: Hashes) -> np.ndarray:
-    """Sorted distinct 64-bit feature hashes of a whole text."""
+    """Sorted distinct 32-bit feature hashes of a whole text."""
     words = WORD.findall((text or "").lower())
     both = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     word, stem = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
     wide = word * np.uint64(0x9E3779B97F4A7C15)
     kinds = [word, stem + np.uint64(1 << 32), wide[:-1] + word[1:], wide[:-2] - word[2:]]
-    return np.unique(np.concatenate(kinds))
+    mixed = np.concatenate(kinds) * np.uint64(0xD6E8FEB86659FD93)
+    return np.unique((mixed >> np.uint64(32)).astype(np.uint32))
 
 
 @dataclass
@@ -77,11 +78,16 @@ def fit(
     ``alpha`` and ``beta`` set the rate of a coordinate from its own past gradients; ``l1`` keeps
     coordinates with little evidence at zero. Without examples every score is one half.
     """
-    keys, places = np.unique(
-        np.concatenate([*examples, np.zeros(0, np.uint64)]), return_inverse=True
+    keys, held = np.unique(
+        np.concatenate([*examples, np.zeros(0, np.uint32)]), return_counts=True
     )
-    ends = np.cumsum([len(x) for x in examples], dtype=np.int64)
-    rows = np.split(places, ends[:-1]) if examples else []
+    # A coordinate moves by one at most whenever it is seen; these would never pass the penalty.
+    keys = keys[held * epochs > l1]
+    rows = []
+    for found in examples:
+        at = np.searchsorted(keys, found)
+        at[at == len(keys)] = 0
+        rows.append(at[keys[at] == found].astype(np.int32) if len(keys) else at[:0])
     # The last coordinate is the bias, which has no penalty.
     z, n = np.zeros(len(keys) + 1), np.zeros(len(keys) + 1)
     penalty = np.append(np.full(len(keys), l1), 0.0)
@@ -107,9 +113,9 @@ def fit(
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = Hashes()
     for batch in batches:
-        found = [features(t.as_py(), hashes).view(np.int64) for t in batch["text"]]
+        found = [features(t.as_py(), hashes).view(np.int32) for t in batch["text"]]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["label"], pa.array(found, pa.list_(pa.int64()))],
+            [batch["doc_id"], batch["label"], pa.array(found, pa.list_(pa.int32()))],
             names=["doc_id", "label", "found"],
         )
 
@@ -132,11 +138,11 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> Mod
     found = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .mapInArrow(_hashed, "doc_id long, label int, found array<long>")
+        .mapInArrow(_hashed, "doc_id long, label int, found array<int>")
         .toArrow()
         .sort_by("doc_id")
     )
-    examples = [x.values.to_numpy().view(np.uint64) for x in found["found"]]
+    examples = [x.values.to_numpy().view(np.uint32) for x in found["found"]]
     return fit(examples, found["label"].to_pylist())
 
 

@@ -1,39 +1,17 @@
-"""Join helpers that keep lookup joins shuffle-free only when the lookup side is proven small."""
+"""Join and layout helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup table (rows) that is sent whole to every executor. Registry dimensions (types,
-# brands, zones, threshold configurations) hold tens of rows; the bound keeps a hint from ever
-# broadcasting a table that grew with the data.
-BROADCAST_MAX_ROWS = 200_000
 
+def lookup(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a fact frame to a lookup table.
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, checked by a bounded count.
-
-    The count reads at most ``max_rows + 1`` rows. A larger table is returned unmarked, so the
-    join falls back to a shuffle join chosen by the optimizer (and by adaptive execution at run
-    time).
+    No side is marked for broadcast: Spark sends a table to all executors if its measured size is
+    below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides otherwise.
     """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def lookup(
-    left: DataFrame,
-    right: DataFrame,
-    on,
-    how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join a fact frame to a lookup table, broadcasting the lookup side if it is small."""
-    return left.join(bounded(right, max_rows), on=on, how=how)
+    return left.join(right, on=on, how=how)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orefleet.functions.joins import bounded, lookup
+from orefleet.functions.joins import lookup
 from orefleet.operators.monitoring import latest_by_machine
 from orefleet.schemas import LOWER_LIMITS, METRIC_NAMES, UPPER_LIMITS
 
@@ -34,7 +34,7 @@ def with_limits(readings: DataFrame, machines: DataFrame, configs: DataFrame) ->
     The per-machine limit table is broadcast when its bounded count proves it small; beyond the
     bound the join shuffles, and adaptive execution splits the partitions of hot machines.
     """
-    return readings.join(bounded(machine_limits(machines, configs)), "machine_id", "inner")
+    return readings.join(machine_limits(machines, configs), "machine_id", "inner")
 
 
 def _hit(lim: str, met: str, upper: bool) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from orefleet.functions.columns import is_anomaly_label
-from orefleet.functions.joins import bounded, spread
+from orefleet.functions.joins import spread
 
 FEATURES: list[str] = [
     "vibration_rms_mm_s",
@@ -45,7 +45,7 @@ VISIBLE_FAULTS = [
 def with_elevation(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """Readings with their machine's elevation; every reading is kept (left join)."""
     elevation = machines.select("machine_id", "niveau_elevation_machine")
-    return readings.join(bounded(elevation), "machine_id", "left")
+    return readings.join(elevation, "machine_id", "left")
 
 
 def with_label(df: DataFrame) -> DataFrame:
@@ -107,19 +107,22 @@ class TooFewReadings(ValueError):
     pass
 
 
+def require_readings(readings: DataFrame, min_rows: int = MIN_ROWS) -> None:
+    """Refuse fewer than ``min_rows`` readings in all, counted before they are split."""
+    if len(readings.select("id").take(min_rows)) < min_rows:
+        raise TooFewReadings(f"need at least {min_rows} readings to train")
+
+
 def train(
     rows: DataFrame,
     num_trees: int = NUM_TREES,
-    min_rows: int = MIN_ROWS,
     seed: int = SPLIT_SEED,
 ) -> PipelineModel:
     """Fit the forest (MLlib defaults otherwise: depth 5, 32 bins, Gini) on labelled rows.
 
-    Refuses fewer than ``min_rows`` rows, counted with a bounded read. The assembled training
-    set is persisted (memory, spilling to disk) for the forest's repeated passes.
+    The assembled training set is persisted (memory, spilling to disk) for the forest's repeated
+    passes.
     """
-    if rows.limit(min_rows).count() < min_rows:
-        raise TooFewReadings(f"need at least {min_rows} readings to train")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(
         labelCol="label",
@@ -170,6 +173,7 @@ def classifier_accuracy(readings: DataFrame, machines: DataFrame) -> DataFrame:
     rows = training_rows(readings, machines)
     train_set, test_set = split(rows)
     try:
+        require_readings(readings)
         model = train(train_set)
     except TooFewReadings:
         return rows.sparkSession.createDataFrame(
@@ -187,10 +191,16 @@ def classifier_accuracy(readings: DataFrame, machines: DataFrame) -> DataFrame:
 
 def score_readings(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """Every reading, training rows included, with the trained model's prediction and
-    anomaly probability."""
+    anomaly probability; no row with fewer than 100 readings."""
     rows = training_rows(readings, machines)
     train_set, _ = split(rows)
-    model = train(train_set)
+    try:
+        require_readings(readings)
+        model = train(train_set)
+    except TooFewReadings:
+        return readings.sparkSession.createDataFrame(
+            [], "id long, prediction double, probability double"
+        )
     return score(model, rows).select("id", "prediction", "probability")
 
 

@@ -12,15 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orefleet.functions.joins import bounded, spread
+from orefleet.functions.joins import spread
 from orefleet.schemas import MAX_LABEL_LENGTH, METRICS, NORMAL_LABEL, SENSOR_COLUMNS
 
 # Keys a message must carry (the body's timestamp and alert_label are optional).
 REQUIRED_KEYS: list[str] = ["machine_id"] + [m for m, _, _ in METRICS]
 
 # A string value counts as a number when it is a plain decimal: optional sign, digits, optional
-# fraction. No exponent, no thousands separator, no decimal comma, no surrounding spaces.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# fraction. No exponent, no thousands separator, no decimal comma, no surrounding spaces. The last
+# part refuses a line end, which $ alone would skip.
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$(?![^x]|x)"
+
+# A body time has a full date; a time of day alone would be completed with today's.
+FULL_DATE = r"^[0-9]{4,}-[0-9]{2}-[0-9]{2}"
 
 # Zone suffix of an ISO 8601 time; a body time without one is read as UTC.
 ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
@@ -40,6 +44,8 @@ def _staged(raw: DataFrame) -> DataFrame:
     The per-key checks are one higher-order function over the key list, so the plan stays small
     however many keys a message has.
     """
+    # A key that occurs twice in an object takes its last value, as in most JSON readers.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = spread(raw).withColumn(
         "fields",
         F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>"),
@@ -97,6 +103,7 @@ def _optional(k: str) -> Column:
 def _body_time() -> Column:
     raw = _optional("timestamp")
     text = F.when(F.schema_of_variant(raw) == F.lit("STRING"), F.try_variant_get(raw, "$", "string"))
+    text = F.when(text.rlike(FULL_DATE), text)
     zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
     return zoned.try_cast("timestamp")
 
@@ -169,7 +176,7 @@ def checked_messages(raw: DataFrame, machines: DataFrame) -> DataFrame:
             "label_too_long"
         ),
     )
-    known = bounded(machines.select("machine_id").withColumn("known", F.lit(True)))
+    known = machines.select("machine_id").withColumn("known", F.lit(True))
     flagged = flagged.join(known, "machine_id", "left")
     reason = F.when(F.col("not_json"), F.lit("not_json"))
     for r in REASONS[1:-1]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orefleet import schemas
-from orefleet.functions.joins import bounded, lookup
+from orefleet.functions.joins import lookup
 
 ACTIVE = "Actif"
 
@@ -42,7 +42,7 @@ def insert_missing(
     table: DataFrame, new: DataFrame, keys: list[str], order: list[str] | None = None
 ) -> DataFrame:
     """Insert-if-absent on ``keys``: existing rows win, then the first new row per key in
-    ``order`` (columns ascending). Like a unique constraint, rows with a null key never conflict
+    ``order`` (columns ascending, nulls first). Like a unique constraint, rows with a null key never conflict
     and are all inserted. Returns the whole table; merging the same rows again changes nothing.
     """
     has_null = None
@@ -51,12 +51,9 @@ def insert_missing(
         has_null = c if has_null is None else has_null | c
     keyed = new.filter(~has_null).join(table.select(*keys).distinct(), keys, "left_anti")
     if order:
-        first = keyed.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_first"))
-        keyed = keyed.join(
-            first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order]),
-            keys + order,
-            "left_semi",
-        ).dropDuplicates(keys)
+        row = F.min_by(F.struct(*table.columns), F.struct(*order))
+        keyed = keyed.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(row.alias("_row"))
+        keyed = keyed.select("_row.*")
     else:
         keyed = keyed.dropDuplicates(keys)
     return table.unionByName(keyed.select(*table.columns)).unionByName(
@@ -204,9 +201,9 @@ def add_machines(
     reason).
     """
     taken = machines.select("machine_id").withColumn("taken", F.lit(True))
-    known_types = bounded(types.select("type_id").withColumn("type_ok", F.lit(True)))
-    known_brands = bounded(brands.select("brand_id").withColumn("brand_ok", F.lit(True)))
-    known_zones = bounded(zones.select("localisation_id").withColumn("zone_ok", F.lit(True)))
+    known_types = types.select("type_id").withColumn("type_ok", F.lit(True))
+    known_brands = brands.select("brand_id").withColumn("brand_ok", F.lit(True))
+    known_zones = zones.select("localisation_id").withColumn("zone_ok", F.lit(True))
     checked = (
         requests.join(taken, "machine_id", "left")
         .join(known_types, "type_id", "left")
@@ -339,7 +336,7 @@ def provision_machines(
     )
     brand_cols = brands.select("brand_id", F.col("name").alias("brand"))
     one_brand = zoned.filter(F.col("brand_name").isNotNull()).join(
-        bounded(brand_cols), F.col("brand_name") == F.col("brand"), "inner"
+        brand_cols, F.col("brand_name") == F.col("brand"), "inner"
     )
     # "Every brand" specs take the brand list (a registry dimension) as one array value and
     # expand it per spec, keeping the brands not excluded: no pairing join is planned.
@@ -480,14 +477,14 @@ FROM pairs p LEFT JOIN machine_types t ON t.type_id = p.type_id
 
 
 def add_configs_by_name(
-    configs: DataFrame, requests: DataFrame, types: DataFrame, brands: DataFrame
+    configs: DataFrame, requests: DataFrame, types: DataFrame, brands: DataFrame, order: str
 ) -> DataFrame:
     """Insert configurations addressed by type name and brand name.
 
     ``requests`` has ``type_name``, ``brand_name`` and any threshold columns (missing ones take
     their column default). Names resolve exactly; a request naming an unknown type or brand
-    inserts nothing, and a (type, brand) pair that already has a configuration keeps it. The first
-    request of a pair wins. New config_ids follow the greatest existing one in (type_id,
+    inserts nothing, and a (type, brand) pair that already has a configuration keeps it. The
+    request of a pair with the smallest ``order`` column wins. New config_ids follow the greatest existing one in (type_id,
     brand_id) order. Returns the whole configuration table.
     """
     resolved = lookup(
@@ -498,7 +495,7 @@ def add_configs_by_name(
     )
     fresh = resolved.join(configs.select("type_id", "brand_id"), ["type_id", "brand_id"], "left_anti")
     fresh = fresh.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("type_id", "brand_id").orderBy("type_id"))
+        "_n", F.row_number().over(Window.partitionBy("type_id", "brand_id").orderBy(order))
     ).filter("_n = 1")
     numbered = _next_ids(fresh, _max_id(configs, "config_id"), ["type_id", "brand_id"], "config_id")
     given = set(requests.columns)

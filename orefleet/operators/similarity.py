@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orefleet.functions.columns import is_alert, utc_date
-from orefleet.functions.joins import bounded, spread
+from orefleet.functions.joins import spread
 from orefleet.functions.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -203,7 +203,7 @@ def _with_past(scored: DataFrame, signatures: DataFrame) -> DataFrame:
         F.col("alert_label").alias("past_label"),
         F.col("timestamp").alias("past_timestamp"),
     )
-    return scored.join(bounded(past, MAX_EXACT_SIGNATURES), "signature_id", "left")
+    return scored.join(past, "signature_id", "left")
 
 
 def match_signatures(

@@ -105,6 +105,7 @@ def predictive_job(spark: SparkSession, source: str, target: str) -> DataFrame |
     rows = classifier.training_rows(readings, machines)
     train_set, test_set = classifier.split(rows)
     try:
+        classifier.require_readings(readings)
         model = classifier.train(train_set)
     except classifier.TooFewReadings:
         return None

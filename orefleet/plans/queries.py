@@ -421,3 +421,15 @@ def maintenance_summary(spark: SparkSession, location: str) -> DataFrame:
         _t(spark, location, "maintenance_log"),
         _t(spark, location, "sensor_data"),
     )
+
+
+def add_configs_by_name(spark: SparkSession, location: str) -> DataFrame:
+    """Configurations after the requests that name a known type and brand without one."""
+    read = lambda name: read_table(spark, location, name)
+    return registry.add_configs_by_name(
+        read("machine_configurations"),
+        read("config_requests"),
+        read("machine_types"),
+        read("brands"),
+        order="request_id",
+    )

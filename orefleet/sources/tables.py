@@ -39,10 +39,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_new_text(spark: SparkSession, path: str, content: str) -> None:
+    """Create a small text file; fails if it exists already."""
     fs, hpath = _fs_and_path(spark, path)
-    fs.create(hpath, True).close()
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(content, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -117,9 +131,8 @@ def read_readings(spark: SparkSession, location: str, name: str = "sensor_data")
     path = table_path(location, name)
     if not path_exists(spark, path):
         return empty_table(spark, "sensor_data")
-    return spark.read.parquet(path).select(
-        *[F.col(f.name).cast(f.dataType) for f in schemas.SENSOR_DATA.fields]
-    )
+    stored = spark.read.schema(schemas.SENSOR_DATA).parquet(path)
+    return stored.select(schemas.SENSOR_DATA.names)
 
 
 def read_batches(spark: SparkSession, location: str, name: str, columns: list[str]) -> DataFrame:

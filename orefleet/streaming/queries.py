@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orefleet.functions.columns import is_alert
-from orefleet.functions.joins import bounded
 from orefleet.functions.tasks import ship_by_value
 from orefleet.operators import breaches, similarity
 from orefleet.plans import jobs
@@ -175,7 +174,7 @@ def start_threshold_breaches(
 ) -> StreamingQuery:
     """Flag breaches of configured limits as readings arrive (stream-static join with the
     per-machine limits, broadcast when their bounded count proves them small)."""
-    limits = bounded(breaches.machine_limits(machines, configs))
+    limits = breaches.machine_limits(machines, configs)
     joined = readings.select("id", "machine_id", *METRIC_NAMES).join(limits, "machine_id", "inner")
     rows = joined.select("id", "machine_id", F.inline(breaches.breach_slots())).filter(
         F.col("limit_name").isNotNull()

@@ -31,12 +31,14 @@ def test_training_features_match_sql(spark, medium):
 def test_refuses_fewer_than_100_readings(spark, small):
     readings = read_table(spark, small, "sensor_data").orderBy("id").limit(99)
     machines = read_table(spark, small, "machines")
-    rows = classifier.training_rows(readings, machines)
     with pytest.raises(classifier.TooFewReadings):
-        classifier.train(rows)
+        classifier.require_readings(readings)
     assert classifier.classifier_accuracy(readings, machines).count() == 0
+    assert classifier.score_readings(readings, machines).count() == 0
+    # The split leaves fewer than 100 of these to train on, which is enough.
     exactly = read_table(spark, small, "sensor_data").orderBy("id").limit(100)
-    classifier.train(classifier.training_rows(exactly, machines))
+    assert classifier.classifier_accuracy(exactly, machines).count() == 1
+    assert classifier.score_readings(exactly, machines).count() == 100
 
 
 def test_model_quality(spark, medium):

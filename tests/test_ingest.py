@@ -18,13 +18,6 @@ from tests.oracle import assert_same
 PLAIN = re.compile(ingest.PLAIN_DECIMAL)
 
 
-def _pairs(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -36,7 +29,6 @@ def brute_force(value: str, known: set[str]):
             value,
             parse_float=Decimal,
             parse_int=Decimal,
-            object_pairs_hook=_pairs,
             parse_constant=_reject_constant,
         )
     except ValueError:
@@ -163,3 +155,12 @@ def test_encode_then_ingest_round_trip(spark, small):
 def test_redelivered_matches_sql(spark, medium):
     readings = read_table(spark, medium, "sensor_data")
     assert_same(ingest.redelivered_readings(readings), ingest.REDELIVERED_READINGS_SQL, medium)
+
+
+def test_repeated_keys_partial_times_and_line_ends(spark):
+    """Made-up bodies: one key twice, a time without a date, and a number with a line end."""
+    body = '{"machine_id": "A", "machine_id": "B", "timestamp": "12:30:00", "amperage": "12.5\\n"}'
+    rows = spark.createDataFrame([(1, body)], "msg_offset long, value string")
+    found = ingest.decode_messages(rows).first()
+    assert found.parsed and found.machine_id == "B" and found.event_time is None
+    assert found.amperage is None and "amperage" in found.invalid_keys

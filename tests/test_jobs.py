@@ -3,6 +3,9 @@ registry results against plain-Python versions of the same rules."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 import datetime as dt
 import json
 
@@ -65,21 +68,35 @@ def test_store_reads_only_committed_versions(spark):
     store = FleetStore(spark, fresh_folder(spark, "store"))
     a = spark.createDataFrame([(1,)], "x int")
     store.commit({"t": a, "u": a})
-    # A version written without its commit marker (a job that died mid-commit) stays invisible.
-    spark.createDataFrame([(2,)], "x int").write.parquet(f"{store.root}/t/v=2")
+    broken = spark.range(1).select(F.raise_error(F.lit("stopped")).cast("int").alias("x"))
+    with pytest.raises(Exception, match="stopped"):
+        store.commit({"t": spark.createDataFrame([(2,)], "x int"), "u": broken})
+    assert [r.x for r in store.read("t").collect()] == [1]
+    # The next commit changes the other table only, and nothing of the failed one shows up.
+    assert store.commit({"u": spark.createDataFrame([(3,)], "x int")}) == 2
     assert [r.x for r in store.read("t").collect()] == [1]
-    store.commit({"t": spark.createDataFrame([(3,)], "x int")})
-    assert [r.x for r in store.read("t").collect()] == [3]
-    assert [r.x for r in store.read("u").collect()] == [1]
+    assert [r.x for r in store.read("u").collect()] == [3]
+
+
+def test_two_writers_never_share_a_version(spark, monkeypatch):
+    root = fresh_folder(spark, "store")
+    one, other = FleetStore(spark, root), FleetStore(spark, root)
+    assert one.commit({"t": spark.createDataFrame([(1,)], "x int")}) == 1
+    listed = iter([[], [1]])  # the first listing is older than the other writer's marker
+    real = other._committed
+    monkeypatch.setattr(other, "_committed", lambda: next(listed, None) or real())
+    assert other.commit({"u": spark.createDataFrame([(2,)], "x int")}) == 2
+    assert [r.x for r in one.read("t").collect()] == [1]
+    assert [r.x for r in one.read("u").collect()] == [2]
 
 
 def _brute_decode(value):
-    from tests.test_ingest import _pairs, _reject_constant, PLAIN
+    from tests.test_ingest import _reject_constant, PLAIN
     from decimal import Decimal
 
     try:
         body = json.loads(value, parse_float=Decimal, parse_int=Decimal,
-                          object_pairs_hook=_pairs, parse_constant=_reject_constant)
+                          parse_constant=_reject_constant)
     except ValueError:
         return None
     if not isinstance(body, dict):

@@ -9,6 +9,7 @@ from orefleet.operators import quality, registry
 from orefleet.plans import jobs, queries
 from orefleet.session import fresh_folder
 from orefleet.sources import tables
+from orefleet.sources.tables import read_table
 from orefleet.sources.store import FleetStore
 from tests.oracle import assert_same
 
@@ -166,3 +167,22 @@ def test_generic_merges(spark):
     assert {(r.name, r.id, r.created) for r in resolved.collect()} == {
         ("a", 1, False), ("b", 2, True)}
     assert grown.count() == 2
+
+
+def test_insert_missing_keeps_rows_without_an_order_value(spark):
+    table = spark.createDataFrame([("a", 1)], "name string, note int")
+    new = spark.createDataFrame([("b", None), ("c", 5), ("c", 2), ("a", 0)], "name string, note int")
+    merged = registry.insert_missing(table, new, ["name"], order=["note"])
+    assert sorted(map(tuple, merged.collect())) == [("a", 1), ("b", None), ("c", 2)]
+
+
+def test_first_configuration_request_of_a_pair_wins(spark, medium):
+    types = spark.createDataFrame([(1, "T")], "type_id int, name string")
+    brands = spark.createDataFrame([(1, "B"), (2, "C")], "brand_id int, name string")
+    configs = read_table(spark, medium, "machine_configurations").limit(0)
+    rows = [(3, "T", "B", 30), (1, "T", "B", 10), (2, "T", "B", 20), (4, "t", "B", 1), (5, "T", "C ", 1)]
+    requests = spark.createDataFrame(
+        rows, "request_id long, type_name string, brand_name string, temp_threshold_max int"
+    )
+    found = registry.add_configs_by_name(configs, requests, types, brands, order="request_id")
+    assert [(r.type_id, r.brand_id, int(r.temp_threshold_max)) for r in found.collect()] == [(1, 1, 10)]

@@ -33,9 +33,9 @@ BLOCK_WORDS, PART_GRAMS = 500_000, 2_000_000
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers as planes of bytes, each coded by the frequency of its values."""
+    """Whole numbers as planes of bytes, coded by the frequency of values and the length of runs."""
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    coder = zlib.compressobj(1, strategy=zlib.Z_HUFFMAN_ONLY)
+    coder = zlib.compressobj(1, strategy=zlib.Z_RLE)
     return b"".join(coder.compress(p.tobytes()) for p in planes) + coder.flush()
 
 

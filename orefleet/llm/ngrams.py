@@ -49,20 +49,34 @@ def _sorted_keys(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data))
 
 
+def _numbered(words: np.ndarray) -> bytes:
+    """Word numbers that were given in order of appearance; a new word's number is left out."""
+    new = np.diff(np.maximum.accumulate(words), prepend=-1) > 0
+    return _packed(np.where(new, 0, words + 1))
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    words = _unpacked(data)
+    new = words == 0
+    return np.where(new, np.cumsum(new) - 1, words - 1)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut documents into blocks: the hashes of the different words, and each word's number."""
     docs, lengths, words, numbers, held = [], [], {}, [], 0
 
     def packed():
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        # 48 bits tell billions of words apart, but for one in tens of thousands.
+        hashes >>= np.uint64(16)
         places = np.concatenate([*numbers, np.zeros(0, np.int64)])
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([uuid.uuid4().hex]),
                 pa.array([docs], pa.list_(pa.int64())),
                 pa.array([lengths], pa.list_(pa.int64())),
-                pa.array([hashes.tobytes()], pa.binary()),
-                pa.array([_packed(places)], pa.binary()),
+                pa.array([_packed(hashes)], pa.binary()),
+                pa.array([_numbered(places)], pa.binary()),
             ],
             names=["block", "docs", "lengths", "hashes", "words"],
         )
@@ -100,7 +114,7 @@ def grams(hashes: np.ndarray, lengths: np.ndarray, bits: int) -> list[np.ndarray
 
 def _of_block(row: dict, bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
     lengths = np.asarray(row["lengths"], np.int64)
-    hashes = np.frombuffer(row["hashes"], np.uint64)[_unpacked(row["words"])]
+    hashes = _unpacked(row["hashes"]).view(np.uint64)[_numbers(row["words"])]
     return lengths, grams(hashes, lengths, bits)
 
 

@@ -1,7 +1,7 @@
 """Jobs that read fleet tables, compute, and write result tables.
 
-Each job takes the folder it reads from and the folder it writes to. Writes either overwrite the
-partition of one ingest batch or commit a new version of a store (result tables included, read
+Each job takes the folder it reads from and the folder it writes to. Writes either replace
+one ingest batch as a whole or commit a new version of a store (result tables included, read
 back with ``FleetStore(spark, target).read(name)``), so every job can be rerun after a failure
 without duplicating anything, and a job that dies mid-write leaves the previous tables readable.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orefleet.operators import classifier, ingest, registry, similarity, stats
-from orefleet.sources import tables
+from orefleet.sources import batches, tables
 from orefleet.sources.store import FleetStore
 
 
@@ -21,27 +21,23 @@ def ingest_batch(
     target: str,
     batch_id: int | str,
     time: str = "ingest",
+    source: str = "",
 ) -> None:
     """Decode, validate and store one batch of raw messages.
 
     Accepted readings go to ``sensor_data`` (laid out by reading date), rejected messages with
-    their reason to ``quarantine``. Each message lands in exactly one of the two. Both writes
-    replace only this batch's partition, so rerunning a batch adds nothing.
+    their reason to ``quarantine``. Each message lands in exactly one of the two. Both are published
+    together and replace what an earlier run stored for the same ``source`` and ``batch_id``.
     """
     checked = ingest.checked_messages(messages, machines).persist()
     try:
         accepted = ingest.conform(ingest.accepted_only(checked), time)
         rejected = ingest.rejected_only(checked)
-        tables.append_readings(accepted, target, batch_id)
-        tables.write_batch(rejected, target, "quarantine", batch_id)
+        batches.store_batch(accepted, rejected, target, batch_id, source)
     finally:
         checked.unpersist()
 
 
-def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return tables.read_batches(spark, target, "quarantine", ["msg_offset", "value", "reason"])
-
-
 def statistics_job(spark: SparkSession, source: str, target: str) -> bool:
     """Alert counts per machine and label, and per-model means, written as result tables.
 

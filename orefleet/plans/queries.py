@@ -24,7 +24,7 @@ from orefleet.operators import (
 )
 from orefleet.plans import jobs
 from orefleet.session import fresh_folder
-from orefleet.sources import tables
+from orefleet.sources import batches, tables
 from orefleet.sources.store import FleetStore
 from orefleet.sources.tables import read_table
 
@@ -207,7 +207,7 @@ def _ingest(spark: SparkSession, location: str, time: str) -> DataFrame:
         batch_id=0,
         time=time,
     )
-    return tables.read_readings(spark, target)
+    return batches.read_readings(spark, target)
 
 
 def ingest_messages_batch(spark: SparkSession, location: str) -> DataFrame:

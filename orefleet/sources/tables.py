@@ -8,10 +8,8 @@ changed type fails at once instead of being inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orefleet import schemas
-from orefleet.functions.columns import utc_date
 
 
 def table_path(location: str, name: str) -> str:
@@ -86,55 +84,3 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 def write_snapshot(df: DataFrame, location: str, name: str) -> None:
     """Replace a table with the rows of ``df`` (an empty frame still writes an empty table)."""
     df.write.mode("overwrite").parquet(table_path(location, name))
-
-
-def write_batch(df: DataFrame, location: str, name: str, batch_id: int | str) -> None:
-    """Write one ingest batch into its own partition, replacing that partition on a rerun.
-
-    Each batch lands under ``ingest_batch=<id>``; a rerun of the same batch overwrites exactly its
-    own partition (dynamic partition overwrite), so replays never duplicate rows and other
-    batches are untouched.
-    """
-    (
-        df.withColumn("ingest_batch", F.lit(str(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_batch")
-        .parquet(table_path(location, name))
-    )
-
-
-def append_readings(
-    readings: DataFrame, location: str, batch_id: int | str, name: str = "sensor_data"
-) -> None:
-    """Store one batch of readings, laid out by batch and reading date, replayable.
-
-    Partitioning by date lets time-window queries prune whole folders. Rows are range-partitioned
-    on (date, machine, time) and sorted, so one busy date or machine spreads over several
-    balanced files and Parquet row-group statistics stay tight on machine_id and timestamp. A
-    rerun of the same batch replaces its own partitions instead of appending again.
-    """
-    (
-        readings.withColumn("ingest_batch", F.lit(str(batch_id)))
-        .withColumn("reading_date", utc_date("timestamp"))
-        .repartitionByRange("reading_date", "machine_id", "timestamp")
-        .sortWithinPartitions("reading_date", "machine_id", "timestamp")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_batch", "reading_date")
-        .parquet(table_path(location, name))
-    )
-
-
-def read_readings(spark: SparkSession, location: str, name: str = "sensor_data") -> DataFrame:
-    """Read readings written by :func:`append_readings`, dropping the layout columns."""
-    path = table_path(location, name)
-    if not path_exists(spark, path):
-        return empty_table(spark, "sensor_data")
-    stored = spark.read.schema(schemas.SENSOR_DATA).parquet(path)
-    return stored.select(schemas.SENSOR_DATA.names)
-
-
-def read_batches(spark: SparkSession, location: str, name: str, columns: list[str]) -> DataFrame:
-    """Read a table written by :func:`write_batch` (without its layout column)."""
-    return spark.read.parquet(table_path(location, name)).select(*columns)

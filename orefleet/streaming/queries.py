@@ -18,7 +18,7 @@ from orefleet.functions.tasks import ship_by_value
 from orefleet.operators import breaches, similarity
 from orefleet.plans import jobs
 from orefleet.schemas import METRIC_NAMES
-from orefleet.sources import tables
+from orefleet.sources import batches
 from orefleet.streaming import sinks
 
 ship_by_value(__name__)
@@ -207,18 +207,19 @@ def start_ingest(
     available_now: bool = False,
     interval: str = "10 seconds",
     time: str = "ingest",
+    source: str | None = None,
 ) -> StreamingQuery:
     """Decode, validate and store raw messages continuously.
 
     Each micro-batch runs the batch ingest under its own batch id: accepted readings go to
-    ``sensor_data`` and rejected messages to ``quarantine``, both overwriting only that batch's
-    partition, so a batch replayed after a restart writes no extra rows and a bad message never
-    stops the stream.
+    ``sensor_data`` and rejected messages to ``quarantine``, both replacing only that batch, so a
+    batch replayed after a restart writes no extra rows and a bad message never stops the stream.
+    Streams that share a target are told apart by ``source``, by default the checkpoint folder.
     """
     machines = machines.persist()
 
     def ingest_micro_batch(batch: DataFrame, batch_id: int) -> None:
-        jobs.ingest_batch(batch, machines, target, batch_id, time)
+        jobs.ingest_batch(batch, machines, target, batch_id, time, source or checkpoint)
 
     return (
         messages.writeStream.foreachBatch(ingest_micro_batch)
@@ -229,7 +230,7 @@ def start_ingest(
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return tables.read_readings(spark, target)
+    return batches.read_readings(spark, target)
 
 
 

@@ -64,7 +64,12 @@ def start_changelog(
     interval: str = "5 seconds",
     name: str | None = None,
 ) -> StreamingQuery:
-    """Run an aggregating stream in update mode into a changelog table."""
+    """Run an aggregating stream in update mode into a changelog table.
+
+    An empty first batch keeps the columns, so that the changelog can be read before any change.
+    """
+    empty = stream.sparkSession.createDataFrame([], stream.schema)
+    empty.write.mode("ignore").parquet(f"{path}/batch=-1")
     writer = (
         stream.writeStream.foreachBatch(changelog_writer(path))
         .option("checkpointLocation", checkpoint)

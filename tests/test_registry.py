@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orefleet.operators import quality, registry
 from orefleet.plans import jobs, queries
 from orefleet.session import fresh_folder
-from orefleet.sources import tables
+from orefleet.sources import batches, tables
 from orefleet.sources.tables import read_table
 from orefleet.sources.store import FleetStore
 from tests.oracle import assert_same
@@ -129,12 +129,12 @@ def test_ingest_batch_rerun_adds_nothing(spark, small):
     messages = tables.read_table(spark, small, "telemetry_messages")
     machines = tables.read_table(spark, small, "machines")
     jobs.ingest_batch(messages, machines, target, batch_id=7)
-    first = tables.read_readings(spark, target).count()
-    bad = jobs.read_quarantine(spark, target).count()
+    first = batches.read_readings(spark, target).count()
+    bad = batches.read_quarantine(spark, target).count()
     assert first + bad == messages.count()
     jobs.ingest_batch(messages, machines, target, batch_id=7)
-    assert tables.read_readings(spark, target).count() == first
-    assert jobs.read_quarantine(spark, target).count() == bad
+    assert batches.read_readings(spark, target).count() == first
+    assert batches.read_quarantine(spark, target).count() == bad
 
 
 def test_init_tables_creates_typed_store_once(spark):

@@ -1,32 +1,83 @@
-"""Storage layout: readings partitioned by UTC reading date, replay files in id order."""
+"""Storage: whole ingest batches, readings partitioned by UTC date, replay files in id order."""
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from orefleet.plans import jobs
 from orefleet.session import fresh_folder
-from orefleet.sources import tables
+from orefleet.sources import batches
 from orefleet.sources.tables import read_table
 from orefleet.streaming.sources import land_in_order
 
+REJECTED = "msg_offset long, value string, reason string"
+
 
 def test_readings_are_laid_out_by_utc_date(spark, small):
     readings = read_table(spark, small, "sensor_data").filter("timestamp IS NOT NULL")
     target = fresh_folder(spark, "layout")
-    tables.append_readings(readings, target, batch_id=3)
-    root = os.path.join(target, "sensor_data.parquet", "ingest_batch=3")
-    dates = sorted(d.split("=")[1] for d in os.listdir(root) if d.startswith("reading_date="))
+    batches.store_batch(readings, spark.createDataFrame([], REJECTED), target, 3)
+    (attempt,) = glob.glob(f"{target}/sensor_data.parquet/attempt=*")
+    dates = sorted(d.split("=")[1] for d in os.listdir(attempt) if d.startswith("reading_date="))
     want = sorted(
         r.d.isoformat()
         for r in readings.select(F.to_date("timestamp").alias("d")).distinct().collect()
     )
     assert dates == want
-    back = tables.read_readings(spark, target)
+    back = batches.read_readings(spark, target)
     assert back.count() == readings.count()
     assert back.columns == readings.columns
+    assert batches.read_quarantine(spark, target).collect() == []
+
+
+def test_a_time_range_reads_only_its_dates(spark, small, capsys):
+    readings = read_table(spark, small, "sensor_data")
+    target = fresh_folder(spark, "range")
+    batches.store_batch(readings, spark.createDataFrame([], REJECTED), target, 0)
+    times = sorted(r[0] for r in readings.where("timestamp IS NOT NULL").select("timestamp").collect())
+    since, until = times[len(times) // 3], times[len(times) // 2]
+    found = batches.read_readings(spark, target, since, until)
+    assert found.count() == sum(since <= t < until for t in times)
+    found.explain()
+    filters = next(x for x in capsys.readouterr().out.split("PartitionFilters: ")[1:])
+    assert "reading_date" in filters.split("PushedFilters")[0]
+
+
+def test_a_rerun_replaces_the_whole_batch(spark, small):
+    target = fresh_folder(spark, "rerun")
+    messages = read_table(spark, small, "telemetry_messages")
+    machines = read_table(spark, small, "machines")
+    fleets = [machines, machines.limit(3), machines.limit(0), machines]
+    for fleet in fleets:
+        jobs.ingest_batch(messages, fleet, target, 0, time="event")
+        stored = batches.read_readings(spark, target).count()
+        assert stored + batches.read_quarantine(spark, target).count() == messages.count()
+    assert stored > 0
+
+
+def test_sources_that_share_a_target_keep_their_batches(spark, small):
+    target = fresh_folder(spark, "shared")
+    readings = read_table(spark, small, "sensor_data")
+    none = spark.createDataFrame([], REJECTED)
+    for source in ("north", "south", "south"):
+        batches.store_batch(readings, none, target, 0, source)
+    assert batches.read_readings(spark, target).count() == 2 * readings.count()
+
+
+def test_an_unpublished_attempt_is_not_read(spark, small):
+    target = fresh_folder(spark, "killed")
+    readings = read_table(spark, small, "sensor_data")
+    broken = spark.createDataFrame([(1, "x")], "msg_offset long, value string").withColumn(
+        "reason", F.raise_error(F.lit("made to fail"))
+    )
+    with pytest.raises(Exception, match="made to fail"):
+        batches.store_batch(readings, broken, target, 0)
+    assert batches.read_readings(spark, target).count() == 0
 
 
 def test_landed_files_follow_the_order_column(spark, small):

@@ -140,6 +140,14 @@ def test_ingest_stream_equals_batch_across_restart(spark, small):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_stream_without_alerts_gives_an_empty_result(spark, small):
+    work = fresh_folder(spark, "no-alerts")
+    read_table(spark, small, "sensor_data").where("alert_label = 'Normal'").write.parquet(f"{work}/in")
+    stream = read_readings_stream(spark, f"{work}/in", 10)
+    SQ.start_anomaly_counts(stream, f"{work}/out", f"{work}/ckpt", True).awaitTermination()
+    assert SQ.read_latest(spark, f"{work}/out", ["machine_id", "alert_label"]).collect() == []
+
+
 def _restart_cases(spark, small):
     machines = read_table(spark, small, "machines")
     configs = read_table(spark, small, "machine_configurations")

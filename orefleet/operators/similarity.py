@@ -2,15 +2,15 @@
 
 A signature is a reading's scaled vector ``[vibration/10, amperage/300, oil_temp/150,
 cycle_speed/50, fuel/100]`` (nulls as 0). The reference set holds at most ``limit`` (500) alert
-readings, the ones with the smallest ids, so its size is bounded by construction. Matching reads
-that bounded set once (with a size check), ships it to every task as a small matrix, and scores
-each Arrow batch of readings against it with numpy: no pair of rows is ever materialised and the
+readings, the ones with the smallest ids. Matching ships the set to every task as a small matrix, a
+set of any other size in parts, and scores each Arrow batch of readings against it with numpy: no pair of rows is ever materialised and the
 readings are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orefleet.functions.columns import is_alert, utc_date
 from orefleet.functions.joins import spread
 from orefleet.functions.tasks import ship_by_value
+from orefleet.session import fresh_folder
 
 ship_by_value(__name__)
 
@@ -88,34 +89,35 @@ LIMIT 500
 """
 
 
-# Largest signature set matched exhaustively; a larger set is refused (see the approximate
-# matcher). 500 signatures of 5 doubles is about 20 kB per task.
-MAX_EXACT_SIGNATURES = 100_000
-# Readings scored per numpy block inside a task (block x signatures doubles in memory).
-BLOCK_ROWS = 2048
+# Signatures that a task holds at a time (about 50 bytes each); larger sets take several passes.
+SHARD_SIGNATURES = 1_000_000
+# Readings and signatures compared at a time inside a task, which bounds its temporary arrays.
+BLOCK_ROWS, BLOCK_SIGNATURES = 2048, 2048
 
 
-def _signature_matrix(signatures: DataFrame, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, vectors) of the signature set sorted by id, zero vectors left out.
-
-    The set is fetched with a bounded read (at most ``max_rows + 1`` rows), so an oversized set
-    fails fast instead of flooding the driver.
-    """
-    rows = (
-        signatures.select("id", *[F.col("vector")[i].alias(f"v{i}") for i in range(5)])
-        .orderBy("id")
-        .limit(max_rows + 1)
-        .collect()
-    )
-    if len(rows) > max_rows:
-        raise ValueError(
-            f"more than {max_rows} signatures; use approx_match_signatures for large sets"
-        )
+def _matrix(rows: list) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, vectors) sorted by id, zero vectors left out."""
     ids = np.array([r[0] for r in rows], dtype=np.int64)
     vec = np.array([list(r[1:]) for r in rows], dtype=np.float64).reshape(len(rows), 5)
-    norms = _row_norms(vec)
-    keep = norms > 0
-    return ids[keep], vec[keep]
+    order = np.argsort(ids, kind="stable")
+    order = order[_row_norms(vec[order]) > 0]
+    return ids[order], vec[order]
+
+
+def _shards(signatures: DataFrame, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """The signature set in parts of about ``size`` rows, and whether a part is the last.
+
+    No more than one part is read to the driver at a time. A set that fits is read once.
+    """
+    fields = signatures.select("id", *[F.col("vector")[i].alias(f"v{i}") for i in range(5)])
+    rows = fields.limit(size + 1).collect()
+    if len(rows) <= size:
+        yield *_matrix(rows), True
+        return
+    parts = math.ceil(fields.count() / size)
+    for i in range(parts):
+        part = fields.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == i)
+        yield *_matrix(part.collect()), i == parts - 1
 
 
 def _row_norms(v: np.ndarray) -> np.ndarray:
@@ -132,40 +134,46 @@ def _round6(x: np.ndarray) -> np.ndarray:
     return np.sign(y) * np.floor(np.abs(y) + 0.5) / 1e6
 
 
-def _best(vectors: np.ndarray, sig_ids: np.ndarray, sig_vec: np.ndarray, threshold: float):
-    """Best (score, signature id) per row; score NaN and id -1 where nothing matches."""
-    n = len(vectors)
-    score = np.full(n, np.nan)
-    best = np.full(n, -1, dtype=np.int64)
-    if n == 0 or len(sig_ids) == 0:
-        return score, best
+def _cosines(vectors: np.ndarray, sig_vec: np.ndarray) -> np.ndarray:
+    """Rounded cosine of every row against every signature; -inf where a vector is zero."""
     sig_norm = _row_norms(sig_vec)
     norms = _row_norms(vectors)
-    for lo in range(0, n, BLOCK_ROWS):
-        v = vectors[lo : lo + BLOCK_ROWS]
-        dot = v[:, 0:1] * sig_vec[:, 0]
-        for i in range(1, 5):
-            dot = dot + v[:, i : i + 1] * sig_vec[:, i]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            cos = _round6(dot / (norms[lo : lo + BLOCK_ROWS, None] * sig_norm[None, :]))
-        cos = np.where(np.isfinite(cos), cos, -np.inf)
-        k = np.argmax(cos, axis=1)  # first maximum: signatures are sorted by id
-        top = cos[np.arange(len(v)), k]
-        hit = (top >= threshold) & (norms[lo : lo + BLOCK_ROWS] > 0)
-        score[lo : lo + BLOCK_ROWS] = np.where(hit, top, np.nan)
-        best[lo : lo + BLOCK_ROWS] = np.where(hit, sig_ids[k], -1)
+    dot = vectors[:, 0:1] * sig_vec[:, 0]
+    for i in range(1, 5):
+        dot = dot + vectors[:, i : i + 1] * sig_vec[:, i]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cos = _round6(dot / (norms[:, None] * sig_norm[None, :]))
+    return np.where(np.isfinite(cos), cos, -np.inf)
+
+
+def _best(vectors: np.ndarray, sig_ids: np.ndarray, sig_vec: np.ndarray):
+    """Best (score, signature id) per row; -inf and 0 where there is nothing to compare."""
+    score = np.full(len(vectors), -np.inf)
+    best = np.zeros(len(vectors), dtype=np.int64)
+    for lo in range(0, len(vectors), BLOCK_ROWS):
+        rows = slice(lo, lo + BLOCK_ROWS)
+        for start in range(0, len(sig_ids), BLOCK_SIGNATURES):
+            cos = _cosines(vectors[rows], sig_vec[start : start + BLOCK_SIGNATURES])
+            k = np.argmax(cos, axis=1)  # first maximum: signatures are sorted by id
+            top = cos[np.arange(len(cos)), k]
+            better = top > score[rows]
+            best[rows] = np.where(better, sig_ids[start + k], best[rows])
+            score[rows] = np.maximum(score[rows], top)
     return score, best
 
 
-def _scorer(sig_ids: np.ndarray, sig_vec: np.ndarray, threshold: float, keep: list[str]):
+def _scorer(sig_ids: np.ndarray, sig_vec: np.ndarray, keep: list[str]):
+    """Improve the best match so far (``score``, ``signature_id``) by one part of the signatures."""
+
     def score_batches(batches):
         for pdf in batches:
             vec = pdf[[f"v{i}" for i in range(5)]].to_numpy(dtype=np.float64, na_value=0.0)
-            score, best = _best(vec, sig_ids, sig_vec, threshold)
+            score, best = _best(vec, sig_ids, sig_vec)
+            before, held = pdf["score"].to_numpy(), pdf["signature_id"].to_numpy()
+            better = (score > before) | ((score == before) & (best < held))
             out = pdf[keep].copy()
-            out["score"] = score
-            out["signature_id"] = np.where(best >= 0, best, 0)
-            out["matched"] = best >= 0
+            out["score"] = np.where(better, score, before)
+            out["signature_id"] = np.where(better, best, held)
             yield out
 
     return score_batches
@@ -175,24 +183,35 @@ def _scores(
     readings: DataFrame,
     signatures: DataFrame,
     threshold: float,
-    max_rows: int,
     keep: tuple[str, ...] = ("id",),
+    shard: int = SHARD_SIGNATURES,
 ) -> DataFrame:
     """(``keep`` columns, matched, score, signature_id) per reading, scored in Arrow batches
-    with numpy. Works on batch and streaming frames alike (it is a per-batch map)."""
-    sig_ids, sig_vec = _signature_matrix(signatures, max_rows)
+    with numpy. Works on batch and streaming frames alike (it is a per-batch map).
+
+    Signatures that one task cannot hold are compared part by part; each pass carries the best match
+    on, so readings are never shuffled. Between passes a batch frame is written to the shared
+    folder, which leaves one part in memory at a time."""
     vec = signature_vector()
-    inputs = spread(readings.select(*keep, *[vec[i].alias(f"v{i}") for i in range(5)]))
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in inputs.schema.fields[: len(keep)])
-    scored = inputs.mapInPandas(
-        _scorer(sig_ids, sig_vec, threshold, list(keep)),
-        f"{kept}, score double, signature_id long, matched boolean",
+    vectors = [f"v{i}" for i in range(5)]
+    scored = spread(readings.select(*keep, *[vec[i].alias(v) for i, v in enumerate(vectors)]))
+    scored = scored.withColumns(
+        {"score": F.lit(float("-inf")), "signature_id": F.lit(0).cast("long")}
     )
+    for sig_ids, sig_vec, last in _shards(signatures, shard):
+        names = [*keep] if last else [*keep, *vectors]
+        schema = scored.select(*names, "score", "signature_id").schema
+        scored = scored.mapInPandas(_scorer(sig_ids, sig_vec, names), schema)
+        if not last and not readings.isStreaming:
+            path = fresh_folder(readings.sparkSession, "matches")
+            scored.write.parquet(path)
+            scored = readings.sparkSession.read.schema(scored.schema).parquet(path)
+    matched = (F.col("score") >= threshold) & (F.col("score") > float("-inf"))
     return scored.select(
         *keep,
-        "matched",
-        F.when(F.col("matched"), F.col("score")).alias("score"),
-        F.when(F.col("matched"), F.col("signature_id")).alias("signature_id"),
+        matched.alias("matched"),
+        F.when(matched, F.col("score")).alias("score"),
+        F.when(matched, F.col("signature_id")).alias("signature_id"),
     )
 
 
@@ -210,7 +229,7 @@ def match_signatures(
     readings: DataFrame,
     signatures: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
-    max_signatures: int = MAX_EXACT_SIGNATURES,
+    shard: int = SHARD_SIGNATURES,
 ) -> DataFrame:
     """For every reading, its most similar signature if the rounded cosine reaches ``threshold``.
 
@@ -219,28 +238,16 @@ def match_signatures(
     matches. One row per reading: matched, score and the signature's id, machine, label and time
     (null when unmatched).
 
-    Readings are scored where they lie, in Arrow batches against the bounded signature matrix;
-    only the signature metadata is joined back, broadcast after a size check.
+    Readings are scored where they lie, in Arrow batches against up to ``shard`` signatures at a
+    time; only the signature metadata is joined back.
     """
-    scored = _scores(readings, signatures, threshold, max_signatures)
+    scored = _scores(readings, signatures, threshold, shard=shard)
     return _with_past(scored, signatures).select(
         "id", "matched", "score", "signature_id", "past_machine_id", "past_label",
         "past_timestamp",
     )
 
 
-def _cosines(vectors: np.ndarray, sig_vec: np.ndarray) -> np.ndarray:
-    """Rounded cosine of every row against every signature; -inf where a vector is zero."""
-    sig_norm = _row_norms(sig_vec)
-    norms = _row_norms(vectors)
-    dot = vectors[:, 0:1] * sig_vec[:, 0]
-    for i in range(1, 5):
-        dot = dot + vectors[:, i : i + 1] * sig_vec[:, i]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        cos = _round6(dot / (norms[:, None] * sig_norm[None, :]))
-    return np.where(np.isfinite(cos), cos, -np.inf)
-
-
 def _topk_scorer(sig_ids: np.ndarray, sig_vec: np.ndarray, threshold: float, k: int):
     def score_batches(batches):
         for pdf in batches:
@@ -276,15 +283,16 @@ def top_matches(
     signatures: DataFrame,
     k: int = 3,
     threshold: float = DEFAULT_THRESHOLD,
-    max_signatures: int = MAX_EXACT_SIGNATURES,
 ) -> DataFrame:
     """Up to ``k`` signatures per reading whose rounded cosine reaches ``threshold``, best first.
 
     One row per (reading, rank): the signature's id, score, machine, label and time. Ranks follow
     the score, then the smaller signature id; zero vectors never match. Scored like
-    :func:`match_signatures`, in Arrow batches against the bounded signature matrix.
+    :func:`match_signatures`, but in one pass: sets of more than ``SHARD_SIGNATURES`` are refused.
     """
-    sig_ids, sig_vec = _signature_matrix(signatures, max_signatures)
+    sig_ids, sig_vec, whole = next(_shards(signatures, SHARD_SIGNATURES))
+    if not whole:
+        raise ValueError(f"top matches take at most {SHARD_SIGNATURES} signatures")
     vec = signature_vector()
     inputs = spread(readings.select("id", *[vec[i].alias(f"v{i}") for i in range(5)]))
     scored = inputs.mapInPandas(
@@ -347,10 +355,10 @@ def similarity_alerts(
     as a percentage with two decimals, and the failure's label, machine and date (UTC).
 
     ``readings`` may be a streaming frame: scoring is a per-batch map and the signature metadata
-    a static, size-checked broadcast join.
+    a static join.
     """
     scored = _scores(
-        readings, signatures, threshold, MAX_EXACT_SIGNATURES, keep=("id", "machine_id")
+        readings, signatures, threshold, keep=("id", "machine_id")
     ).filter("matched")
     return _alert_rows(_with_past(scored, signatures))
 
@@ -375,6 +383,27 @@ WHERE m.matched
 """
 
 
+def representatives(
+    signatures: DataFrame, threshold: float = DEFAULT_THRESHOLD, max_score_error: float = 0.001
+) -> DataFrame:
+    """The signature with the smallest id of each cell that the approximate matcher uses."""
+    sine = math.sqrt(max(0.0, 1 - threshold**2)) if threshold > 0 else 1.0
+    # The margin covers scores rounded to six decimals and arcs a little longer than their chords.
+    distance = 0.99 * (math.sqrt(sine**2 + 2 * max_score_error) - sine)
+    cell = distance / math.sqrt(len(SIGNATURE_FIELDS))
+    v = F.col("vector")
+    norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x))
+    keyed = signatures.filter(norm > 0).withColumn(
+        "cell",
+        F.transform("vector", lambda x: F.floor(x / norm / F.lit(cell))),
+    )
+    return (
+        keyed.groupBy("cell")
+        .agg(F.min(F.struct("id", "vector", "machine_id", "alert_label", "timestamp")).alias("r"))
+        .select("r.*")
+    )
+
+
 def approx_match_signatures(
     readings: DataFrame,
     signatures: DataFrame,
@@ -383,24 +412,14 @@ def approx_match_signatures(
 ) -> DataFrame:
     """Approximate matching for reference sets too large to compare one by one.
 
-    Signatures whose unit vectors fall in the same grid cell are within ``max_score_error`` of
-    each other in cosine to any vector, so each cell keeps one representative (its smallest id;
-    an aggregation, no pairs) and readings are matched against representatives only. A reported
+    A reading that matches lies within the threshold's angle of its signature. Another signature at
+    distance d from that one then scores at most ``sin(angle) * d + d * d / 2`` less. Grid cells are
+    as wide as ``max_score_error`` allows by this bound, so each cell keeps one representative (its
+    smallest id; an aggregation, no pairs) and readings are matched against these only. A reported
     match is always a real one (its own rounded score reaches the threshold) and its score is at
     most ``max_score_error`` below the exact best; a reading whose best lies just above the
     threshold may be reported unmatched. The cost grows with the number of occupied cells instead
     of the number of signatures.
     """
-    cell = max_score_error / math.sqrt(len(SIGNATURE_FIELDS)) / 2.0
-    v = F.col("vector")
-    norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x))
-    keyed = signatures.filter(norm > 0).withColumn(
-        "cell",
-        F.transform("vector", lambda x: F.floor(x / norm / F.lit(cell))),
-    )
-    representatives = (
-        keyed.groupBy("cell")
-        .agg(F.min(F.struct("id", "vector", "machine_id", "alert_label", "timestamp")).alias("r"))
-        .select("r.*")
-    )
-    return match_signatures(readings, representatives, threshold)
+    chosen = representatives(signatures, threshold, max_score_error)
+    return match_signatures(readings, chosen, threshold)

@@ -191,7 +191,7 @@ def start_similarity_alerts(
     threshold: float = similarity.DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
     """Match every arriving reading against a fixed signature set and append one alert per
-    close match. The set is read once, with a size check, before the stream starts."""
+    close match. The matrix of signatures is read before the stream starts."""
     alerts = similarity.similarity_alerts(readings, signatures, threshold)
     return sinks.start_append(alerts, path, checkpoint, available_now)
 

@@ -107,6 +107,23 @@ def test_approximate_matching_error_bounds(spark, medium):
         assert r.score == pytest.approx(round(cos, 6), abs=1.1e-6)
 
 
+def test_large_signature_sets_are_matched_in_parts(spark, small):
+    readings = read_table(spark, small, "sensor_data")
+    sigs = readings.select("id", similarity.signature_vector().alias("vector"), "machine_id",
+                           "alert_label", "timestamp")
+    whole = similarity.match_signatures(readings, sigs)
+    parts = similarity.match_signatures(readings, sigs, shard=sigs.count() // 3)
+    assert whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0
+    assert whole.where("matched").count() > 0
+
+
+def test_approximate_matching_compares_fewer_signatures(spark, medium):
+    readings = read_table(spark, medium, "sensor_data")
+    sigs = similarity.build_signatures(readings, limit=1_000_000)
+    fine = similarity.representatives(sigs, max_score_error=0.00001).count()
+    assert similarity.representatives(sigs).count() < fine <= sigs.count()
+
+
 def test_signature_set_is_bounded_and_earliest(spark, medium):
     readings = read_table(spark, medium, "sensor_data")
     sigs = similarity.build_signatures(readings)

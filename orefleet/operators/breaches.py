@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orefleet.functions.columns import is_alert, scaled_to_decimal
 from orefleet.functions.joins import lookup
 from orefleet.operators.monitoring import latest_by_machine
-from orefleet.schemas import LOWER_LIMITS, METRIC_NAMES, UPPER_LIMITS
+from orefleet.schemas import LOWER_LIMITS, METRIC_NAMES, NORMAL_LABEL, UPPER_LIMITS
 
 # Every checked limit as (limit column, metric column, True for an upper limit).
 LIMIT_PAIRS: list[tuple[str, str, bool]] = [(lim, met, True) for lim, met in UPPER_LIMITS] + [
@@ -16,15 +17,15 @@ LIMIT_PAIRS: list[tuple[str, str, bool]] = [(lim, met, True) for lim, met in UPP
 LIMIT_COLUMNS: list[str] = sorted({lim for lim, _, _ in LIMIT_PAIRS})
 
 
-def machine_limits(machines: DataFrame, configs: DataFrame) -> DataFrame:
-    """Per machine, the limits of the configuration of its (type_id, brand_id).
+def machine_limits(machines: DataFrame, configs: DataFrame, *keep: str) -> DataFrame:
+    """Per machine, the limits (and ``keep`` columns) of the configuration of its (type_id, brand_id).
 
     Machines without a configuration, or with a null type or brand, are left out.
     """
     fleet = machines.select("machine_id", "type_id", "brand_id").filter(
         F.col("type_id").isNotNull() & F.col("brand_id").isNotNull()
     )
-    limits = configs.select("type_id", "brand_id", *LIMIT_COLUMNS)
+    limits = configs.select("type_id", "brand_id", *keep, *LIMIT_COLUMNS)
     return lookup(fleet, limits, ["type_id", "brand_id"], "inner")
 
 
@@ -213,3 +214,92 @@ LEFT JOIN latest l ON l.machine_id = m.machine_id
 LEFT JOIN nb ON nb.id = l.id
 LEFT JOIN mx ON mx.machine_id = m.machine_id
 """
+
+
+def threshold_tuning(readings: DataFrame, machines: DataFrame, configs: DataFrame) -> DataFrame:
+    """False alarms and caught faults of every configured limit, and the strictest limit that at most
+    1% of the normal readings breach.
+
+    Null and 0 metrics are left out: 0 marks a metric that the machine's type lacks. Readings are
+    counted per hundredth of the metric before anything is ordered. Lower limits are handled as
+    upper limits of the negated metric.
+    """
+    slots = []
+    for lim, met, upper in LIMIT_PAIRS:
+        sign = 1 if upper else -1
+        slots.append(
+            F.when(
+                F.col(lim).isNotNull() & (F.col(met) != 0),
+                F.struct(
+                    F.lit(lim).alias("limit_name"),
+                    F.lit(sign).alias("sign"),
+                    (F.col(lim) * (100 * sign)).cast("long").alias("limit"),
+                    F.ceil(F.col(met) * (100 * sign)).cast("long").alias("value"),
+                ),
+            )
+        )
+    group = ["config_id", "limit_name", "sign", "limit"]
+    counts = (
+        readings.where("alert_label IS NOT NULL")
+        .select("machine_id", "alert_label", *METRIC_NAMES)
+        .join(machine_limits(machines, configs, "config_id"), "machine_id")
+        .select("config_id", is_alert().alias("alert"), F.inline(F.array(*slots)))
+        .where("limit_name IS NOT NULL")
+        .groupBy(*group, "value")
+        .agg(F.count_if(~F.col("alert")).alias("normal"), F.count_if("alert").alias("alerts"))
+    )
+    whole = Window.partitionBy(*group)
+    above = whole.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
+    breaching = F.col("value") > F.col("limit")
+    fits = F.coalesce(F.sum("normal").over(above), F.lit(0)) * 100 <= F.sum("normal").over(whole)
+    return (
+        counts.withColumn("caught_above", F.coalesce(F.sum("alerts").over(above), F.lit(0)))
+        .withColumn("fits", fits)
+        .groupBy(*group)
+        .agg(
+            F.sum("normal").alias("normal_readings"),
+            F.sum(F.when(breaching, F.col("normal")).otherwise(0)).alias("false_alarms"),
+            F.sum(F.when(breaching, F.col("alerts")).otherwise(0)).alias("caught"),
+            F.min(F.when(F.col("fits"), F.struct("value", "caught_above"))).alias("proposed"),
+        )
+        .where("normal_readings > 0")
+        .select(
+            "config_id",
+            "limit_name",
+            scaled_to_decimal(F.col("limit") * F.col("sign"), 10, 2).alias("limit_value"),
+            "normal_readings",
+            "false_alarms",
+            "caught",
+            scaled_to_decimal(F.col("proposed.value") * F.col("sign"), 10, 2).alias("proposed_value"),
+            F.col("proposed.caught_above").alias("proposed_caught"),
+        )
+    )
+
+
+def _sql_tuning(lim: str, met: str, upper: bool) -> str:
+    op, order, up = (">", "DESC", "ceil") if upper else ("<", "ASC", "floor")
+    return f"""
+SELECT x.config_id, '{lim}' AS limit_name, x.lim AS limit_value,
+       count(*) FILTER (WHERE normal) AS normal_readings,
+       count(*) FILTER (WHERE normal AND v {op} x.lim) AS false_alarms,
+       count(*) FILTER (WHERE NOT normal AND v {op} x.lim) AS caught,
+       any_value(p.proposed) AS proposed_value,
+       count(*) FILTER (WHERE NOT normal AND v {op} p.proposed) AS proposed_caught
+FROM (SELECT config_id, {lim} AS lim, {met} AS v, normal FROM j WHERE {lim} IS NOT NULL AND {met} <> 0) x
+JOIN (SELECT config_id, CAST({up}(v * 100) / 100 AS DECIMAL(12,2)) AS proposed FROM (
+        SELECT config_id, {met} AS v, count(*) OVER (PARTITION BY config_id) AS n,
+               row_number() OVER (PARTITION BY config_id ORDER BY {met} {order}) AS k
+        FROM j WHERE normal AND {lim} IS NOT NULL AND {met} <> 0) WHERE k = n // 100 + 1) p
+ON p.config_id = x.config_id GROUP BY x.config_id, x.lim"""
+
+
+THRESHOLD_TUNING_SQL = (
+    f"""
+WITH j AS (
+  SELECT s.*, c.*, s.alert_label = '{NORMAL_LABEL}' AS normal FROM sensor_data s
+  JOIN machines m ON m.machine_id = s.machine_id
+  JOIN machine_configurations c ON c.type_id = m.type_id AND c.brand_id = m.brand_id
+  WHERE s.alert_label IS NOT NULL
+)"""
+    + " UNION ALL ".join(_sql_tuning(*pair) for pair in LIMIT_PAIRS)
+)

@@ -300,7 +300,7 @@ def top_matches(
         "id long, rank int, signature_id long, score double",
     )
     return _with_past(scored, signatures).select(
-        "id", "rank", "signature_id", "score", "past_machine_id", "past_label", "past_timestamp"
+        "id", "rank", "score", "signature_id", "past_machine_id", "past_label", "past_timestamp"
     )
 
 
@@ -333,6 +333,23 @@ SELECT r.id, best.id IS NOT NULL AS matched, best.score, best.sid AS signature_i
 FROM r LEFT JOIN best ON best.id = r.id
 """
 
+TOP_MATCHES_SQL = f"""
+WITH r AS (SELECT id, [{_SQL_VEC}] AS v FROM sensor_data),
+s AS ({SIGNATURE_SET_SQL}),
+rn AS (SELECT id, v, sqrt({_sql_dot('v', 'v')}) AS n FROM r),
+sn AS (SELECT *, sqrt({_sql_dot('vector', 'vector')}) AS n FROM s),
+scored AS (
+  SELECT rn.id, round(({_sql_dot('rn.v', 'sn.vector')}) / (rn.n * sn.n), 6) AS score,
+         sn.id AS signature_id, machine_id, alert_label, timestamp
+  FROM rn, sn WHERE rn.n > 0 AND sn.n > 0
+)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY score DESC, signature_id) AS INTEGER)
+         AS rank,
+       score, signature_id, machine_id AS past_machine_id, alert_label AS past_label,
+       timestamp AS past_timestamp
+FROM scored WHERE score >= 0.98 QUALIFY rank <= 5
+"""
+
 
 def _percent(scores: pd.Series) -> pd.Series:
     return (scores * 100.0).map(lambda v: None if pd.isna(v) else f"{v:.2f}%")

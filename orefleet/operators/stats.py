@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orefleet.functions.columns import exact_mean, is_alert, scaled_to_decimal
 from orefleet.functions.joins import lookup
+from orefleet.schemas import METRIC_NAMES, NORMAL_LABEL
 
 
 def anomaly_counts(readings: DataFrame) -> DataFrame:
@@ -235,3 +236,71 @@ SELECT localisation_id, zone_name, zone_type, machines,
             AS DECIMAL(10,2)) END AS mean_oil_temp
 FROM per_zone
 """
+
+
+def fault_correlations(readings: DataFrame) -> DataFrame:
+    """Per fault label and metric: readings and means of the fault and of normal readings, and the
+    Pearson correlation of the metric with the fault.
+
+    Null metrics are left out. The correlation follows from the count, mean and variance of each
+    label, so readings are aggregated once, where they lie.
+    """
+    parts = ("n", "total", "variance", "low", "high")
+    by_label = readings.where("alert_label IS NOT NULL").groupBy("alert_label").agg(
+        *[
+            F.struct(
+                *[
+                    f(m).alias(p)
+                    for f, p in zip((F.count, F.sum, F.var_pop, F.min, F.max), parts)
+                ]
+            ).alias(m)
+            for m in METRIC_NAMES
+        ]
+    )
+    each = [
+        F.struct(
+            F.lit(m).alias("metric"),
+            F.col(m)["n"].alias("n"),
+            (F.col(m)["total"].cast("double") / F.nullif(F.col(m)["n"], F.lit(0))).alias("mean"),
+            *[F.col(m)[p].cast("double").alias(p) for p in parts[2:]],
+        )
+        for m in METRIC_NAMES
+    ]
+    stats = by_label.select("alert_label", F.inline(F.array(*each)))
+    normal = stats.where(F.col("alert_label") == NORMAL_LABEL).drop("alert_label").alias("o")
+    both = stats.where(is_alert()).alias("f").join(normal, "metric", "left")
+    a, b = F.col("f.n"), F.coalesce("o.n", F.lit(0))
+    apart = F.col("f.mean") - F.col("o.mean")
+    between = a * b / (a + b)
+    spread = a * F.col("f.variance") + b * F.col("o.variance") + between * apart * apart
+    varies = F.least("f.low", "o.low") < F.greatest("f.high", "o.high")
+    return both.select(
+        "alert_label",
+        "metric",
+        a.alias("fault_readings"),
+        b.alias("normal_readings"),
+        F.col("f.mean").alias("fault_mean"),
+        F.col("o.mean").alias("normal_mean"),
+        F.when((a > 0) & (b > 0) & varies, F.round(apart * F.sqrt(between / spread), 6)).alias(
+            "correlation"
+        ),
+    )
+
+
+def _sql_correlation(m: str) -> str:
+    x, fault = f"CAST(s.{m} AS DOUBLE)", "s.alert_label <> 'Normal'"
+    return f"""
+SELECT f.alert_label, '{m}' AS metric,
+       count({x}) FILTER (WHERE {fault}) AS fault_readings,
+       count({x}) FILTER (WHERE NOT {fault}) AS normal_readings,
+       avg({x}) FILTER (WHERE {fault}) AS fault_mean,
+       avg({x}) FILTER (WHERE NOT {fault}) AS normal_mean,
+       CASE WHEN min({x}) < max({x}) AND count({x}) FILTER (WHERE {fault}) > 0
+                 AND count({x}) FILTER (WHERE NOT {fault}) > 0
+            THEN round(corr({x}, CAST({fault} AS INTEGER)), 6) END AS correlation
+FROM (SELECT DISTINCT alert_label FROM sensor_data WHERE alert_label <> 'Normal') f
+JOIN sensor_data s ON s.alert_label IN (f.alert_label, 'Normal')
+GROUP BY f.alert_label"""
+
+
+FAULT_CORRELATIONS_SQL = " UNION ALL ".join(map(_sql_correlation, METRIC_NAMES))

@@ -15,6 +15,7 @@ from orefleet.operators import (
     breaches,
     classifier,
     fleet,
+    incidents,
     ingest,
     monitoring,
     quality,
@@ -24,7 +25,7 @@ from orefleet.operators import (
 )
 from orefleet.plans import jobs
 from orefleet.session import fresh_folder
-from orefleet.sources import batches, tables
+from orefleet.sources import batches, setup, tables
 from orefleet.sources.store import FleetStore
 from orefleet.sources.tables import read_table
 
@@ -433,3 +434,33 @@ def add_configs_by_name(spark: SparkSession, location: str) -> DataFrame:
         read("brands"),
         order="request_id",
     )
+
+
+def alert_incidents(spark: SparkSession, location: str) -> DataFrame:
+    return incidents.alert_incidents(_t(spark, location, "sensor_data"))
+
+
+def machine_uptime(spark: SparkSession, location: str) -> DataFrame:
+    return incidents.machine_uptime(_t(spark, location, "sensor_data"))
+
+
+def fault_correlations(spark: SparkSession, location: str) -> DataFrame:
+    return stats.fault_correlations(_t(spark, location, "sensor_data"))
+
+
+def threshold_tuning(spark: SparkSession, location: str) -> DataFrame:
+    return breaches.threshold_tuning(*_rmc(spark, location))
+
+
+def top_signature_matches(spark: SparkSession, location: str) -> DataFrame:
+    """The five most similar past failures of every reading."""
+    readings = _t(spark, location, "sensor_data")
+    return similarity.top_matches(readings, similarity.build_signatures(readings), k=5)
+
+
+def create_fleet_store(spark: SparkSession, location: str) -> DataFrame:
+    """A new store that starts with the known machine types and zones: its rows of both tables."""
+    root = fresh_folder(spark, "fleet_store")
+    known = {n: _t(spark, location, n) for n in ("machine_types", "localisations")}
+    FleetStore(spark, root).commit(known)
+    return setup.seeded_rows(setup.init_tables(spark, root), known)

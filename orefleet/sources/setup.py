@@ -3,7 +3,7 @@ machine types and zones every fleet starts with."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orefleet import schemas
@@ -80,3 +80,23 @@ def init_tables(spark: SparkSession, root: str) -> FleetStore:
     if changed:
         store.commit(changed)
     return store
+
+
+def seeded_rows(store: FleetStore, known: dict[str, DataFrame]) -> DataFrame:
+    """Machine types and zones of a store; ``added`` marks those that came after the known ones."""
+
+    def rows(name: str, id_col: str, zone_type: Column, elevation: Column) -> DataFrame:
+        last = known[name].agg(F.max(id_col)).scalar()
+        return store.read(name).select(
+            F.lit(name).alias("table_name"),
+            F.col(id_col).alias("id"),
+            "name",
+            zone_type.cast("string").alias("zone_type"),
+            elevation.cast("int").alias("elevation_base"),
+            F.coalesce(F.col(id_col) > last, F.lit(True)).alias("added"),
+        )
+
+    types = rows("machine_types", "type_id", F.lit(None), F.lit(None))
+    return types.unionByName(
+        rows("localisations", "localisation_id", F.col("type"), F.col("elevation_base"))
+    )

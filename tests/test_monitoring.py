@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from orefleet.operators import breaches, fleet, monitoring, stats
+from orefleet.operators import breaches, fleet, incidents, monitoring, similarity, stats
 from orefleet.plans import queries
 from tests.oracle import assert_same
 
@@ -35,6 +35,11 @@ CASES = [
     ("maintenance_summary", fleet.MAINTENANCE_SUMMARY_SQL),
     ("alert_repair_delay", fleet.ALERT_REPAIR_DELAY_SQL),
     ("zone_alert_rates", stats.ZONE_ALERT_RATES_SQL),
+    ("alert_incidents", incidents.ALERT_INCIDENTS_SQL),
+    ("machine_uptime", incidents.MACHINE_UPTIME_SQL),
+    ("fault_correlations", stats.FAULT_CORRELATIONS_SQL),
+    ("threshold_tuning", breaches.THRESHOLD_TUNING_SQL),
+    ("top_signature_matches", similarity.TOP_MATCHES_SQL),
 ]
 
 

@@ -215,6 +215,14 @@ def _scores(
     )
 
 
+def _fixed(signatures: DataFrame) -> DataFrame:
+    """The signature set written once and read back, so that neither the join with its metadata nor
+    the batches of a stream search the readings for it again."""
+    path = fresh_folder(signatures.sparkSession, "signature_set")
+    signatures.write.parquet(path)
+    return signatures.sparkSession.read.schema(signatures.schema).parquet(path)
+
+
 def _with_past(scored: DataFrame, signatures: DataFrame) -> DataFrame:
     past = signatures.select(
         F.col("id").alias("signature_id"),
@@ -241,6 +249,7 @@ def match_signatures(
     Readings are scored where they lie, in Arrow batches against up to ``shard`` signatures at a
     time; only the signature metadata is joined back.
     """
+    signatures = _fixed(signatures)
     scored = _scores(readings, signatures, threshold, shard=shard)
     return _with_past(scored, signatures).select(
         "id", "matched", "score", "signature_id", "past_machine_id", "past_label",
@@ -290,6 +299,7 @@ def top_matches(
     the score, then the smaller signature id; zero vectors never match. Scored like
     :func:`match_signatures`, but in one pass: sets of more than ``SHARD_SIGNATURES`` are refused.
     """
+    signatures = _fixed(signatures)
     sig_ids, sig_vec, whole = next(_shards(signatures, SHARD_SIGNATURES))
     if not whole:
         raise ValueError(f"top matches take at most {SHARD_SIGNATURES} signatures")
@@ -374,6 +384,7 @@ def similarity_alerts(
     ``readings`` may be a streaming frame: scoring is a per-batch map and the signature metadata
     a static join.
     """
+    signatures = _fixed(signatures)
     scored = _scores(
         readings, signatures, threshold, keep=("id", "machine_id")
     ).filter("matched")

@@ -178,3 +178,14 @@ def test_top_matches_against_plain_python(spark, small):
     best = {r.id: r.signature_id for r in similarity.match_signatures(readings, sigs).collect()
             if r.matched}
     assert best == {rid: v[0][0] for rid, v in got.items()}
+
+
+def test_signatures_are_searched_once(spark, small):
+    readings = spark.read.parquet(f"{small}/sensor_data.parquet")
+    signatures = similarity.build_signatures(readings)
+    for found in (
+        similarity.match_signatures(readings, signatures),
+        similarity.similarity_alerts(readings, signatures),
+    ):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "GlobalLimit" not in plan

@@ -31,6 +31,15 @@ class Rule:
     least: int = 1
 
 
+#: What stands between the lines of a key: white space, quoting, and line ends written as \n.
+_BREAK = r"""(?:[\s"'+/,;>#*|]|\\+[nrt]?)*+"""
+_END = r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+#: A key without its END line: fields such as DEK-Info, base64 lines, and a last line that may be short.
+_CUT_OFF = (
+    rf"(?:{_BREAK}[A-Z][A-Za-z-]*+:\x20?[^\s\\\"']++)*+(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)++"
+    rf"(?:{_BREAK}[A-Za-z0-9+/=]{{1,15}}+(?![\x20\t]*+[^\x20\t\r\n\\\"',;<]))?"
+)
+
 #: Kinds in their order for spans that start at the same place.
 RULES = (
     Rule(
@@ -42,7 +51,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:{_END}|{_CUT_OFF})?"),
 )
 BASE = ("assign", "access", "hex")
 

@@ -144,6 +144,34 @@ def test_secrets_are_masked(docs):
     assert by[6].text == ("word " * 4000) + "[SECRET]'" + "x" * 5000
 
 
+def test_private_keys_are_masked_whole(spark):
+    """Made-up keys: whole, encrypted, on one line, quoted in code, and without their END line."""
+    draw = random.Random(4)
+    lines = ["".join(draw.choices("abcdXYZ0189+/", k=k)) for k in (64, 64, 64, 10)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    keys = [
+        "\n".join([begin, *lines, end]),
+        "\r\n".join([begin, *fields, *lines, end]),
+        "\\n".join([begin, *lines, end]),
+        " ".join([begin, *lines, end]),
+        '\\n" +\n  "'.join([begin, *lines, end]),
+        "\n".join([begin, *lines]),
+        "\n".join([begin, *fields, *lines]),
+        "\n".join([begin, *lines * 500, end]),
+        begin,
+    ]
+    docs = spark.createDataFrame(
+        [(i, f"é before {k}\nand then more") for i, k in enumerate(keys)], "doc_id long, text string"
+    )
+    for row in secrets.redacted(docs).collect():
+        assert row.text == "é before [SECRET]\nand then more", row.doc_id
+    for row in secrets.scanned(docs).collect():
+        assert [tuple(s) for s in row.secrets if s.kind == "private_key"] == [
+            s for s in plain_spans(row.text) if s[2] == "private_key"
+        ]
+
+
 def test_pieces_return_the_exact_text(spark, docs, model):
     odd = spark.createDataFrame(
         [(9, " a  b\n\n▁ \x00\r\té𝒳 執 "), (None, "x" * 30_000)], "doc_id long, text string"

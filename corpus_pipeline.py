@@ -34,8 +34,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their text as piece ids."""
-    return pieces.encoded(docs, queries.piece_model())
+    """All documents with their text as piece ids, and their ``block`` and ``slot`` in the mix.
+
+    Stored files do not keep the order of the mix. It follows from the documents alone, so it is
+    worked out again here and stays in the result as columns.
+    """
+    return pieces.encoded(mixing.with_slots(docs), queries.piece_model())
 
 
 STAGES = [

@@ -157,6 +157,8 @@ def test_pipeline_stages_pass_on_documents(spark, small):
         docs = corpus_pipeline.saved(after, name)
     last = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert 0 < last.count() == docs.count() < before.count() and "pieces" in last.columns
+    places = lambda df: sorted((r.doc_id, r.block, r.slot) for r in df.collect())
+    assert places(last.select("doc_id", "block", "slot")) == places(mixing.mixed(docs))
     assert docs.where("doc_id >= 1000000").count() == 2
     empty = before.limit(0)
     for _, stage in corpus_pipeline.STAGES:

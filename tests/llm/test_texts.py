@@ -226,6 +226,35 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert by[4].text == by[2].text * 50 and by[4].n_private == 250
 
 
+#: Made-up personal data: the same value in several groupings, one kind in each row.
+GROUPED = [
+    ["743-555-3824", "(743) 555-3824", "+1 (743) 555-3824", "743.555.3824", "1-743-555-3824", "+17435553824"],
+    ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946-0958"],
+    ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"],
+    ["3782 822463 10005", "378282246310005"],
+    ["31/12/1990", "12/31/1990", "1990-12-31", "31.12.1990", "1990/12/31", "31-12-1990"],
+    ["4/3/1990", "04.03.1990", "1990-03-04"],
+    ["123-45-6789", "123 45 6789"],
+]
+
+
+def test_pseudonyms_do_not_depend_on_the_grouping(spark):
+    rows = [(i, j, f"é {v}, x") for i, row in enumerate(GROUPED) for j, v in enumerate(row)]
+    docs = spark.createDataFrame(rows, "kind int, way int, text string")
+    found = {(r.kind, r.way): r for r in pseudonyms.pseudonymized(docs, "key").collect()}
+    for i, row in enumerate(GROUPED):
+        new = [found[i, j].text[2:-3] for j in range(len(row))]
+        assert all(found[i, j].n_private == 1 for j in range(len(row))), row
+        assert not set(new) & set(row)
+        if "1990" in row[0]:
+            year_last = [re.split(r"\D", n) for n in new]
+            assert len({tuple(sorted(int(p) for p in parts)) for parts in year_last}) == 1, new
+        else:
+            assert [re.sub(r"\d", "9", n) for n in new] == [re.sub(r"\d", "9", v) for v in row]
+            bare = {re.sub(r"\D", "", n.replace("(0)", ""))[-9:] for n in new}
+            assert len(bare) == 1, new
+
+
 @pytest.mark.parametrize("low,high", [(189, 773), (10, 100)])
 def test_permutation_reaches_every_value_once(spark, low, high):
     numbers = spark.range(low * high).select(

@@ -7,11 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orefleet.llm import caps, minhash, mixing, ngrams, pieces, pseudonyms, secrets, toxicity
+from orefleet.llm import (
+    caps,
+    filter_audit,
+    minhash,
+    mixing,
+    ngrams,
+    phrases,
+    pieces,
+    pseudonyms,
+    secrets,
+    token_files,
+    toxicity,
+)
 from orefleet.llm.tables import read
+from orefleet.session import fresh_folder
 
-#: Model file in the folder that the environment variable TOKENIZER_DIR names.
-PIECE_MODEL = "piece_bpe_32k.model"
+#: Vocabulary files in the folder that the environment variable TOKENIZER_DIR names.
+PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
 
 
 def piece_model(folder: str | None = None) -> pieces.Pieces:
@@ -97,3 +110,24 @@ def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose word shingles are 75 % alike or more."""
     return minhash.near_duplicates(read(spark, sf_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters remove from every language, in each of their orders."""
+    failed = filter_audit.failures(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
+    return filter_audit.interactions(failed)
+
+
+def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the token ids of all documents to binary files, and find every document in them."""
+    folder = fresh_folder(spark, "token-files")
+    docs = read(spark, sf_dir, "documents")
+    token_files.write(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    return token_files.lookup(spark, folder, docs.select("doc_id")).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def frequent_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 best phrases of every language."""
+    return phrases.collocations(read(spark, sf_dir, "documents"))

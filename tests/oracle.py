@@ -13,6 +13,7 @@ TABLES = [
     "brands", "machine_types", "localisations", "machine_configurations", "machines",
     "sensor_data", "telemetry_messages", "maintenance_log", "config_updates",
     "machine_registrations", "provisioning_specs", "brand_requests",
+    "documents", "labels",
 ]
 
 

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -140,12 +140,17 @@ def train(
     return PipelineModel(stages=[assembler, fitted])
 
 
+def probability_of_one() -> Column:
+    """The probability of label 1; 0 from a model that has seen no such label."""
+    return F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with ``prediction`` (1.0 when the anomaly probability exceeds 0.5) and
     ``probability`` (of label 1.0)."""
     scored = model.transform(rows)
-    p = vector_to_array("probability")[1]
-    return scored.drop("features", "rawPrediction").withColumn("probability", p).withColumn(
+    scored = scored.withColumn("probability", probability_of_one())
+    return scored.drop("features", "rawPrediction").withColumn(
         "prediction", F.when(F.col("probability") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
     )
 

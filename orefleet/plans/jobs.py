@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orefleet.operators import classifier, ingest, registry, similarity, stats
+from orefleet.operators import classifier, forecast, ingest, registry, similarity, stats
 from orefleet.sources import batches, tables
 from orefleet.sources.store import FleetStore
 
@@ -62,8 +62,13 @@ def seed_fleet(store: FleetStore) -> bool:
     default configurations for new model pairs over the whole resulting fleet.
 
     All three tables change in one commit; when nothing would change (for instance on a second
-    run) nothing is written. Returns whether a commit was made.
+    run) nothing is written. If another writer changes one of them meanwhile, the specs are run again on
+    the newer tables. Returns whether a commit was made.
     """
+    return store.update(_seeded) is not None
+
+
+def _seeded(store: FleetStore) -> dict[str, DataFrame]:
     specs = store.read("provisioning_specs")
     types = store.read("machine_types")
     brands = store.read("brands")
@@ -74,19 +79,13 @@ def seed_fleet(store: FleetStore) -> bool:
     added = registry.provision_machines(specs, types, brands, all_zones, machines)
     fleet = machines.unionByName(added)
     backfill = registry.backfill_configs(configs, fleet, types)
-    created = resolved.filter("created").count()
-    n_added = added.count()
-    n_backfill = backfill.count()
-    if created == 0 and n_added == 0 and n_backfill == 0:
-        return False
-    store.commit(
-        {
-            "localisations": all_zones,
-            "machines": fleet,
-            "machine_configurations": configs.unionByName(backfill),
-        }
-    )
-    return True
+    if resolved.where("created").isEmpty() and added.isEmpty() and backfill.isEmpty():
+        return {}
+    return {
+        "localisations": all_zones,
+        "machines": fleet,
+        "machine_configurations": configs.unionByName(backfill),
+    }
 
 
 def predictive_job(spark: SparkSession, source: str, target: str) -> DataFrame | None:
@@ -119,6 +118,27 @@ def predictive_job(spark: SparkSession, source: str, target: str) -> DataFrame |
     return store.read("predictive_alerts")
 
 
+def failure_forecast_job(spark: SparkSession, source: str, target: str) -> DataFrame | None:
+    """Forecast every machine's alerts for the coming week and test the forecast on the last four.
+
+    Replaces ``failure_forecasts``, and ``forecast_errors`` with the error on each date whose outcome is
+    known. Writes nothing and returns None when there are fewer than 100 readings to learn from;
+    otherwise returns the stored forecasts.
+    """
+    readings = tables.read_table(spark, source, "sensor_data")
+    machines = tables.read_table(spark, source, "machines")
+    try:
+        rows = forecast.forecasts(readings, machines).persist()
+    except classifier.TooFewReadings:
+        return None
+    store = FleetStore(spark, target)
+    try:
+        store.commit({"failure_forecasts": rows, "forecast_errors": forecast.forecast_errors(rows)})
+    finally:
+        rows.unpersist()
+    return store.read("failure_forecasts")
+
+
 def signature_build_job(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the stored failure signature set with the earliest alert readings (an empty set
     is still written, as an empty table)."""

@@ -15,6 +15,7 @@ from orefleet.operators import (
     breaches,
     classifier,
     fleet,
+    forecast,
     incidents,
     ingest,
     monitoring,
@@ -339,6 +340,11 @@ def predictive_job(spark: SparkSession, location: str) -> DataFrame:
     return stored if stored is not None else tables.empty_table(spark, "predictive_alerts")
 
 
+def failure_forecast_job(spark: SparkSession, location: str) -> DataFrame:
+    stored = jobs.failure_forecast_job(spark, location, fresh_folder(spark, "forecast"))
+    return stored if stored is not None else spark.createDataFrame([], forecast.FORECAST)
+
+
 def signature_build_job(spark: SparkSession, location: str) -> DataFrame:
     return jobs.signature_build_job(spark, location, fresh_folder(spark, "signatures"))
 

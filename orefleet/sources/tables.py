@@ -7,6 +7,8 @@ changed type fails at once instead of being inferred.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orefleet import schemas
@@ -57,6 +59,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def age(spark: SparkSession, path: str) -> float:
+    """Seconds since a file was last written, by this machine's clock."""
+    fs, hpath = _fs_and_path(spark, path)
+    return time.time() - fs.getFileStatus(hpath).getModificationTime() / 1000
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Scan a whole table with its declared schema.
 

@@ -15,7 +15,7 @@ from orefleet.plans import jobs, queries
 from orefleet.schemas import METRICS
 from orefleet.session import fresh_folder
 from orefleet.sources import tables
-from orefleet.sources.store import FleetStore
+from orefleet.sources.store import CommitConflict, FleetStore
 from orefleet.sources.tables import read_table
 
 
@@ -197,3 +197,42 @@ def test_provisioning_matches_sequential_rules(spark, medium):
                           r.date_achat)
            for r in queries.provision_machines(spark, medium).collect()}
     assert got == expected
+
+
+def test_writers_on_the_same_version_lose_nothing(spark):
+    root = fresh_folder(spark, "writers")
+    rows = lambda *x: spark.createDataFrame([(i,) for i in x], "x int")
+    FleetStore(spark, root).commit({"t": rows(0), "u": rows(0)})
+    one, other = FleetStore(spark, root), FleetStore(spark, root)
+    mine, theirs = one.read("t"), other.read("t")
+    one.commit({"t": mine.union(rows(10))})
+    with pytest.raises(CommitConflict):
+        other.commit({"t": theirs.union(rows(20)), "u": rows(1)})
+    held = lambda name: sorted(r.x for r in FleetStore(spark, root).read(name).collect())
+    assert (held("t"), held("u")) == ([0, 10], [0])
+
+    calls = []
+
+    def change(store):
+        table = store.read("t")
+        if not calls:  # another writer is faster the first time
+            FleetStore(spark, root).update(lambda s: {"t": s.read("t").union(rows(30))})
+        calls.append(1)
+        return {"t": table.union(rows(20))}
+
+    assert other.update(change) == 4 and len(calls) == 2
+    assert held("t") == [0, 10, 20, 30]
+    assert other.update(lambda store: {}) is None
+    # What was never read is replaced, and a store may change its own table again.
+    FleetStore(spark, root).commit({"t": rows(5)})
+    assert one.read("t").count() == 1 and one.commit({"t": rows(6)}) and one.commit({"t": rows(7)})
+    assert held("t") == [7]
+
+
+def test_a_marker_that_was_never_completed_is_passed_over(spark, monkeypatch):
+    root = fresh_folder(spark, "marker")
+    FleetStore(spark, root).commit({"t": spark.createDataFrame([(1,)], "x int")})
+    tables.write_new_text(spark, f"{root}/_commits/2", "t/gone")
+    monkeypatch.setattr("orefleet.sources.store.MARKER_SECONDS", 0.5)
+    store = FleetStore(spark, root)
+    assert store.update(lambda s: {"t": s.read("t")}) == 3 and store.read("t").count() == 1

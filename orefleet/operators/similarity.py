@@ -2,9 +2,9 @@
 
 A signature is a reading's scaled vector ``[vibration/10, amperage/300, oil_temp/150,
 cycle_speed/50, fuel/100]`` (nulls as 0). The reference set holds at most ``limit`` (500) alert
-readings, the ones with the smallest ids. Matching ships the set to every task as a small matrix, a
-set of any other size in parts, and scores each Arrow batch of readings against it with numpy: no pair of rows is ever materialised and the
-readings are never shuffled.
+readings, the ones with the smallest ids. Matching ships the set to every task in parts of bounded
+size and scores each Arrow batch of readings against them with numpy: no pair of rows is ever
+materialised and the readings are never shuffled.
 """
 
 from __future__ import annotations
@@ -146,34 +146,87 @@ def _cosines(vectors: np.ndarray, sig_vec: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(cos), cos, -np.inf)
 
 
-def _best(vectors: np.ndarray, sig_ids: np.ndarray, sig_vec: np.ndarray):
-    """Best (score, signature id) per row; -inf and 0 where there is nothing to compare."""
-    score = np.full(len(vectors), -np.inf)
-    best = np.zeros(len(vectors), dtype=np.int64)
-    for lo in range(0, len(vectors), BLOCK_ROWS):
-        rows = slice(lo, lo + BLOCK_ROWS)
-        for start in range(0, len(sig_ids), BLOCK_SIGNATURES):
-            cos = _cosines(vectors[rows], sig_vec[start : start + BLOCK_SIGNATURES])
-            k = np.argmax(cos, axis=1)  # first maximum: signatures are sorted by id
-            top = cos[np.arange(len(cos)), k]
-            better = top > score[rows]
-            best[rows] = np.where(better, sig_ids[start + k], best[rows])
-            score[rows] = np.maximum(score[rows], top)
-    return score, best
+class SignatureGroups:
+    """Signatures in groups of similar direction, each with a centre and the greatest angle to it.
 
+    By the triangle inequality no member of a group is closer to a reading than the reading's angle to
+    the centre less that greatest angle. Groups that cannot improve a reading's matches are skipped.
+    """
 
-def _scorer(sig_ids: np.ndarray, sig_vec: np.ndarray, keep: list[str]):
-    """Improve the best match so far (``score``, ``signature_id``) by one part of the signatures."""
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        unit = vectors / _row_norms(vectors)[:, None] if len(ids) else vectors
+        count = math.ceil(math.sqrt(len(ids)))
+        self.centres = unit[np.linspace(0, len(ids) - 1, count).astype(int)]
+        group, angle = np.zeros(len(ids), np.int64), np.zeros(len(ids))
+        for lo in range(0, len(ids), BLOCK_ROWS):
+            near = unit[lo : lo + BLOCK_ROWS] @ self.centres.T
+            group[lo : lo + BLOCK_ROWS] = near.argmax(axis=1)
+            angle[lo : lo + BLOCK_ROWS] = np.arccos(np.minimum(near.max(axis=1), 1))
+        self.reach = np.zeros(count)
+        np.maximum.at(self.reach, group, angle)
+        order = np.lexsort((ids, group))
+        self.ids, self.vectors = ids[order], vectors[order]
+        self.ends = np.cumsum(np.bincount(group, minlength=count))
+        self.comparisons = 0
+
+    def improve(
+        self, vectors: np.ndarray, scores: np.ndarray, held: np.ndarray, least: float, slack: float = 0.0
+    ) -> None:
+        """Put better signatures into the matches ``scores`` and ``held`` of each row, best first.
+
+        Scores below ``least`` do not count, and a group that could raise a row's last score by
+        ``slack`` at most is skipped.
+        """
+        norms = _row_norms(vectors)
+        for lo in range(0, len(vectors) if len(self.ids) else 0, BLOCK_ROWS):
+            rows = lo + np.flatnonzero(norms[lo : lo + BLOCK_ROWS] > 0)
+            apart = np.arccos(np.clip(vectors[rows] / norms[rows, None] @ self.centres.T, -1, 1))
+            # The margin covers scores rounded to six decimals.
+            reachable = np.cos(np.maximum(apart - self.reach, 0)) + 1e-6
+            nearest = apart.argmin(axis=1) if len(rows) else np.zeros(0, np.int64)
+            for group in np.unique(nearest):
+                self._compare(group, rows[nearest == group], vectors, scores, held)
+            reachable[np.arange(len(rows)), nearest] = -2
+            for group in np.flatnonzero((reachable >= least).any(axis=0)):
+                bar = scores[rows, -1] + slack
+                open_ = (reachable[:, group] >= least) & (reachable[:, group] >= bar)
+                self._compare(group, rows[open_], vectors, scores, held)
+
+    def _compare(self, group: int, rows: np.ndarray, vectors, scores, held) -> None:
+        first, end = self.ends[group - 1] if group else 0, self.ends[group]
+        k = scores.shape[1]
+        for start in range(first, end if len(rows) else first, BLOCK_SIGNATURES):
+            part = slice(start, min(start + BLOCK_SIGNATURES, end))
+            cos, ids = _cosines(vectors[rows], self.vectors[part]), self.ids[part]
+            self.comparisons += cos.size
+            found, names = [scores[rows]], [held[rows]]
+            for _ in range(min(k, len(ids))):
+                at = np.argmax(cos, axis=1)[:, None]  # the first maximum has the smallest id
+                found.append(np.take_along_axis(cos, at, axis=1))
+                names.append(ids[at])
+                np.put_along_axis(cos, at, -np.inf, axis=1)
+            found, names = np.hstack(found), np.hstack(names)
+            order = np.lexsort((names, -found))[:, :k]
+            scores[rows] = np.take_along_axis(found, order, axis=1)
+            held[rows] = np.take_along_axis(names, order, axis=1)
+
+
+def _names(k: int) -> tuple[list[str], list[str]]:
+    return [f"score{i}" for i in range(k)], [f"signature{i}" for i in range(k)]
+
+
+def _scorer(groups: SignatureGroups, keep: list[str], k: int, least: float, slack: float):
+    """Improve the ``k`` best matches so far by one part of the signatures."""
+    found, names = _names(k)
 
     def score_batches(batches):
         for pdf in batches:
             vec = pdf[[f"v{i}" for i in range(5)]].to_numpy(dtype=np.float64, na_value=0.0)
-            score, best = _best(vec, sig_ids, sig_vec)
-            before, held = pdf["score"].to_numpy(), pdf["signature_id"].to_numpy()
-            better = (score > before) | ((score == before) & (best < held))
+            scores, held = pdf[found].to_numpy(np.float64), pdf[names].to_numpy(np.int64)
+            scores, held = scores.copy(), held.copy()
+            groups.improve(vec, scores, held, least, slack)
             out = pdf[keep].copy()
-            out["score"] = np.where(better, score, before)
-            out["signature_id"] = np.where(better, best, held)
+            out[found], out[names] = scores, held
             yield out
 
     return score_batches
@@ -185,34 +238,36 @@ def _scores(
     threshold: float,
     keep: tuple[str, ...] = ("id",),
     shard: int = SHARD_SIGNATURES,
+    k: int = 1,
+    slack: float = 0.0,
 ) -> DataFrame:
-    """(``keep`` columns, matched, score, signature_id) per reading, scored in Arrow batches
-    with numpy. Works on batch and streaming frames alike (it is a per-batch map).
+    """``keep`` columns and ``matches`` per reading: up to ``k`` structs (score, signature_id), best
+    first. Works on batch and streaming frames alike (it is a per-batch map).
 
-    Signatures that one task cannot hold are compared part by part; each pass carries the best match
+    Signatures that one task cannot hold are compared part by part; each pass carries the best matches
     on, so readings are never shuffled. Between passes a batch frame is written to the shared
     folder, which leaves one part in memory at a time."""
     vec = signature_vector()
     vectors = [f"v{i}" for i in range(5)]
+    found, names = _names(k)
     scored = spread(readings.select(*keep, *[vec[i].alias(v) for i, v in enumerate(vectors)]))
     scored = scored.withColumns(
-        {"score": F.lit(float("-inf")), "signature_id": F.lit(0).cast("long")}
+        {c: F.lit(float("-inf")) for c in found} | {c: F.lit(0).cast("long") for c in names}
     )
     for sig_ids, sig_vec, last in _shards(signatures, shard):
-        names = [*keep] if last else [*keep, *vectors]
-        schema = scored.select(*names, "score", "signature_id").schema
-        scored = scored.mapInPandas(_scorer(sig_ids, sig_vec, names), schema)
+        kept = [*keep] if last else [*keep, *vectors]
+        schema = scored.select(*kept, *found, *names).schema
+        scorer = _scorer(SignatureGroups(sig_ids, sig_vec), kept, k, threshold, slack)
+        scored = scored.mapInPandas(scorer, schema)
         if not last and not readings.isStreaming:
             path = fresh_folder(readings.sparkSession, "matches")
             scored.write.parquet(path)
             scored = readings.sparkSession.read.schema(scored.schema).parquet(path)
-    matched = (F.col("score") >= threshold) & (F.col("score") > float("-inf"))
-    return scored.select(
-        *keep,
-        matched.alias("matched"),
-        F.when(matched, F.col("score")).alias("score"),
-        F.when(matched, F.col("signature_id")).alias("signature_id"),
-    )
+    each = [
+        F.struct(F.col(s).alias("score"), F.col(n).alias("signature_id")) for s, n in zip(found, names)
+    ]
+    reached = lambda m: (m["score"] >= threshold) & (m["score"] > float("-inf"))
+    return scored.select(*keep, F.filter(F.array(*each), reached).alias("matches"))
 
 
 def _fixed(signatures: DataFrame) -> DataFrame:
@@ -238,6 +293,7 @@ def match_signatures(
     signatures: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     shard: int = SHARD_SIGNATURES,
+    slack: float = 0.0,
 ) -> DataFrame:
     """For every reading, its most similar signature if the rounded cosine reaches ``threshold``.
 
@@ -247,69 +303,39 @@ def match_signatures(
     (null when unmatched).
 
     Readings are scored where they lie, in Arrow batches against up to ``shard`` signatures at a
-    time; only the signature metadata is joined back.
+    time; only the signature metadata is joined back. With ``slack``, the score may be that much below
+    the best one.
     """
     signatures = _fixed(signatures)
-    scored = _scores(readings, signatures, threshold, shard=shard)
+    scored = _scores(readings, signatures, threshold, shard=shard, slack=slack)
+    scored = scored.select("id", (F.size("matches") > 0).alias("matched"), F.get("matches", F.lit(0)).alias("m"))
+    scored = scored.select("id", "matched", "m.score", "m.signature_id")
     return _with_past(scored, signatures).select(
         "id", "matched", "score", "signature_id", "past_machine_id", "past_label",
         "past_timestamp",
     )
 
 
-def _topk_scorer(sig_ids: np.ndarray, sig_vec: np.ndarray, threshold: float, k: int):
-    def score_batches(batches):
-        for pdf in batches:
-            vec = pdf[[f"v{i}" for i in range(5)]].to_numpy(dtype=np.float64, na_value=0.0)
-            ids = pdf["id"].to_numpy()
-            parts = []
-            for lo in range(0, len(vec), BLOCK_ROWS):
-                if len(sig_ids) == 0:
-                    break
-                cos = _cosines(vec[lo : lo + BLOCK_ROWS], sig_vec)
-                # Stable sort on descending score: equal scores keep ascending signature ids.
-                order = np.argsort(-cos, axis=1, kind="stable")[:, :k]
-                top = np.take_along_axis(cos, order, axis=1)
-                rows, ranks = np.nonzero(top >= threshold)
-                parts.append(
-                    pd.DataFrame(
-                        {
-                            "id": ids[lo : lo + BLOCK_ROWS][rows],
-                            "rank": (ranks + 1).astype(np.int32),
-                            "signature_id": sig_ids[order[rows, ranks]],
-                            "score": top[rows, ranks],
-                        }
-                    )
-                )
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    return score_batches
-
-
 def top_matches(
     readings: DataFrame,
     signatures: DataFrame,
     k: int = 3,
     threshold: float = DEFAULT_THRESHOLD,
+    shard: int = SHARD_SIGNATURES,
 ) -> DataFrame:
     """Up to ``k`` signatures per reading whose rounded cosine reaches ``threshold``, best first.
 
     One row per (reading, rank): the signature's id, score, machine, label and time. Ranks follow
     the score, then the smaller signature id; zero vectors never match. Scored like
-    :func:`match_signatures`, but in one pass: sets of more than ``SHARD_SIGNATURES`` are refused.
+    :func:`match_signatures`: the ``k`` best so far are carried from one part of the signatures to the
+    next, whatever the size of the set.
     """
     signatures = _fixed(signatures)
-    sig_ids, sig_vec, whole = next(_shards(signatures, SHARD_SIGNATURES))
-    if not whole:
-        raise ValueError(f"top matches take at most {SHARD_SIGNATURES} signatures")
-    vec = signature_vector()
-    inputs = spread(readings.select("id", *[vec[i].alias(f"v{i}") for i in range(5)]))
-    scored = inputs.mapInPandas(
-        _topk_scorer(sig_ids, sig_vec, threshold, k),
-        "id long, rank int, signature_id long, score double",
+    scored = _scores(readings, signatures, threshold, shard=shard, k=k)
+    ranked = scored.select("id", F.posexplode("matches").alias("place", "m")).select(
+        "id", (F.col("place") + 1).alias("rank"), "m.score", "m.signature_id"
     )
-    return _with_past(scored, signatures).select(
+    return _with_past(ranked, signatures).select(
         "id", "rank", "score", "signature_id", "past_machine_id", "past_label", "past_timestamp"
     )
 
@@ -385,10 +411,9 @@ def similarity_alerts(
     a static join.
     """
     signatures = _fixed(signatures)
-    scored = _scores(
-        readings, signatures, threshold, keep=("id", "machine_id")
-    ).filter("matched")
-    return _alert_rows(_with_past(scored, signatures))
+    scored = _scores(readings, signatures, threshold, keep=("id", "machine_id"))
+    matched = scored.select("id", "machine_id", F.explode("matches").alias("m"))
+    return _alert_rows(_with_past(matched.select("id", "machine_id", "m.*"), signatures))
 
 
 def _alert_rows(matched: DataFrame) -> DataFrame:
@@ -411,27 +436,6 @@ WHERE m.matched
 """
 
 
-def representatives(
-    signatures: DataFrame, threshold: float = DEFAULT_THRESHOLD, max_score_error: float = 0.001
-) -> DataFrame:
-    """The signature with the smallest id of each cell that the approximate matcher uses."""
-    sine = math.sqrt(max(0.0, 1 - threshold**2)) if threshold > 0 else 1.0
-    # The margin covers scores rounded to six decimals and arcs a little longer than their chords.
-    distance = 0.99 * (math.sqrt(sine**2 + 2 * max_score_error) - sine)
-    cell = distance / math.sqrt(len(SIGNATURE_FIELDS))
-    v = F.col("vector")
-    norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x))
-    keyed = signatures.filter(norm > 0).withColumn(
-        "cell",
-        F.transform("vector", lambda x: F.floor(x / norm / F.lit(cell))),
-    )
-    return (
-        keyed.groupBy("cell")
-        .agg(F.min(F.struct("id", "vector", "machine_id", "alert_label", "timestamp")).alias("r"))
-        .select("r.*")
-    )
-
-
 def approx_match_signatures(
     readings: DataFrame,
     signatures: DataFrame,
@@ -440,14 +444,9 @@ def approx_match_signatures(
 ) -> DataFrame:
     """Approximate matching for reference sets too large to compare one by one.
 
-    A reading that matches lies within the threshold's angle of its signature. Another signature at
-    distance d from that one then scores at most ``sin(angle) * d + d * d / 2`` less. Grid cells are
-    as wide as ``max_score_error`` allows by this bound, so each cell keeps one representative (its
-    smallest id; an aggregation, no pairs) and readings are matched against these only. A reported
-    match is always a real one (its own rounded score reaches the threshold) and its score is at
-    most ``max_score_error`` below the exact best; a reading whose best lies just above the
-    threshold may be reported unmatched. The cost grows with the number of occupied cells instead
-    of the number of signatures.
+    Signatures lie in groups of similar direction. A reading is compared with the members of its nearest
+    group, and with another group only if that could raise its score by more than ``max_score_error``
+    or above the threshold. It therefore matches if and only if :func:`match_signatures` matches it, and
+    its score is at most ``max_score_error`` below the best.
     """
-    chosen = representatives(signatures, threshold, max_score_error)
-    return match_signatures(readings, chosen, threshold)
+    return match_signatures(readings, signatures, threshold, slack=max_score_error)

@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orefleet.functions.columns import is_alert
 from orefleet.operators import similarity
 from orefleet.plans import queries
 from orefleet.sources.tables import read_table
+from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 FIELDS = [c for c, _ in similarity.SIGNATURE_FIELDS]
@@ -117,11 +120,36 @@ def test_large_signature_sets_are_matched_in_parts(spark, small):
     assert whole.where("matched").count() > 0
 
 
-def test_approximate_matching_compares_fewer_signatures(spark, medium):
-    readings = read_table(spark, medium, "sensor_data")
-    sigs = similarity.build_signatures(readings, limit=1_000_000)
-    fine = similarity.representatives(sigs, max_score_error=0.00001).count()
-    assert similarity.representatives(sigs).count() < fine <= sigs.count()
+def test_top_matches_in_parts(spark, small):
+    readings = read_table(spark, small, "sensor_data")
+    sigs = readings.select("id", similarity.signature_vector().alias("vector"), "machine_id",
+                           "alert_label", "timestamp")
+    whole = similarity.top_matches(readings, sigs, k=4)
+    parts = similarity.top_matches(readings, sigs, k=4, shard=sigs.count() // 3)
+    assert whole.count() > 2 * readings.count()
+    assert whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0
+
+
+@pytest.mark.parametrize("slack, share", [(0.0, 0.2), (0.001, 0.05)])
+def test_groups_are_skipped_without_losing_matches(spark, slack, share):
+    vectors = lambda rows: np.array([r.vector for r in rows.select("vector").collect()])
+    large = similarity.reading_signatures(read_table(spark, data_dir("sf0.1"), "sensor_data"))
+    ids, sigs = similarity._matrix(
+        [(r.id, *r.vector) for r in large.where(is_alert()).select("id", "vector").collect()]
+    )
+    readings = vectors(large.where("id % 100 = 0"))
+    groups = similarity.SignatureGroups(ids, sigs)
+    scores, held = np.full((len(readings), 1), -np.inf), np.zeros((len(readings), 1), np.int64)
+    groups.improve(readings, scores, held, 0.98, slack)
+    assert groups.comparisons < share * len(readings) * len(sigs)
+    for start in range(0, len(readings), 500):
+        cos = similarity._cosines(readings[start : start + 500], sigs)
+        best, found = cos.max(axis=1), scores[start : start + 500, 0]
+        matched = best >= 0.98
+        assert ((found >= 0.98) == matched).all()
+        assert (best - found <= slack)[matched].all()
+        if not slack:
+            assert (held[start : start + 500, 0] == ids[cos.argmax(axis=1)])[matched].all()
 
 
 def test_signature_set_is_bounded_and_earliest(spark, medium):

@@ -22,7 +22,7 @@ def test_readings_are_laid_out_by_utc_date(spark, small):
     readings = read_table(spark, small, "sensor_data").filter("timestamp IS NOT NULL")
     target = fresh_folder(spark, "layout")
     batches.store_batch(readings, spark.createDataFrame([], REJECTED), target, 3)
-    (attempt,) = glob.glob(f"{target}/sensor_data.parquet/attempt=*")
+    (attempt,) = glob.glob(f"{target}/sensor_data.parquet/*")
     dates = sorted(d.split("=")[1] for d in os.listdir(attempt) if d.startswith("reading_date="))
     want = sorted(
         r.d.isoformat()
@@ -35,7 +35,7 @@ def test_readings_are_laid_out_by_utc_date(spark, small):
     assert batches.read_quarantine(spark, target).collect() == []
 
 
-def test_a_time_range_reads_only_its_dates(spark, small, capsys):
+def test_a_time_range_opens_only_its_dates(spark, small):
     readings = read_table(spark, small, "sensor_data")
     target = fresh_folder(spark, "range")
     batches.store_batch(readings, spark.createDataFrame([], REJECTED), target, 0)
@@ -43,9 +43,57 @@ def test_a_time_range_reads_only_its_dates(spark, small, capsys):
     since, until = times[len(times) // 3], times[len(times) // 2]
     found = batches.read_readings(spark, target, since, until)
     assert found.count() == sum(since <= t < until for t in times)
-    found.explain()
-    filters = next(x for x in capsys.readouterr().out.split("PartitionFilters: ")[1:])
-    assert "reading_date" in filters.split("PushedFilters")[0]
+    dates = {f.split("reading_date=")[1][:10] for f in found.inputFiles()}
+    assert dates == {t.date().isoformat() for t in times if since.date() <= t.date() <= until.date()}
+
+
+def test_compaction_keeps_all_readings_and_later_reruns(spark, small):
+    target = fresh_folder(spark, "compact")
+    readings = read_table(spark, small, "sensor_data").where("id < 600")
+    part = lambda i: readings.where(F.col("id") % 4 == i)
+    bad = lambda i: spark.createDataFrame([(i, "x", "made up")], REJECTED)
+    ids = lambda: sorted(r.id for r in batches.read_readings(spark, target).select("id").collect())
+    every = sorted(r.id for r in readings.select("id").collect())
+    for i in range(4):
+        batches.store_batch(part(i), bad(i), target, i)
+    files = len(batches.read_readings(spark, target).inputFiles())
+    assert batches.compact(spark, target, folders=2) and ids() == every
+    assert len(batches.read_readings(spark, target).inputFiles()) < files / 2
+    assert batches.read_quarantine(spark, target).count() == 4
+    # Batches are replaced and added after they were merged, and merged again.
+    batches.store_batch(part(1).limit(0), bad(1).limit(0), target, 1)
+    batches.store_batch(part(1), bad(9), target, 9)
+    for _ in range(3):
+        assert ids() == every
+        assert sorted(r.msg_offset for r in batches.read_quarantine(spark, target).collect()) == [0, 2, 3, 9]
+        assert batches.compact(spark, target, folders=1)
+    batches.store_batch(part(2).limit(0), bad(2), target, 2)
+    assert ids() == [i for i in every if i % 4 != 2]
+    # Merged and replaced folders may go after a while; what is read stays.
+    unused = batches.unused_folders(spark, target, seconds=-1)
+    read = batches.read_readings(spark, target).inputFiles()
+    assert unused and not any(folder in file for folder in unused for file in read)
+    assert batches.unused_folders(spark, target) == []
+
+
+def test_a_batch_stored_during_a_compaction_is_kept(spark, small, monkeypatch):
+    target = fresh_folder(spark, "during")
+    readings = read_table(spark, small, "sensor_data").where("id < 50")
+    none = spark.createDataFrame([], REJECTED)
+    batches.store_batch(readings, none, target, 0)
+    write, calls = batches._write_readings, []
+
+    def slow(dated, location, folder):
+        if not calls:
+            calls.append(1)
+            batches.store_batch(readings, none, target, 1)
+        return write(dated, location, folder)
+
+    monkeypatch.setattr(batches, "_write_readings", slow)
+    assert batches.compact(spark, target, folders=0)
+    for _ in range(3):
+        assert batches.read_readings(spark, target).count() == 2 * readings.count()
+        assert batches.compact(spark, target, folders=0)
 
 
 def test_a_rerun_replaces_the_whole_batch(spark, small):

@@ -61,7 +61,9 @@ def start_anomaly_counts(
         .groupBy("machine_id", "alert_label")
         .agg(F.count(F.lit(1)).alias("nombre_alertes"))
     )
-    return sinks.start_changelog(counts, path, checkpoint, available_now)
+    return sinks.start_changelog(
+        counts, path, checkpoint, ["machine_id", "alert_label"], available_now
+    )
 
 
 def start_latest_readings(
@@ -75,7 +77,7 @@ def start_latest_readings(
         .agg(F.max(F.struct("timestamp", "id", "alert_label")).alias("r"))
         .select("machine_id", "r.id", "r.timestamp", "r.alert_label")
     )
-    return sinks.start_changelog(latest, path, checkpoint, available_now)
+    return sinks.start_changelog(latest, path, checkpoint, ["machine_id"], available_now)
 
 
 def start_alert_counts_hourly(
@@ -94,7 +96,7 @@ def start_alert_counts_hourly(
             "alerts",
         )
     )
-    return sinks.start_changelog(counts, path, checkpoint, available_now)
+    return sinks.start_changelog(counts, path, checkpoint, ["window_start"], available_now)
 
 
 def start_approx_online_machines(
@@ -122,7 +124,7 @@ def start_approx_online_machines(
             F.hll_sketch_estimate("sketch").alias("machines"),
         )
     )
-    return sinks.start_changelog(counts, path, checkpoint, available_now)
+    return sinks.start_changelog(counts, path, checkpoint, ["window_start"], available_now)
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:

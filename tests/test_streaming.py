@@ -14,6 +14,7 @@ from orefleet.plans import streams
 from orefleet.session import fresh_folder
 from orefleet.sources.tables import read_table
 from orefleet.streaming import queries as SQ
+from orefleet.streaming import sinks
 from orefleet.streaming.sources import land_in_order, read_message_stream, read_readings_stream
 from tests.oracle import assert_same
 
@@ -192,3 +193,30 @@ def test_restart_gives_the_same_final_result(spark, small, case):
     once, twice = once.select(*cols), twice.select(*cols)
     assert twice.count() == once.count()
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_changelogs_read_few_batches_and_new_checkpoints_win(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_BATCHES", 3)
+    work = fresh_folder(spark, "changelog")
+    path = f"{work}/log"
+    rows = lambda *x: spark.createDataFrame(x, "k string, v long")
+    write = sinks.changelog_writer(path, ["k"], sinks._epoch(spark, path, f"{work}/a"))
+    opened = lambda log: {f.rpartition("/")[0] for f in log.inputFiles()}
+    values = {}
+    for batch in range(8):
+        changed = [("last", batch), (None if batch == 4 else f"k{batch}", batch)]
+        write(rows(*changed), batch)
+        values.update(changed)
+        if batch % 2:  # a replay changes nothing
+            write(rows(*changed), batch)
+        log = sinks.read_changelog(spark, path, ["k"])
+        assert dict(map(tuple, log.collect())) == values
+        assert len(opened(log)) <= 1 + 2 * 3
+    assert sinks._epoch(spark, path, f"{work}/a") == 0
+    # A stream that starts again from nothing numbers its batches from 0, and its values count.
+    assert sinks._epoch(spark, path, f"{work}/b") == 1
+    again = sinks.changelog_writer(path, ["k"], 1)
+    for batch in range(4):
+        again(rows(("last", -batch), ("k7", 70)), batch)
+        values |= {"last": -batch, "k7": 70}
+        assert dict(map(tuple, sinks.read_changelog(spark, path, ["k"]).collect())) == values

@@ -274,21 +274,27 @@ def redelivered_readings(readings: DataFrame) -> DataFrame:
 
     Maps compare as maps (entries sorted by key). One row per set of two or more copies, with its
     smallest id, its machine and time, the number of copies and every id in ascending order.
+
+    Readings meet by a 128-bit hash of all columns and of which of them are null, so only the hash and the
+    reported columns are shuffled.
     """
-    others = [c for c in SENSOR_COLUMNS if c != "id"]
-    keys = [
-        F.array_sort(F.map_entries(c)).alias(c) if c == "wear_metals_ppm" else F.col(c)
-        for c in others
+    others = [
+        F.array_sort(F.map_entries(c)).cast("string") if c == "wear_metals_ppm" else F.col(c)
+        for c in SENSOR_COLUMNS if c != "id"
     ]
+    # Spark's hash passes over nulls.
+    missing = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in others])
+    half = lambda seed: F.xxhash64(F.lit(seed), missing, *others)
     return (
-        readings.groupBy(*keys)
+        readings.select("id", "machine_id", "timestamp", half(1).alias("h"), half(2).alias("i"))
+        .groupBy("h", "i")
         .agg(
-            F.min("id").alias("first_id"),
+            F.min(F.struct("id", "machine_id", "timestamp")).alias("first"),
             F.count(F.lit(1)).alias("copies"),
             F.sort_array(F.collect_list("id")).alias("ids"),
         )
         .filter(F.col("copies") > 1)
-        .select("first_id", "machine_id", "timestamp", "copies", "ids")
+        .select(F.col("first.id").alias("first_id"), "first.machine_id", "first.timestamp", "copies", "ids")
     )
 
 

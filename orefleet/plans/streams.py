@@ -1,8 +1,7 @@
 """Streaming reports over a folder of tables.
 
-Each function replays a stored table into a fresh landing folder (in id or offset order, a few
-files per trigger), runs the continuous query on it until everything available is processed,
-and returns the sink's final state. The same ``start_*`` functions run unchanged against a live
+Each function replays a stored table into a fresh landing folder (in id or offset order), runs the
+continuous query on it until everything available is processed, and returns the sink's final state. The same ``start_*`` functions run unchanged against a live
 landing folder with a processing-time trigger.
 """
 
@@ -15,18 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orefleet.operators import similarity
 from orefleet.session import fresh_folder
+from orefleet.sources import tables
 from orefleet.sources.tables import read_table
 from orefleet.streaming import queries as SQ
 from orefleet.streaming.sources import land_in_order, read_message_stream, read_readings_stream
 
-# Replay layout: the table is landed as two files per task slot and taken one file per slot and
-# trigger, so each micro-batch keeps every slot busy.
-FILES_PER_SLOT = 2
+# A replayed table lands in files of this size, or one per task slot if it is small.
+FILE_BYTES = 128 << 20
 
 
-def _layout(spark: SparkSession) -> tuple[int, int]:
-    slots = spark.sparkContext.defaultParallelism
-    return FILES_PER_SLOT * slots, slots
+def _land(spark: SparkSession, location: str, name: str, order_by: str, folder: str) -> str:
+    size = tables.size(spark, tables.table_path(location, name))
+    files = max(spark.sparkContext.defaultParallelism, size // FILE_BYTES + 1)
+    return land_in_order(read_table(spark, location, name), folder, order_by, files)
 
 
 def _replay(
@@ -36,11 +36,9 @@ def _replay(
     start: Callable[[DataFrame, str, str], StreamingQuery],
 ) -> str:
     work = fresh_folder(spark, name)
-    files, per_trigger = _layout(spark)
-    landing = land_in_order(
-        read_table(spark, location, "sensor_data"), f"{work}/landing", "id", files
+    stream = read_readings_stream(
+        spark, _land(spark, location, "sensor_data", "id", f"{work}/landing")
     )
-    stream = read_readings_stream(spark, landing, per_trigger)
     query = start(stream, f"{work}/out", f"{work}/checkpoint")
     query.awaitTermination()
     return f"{work}/out"
@@ -119,12 +117,9 @@ def stream_similarity_alerts(spark: SparkSession, location: str) -> DataFrame:
 
 def ingest_messages_stream(spark: SparkSession, location: str) -> DataFrame:
     work = fresh_folder(spark, "ingest_stream")
-    files, per_trigger = _layout(spark)
-    landing = land_in_order(
-        read_table(spark, location, "telemetry_messages"), f"{work}/landing", "msg_offset", files
-    )
+    landing = _land(spark, location, "telemetry_messages", "msg_offset", f"{work}/landing")
     query = SQ.start_ingest(
-        read_message_stream(spark, landing, per_trigger),
+        read_message_stream(spark, landing),
         read_table(spark, location, "machines"),
         f"{work}/store",
         f"{work}/checkpoint",

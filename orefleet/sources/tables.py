@@ -59,6 +59,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files below a folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def age(spark: SparkSession, path: str) -> float:
     """Seconds since a file was last written, by this machine's clock."""
     fs, hpath = _fs_and_path(spark, path)

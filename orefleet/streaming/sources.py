@@ -1,7 +1,7 @@
 """Streaming sources: folders of Parquet files read as unbounded tables.
 
 Production feeds land files into a folder (one file per delivery or per upstream batch); the file
-source picks them up in modification-time order, a bounded number per trigger, and records what it
+source picks them up in modification-time order, a bounded amount per trigger, and records what it
 has read in the query checkpoint so a restart resumes exactly after the last committed batch.
 :func:`land_in_order` replays a stored table into such a folder, for backfills and for rebuilding
 streaming results from history.
@@ -36,26 +36,34 @@ def land_in_order(df: DataFrame, folder: str, order_by: str, files: int) -> str:
     return folder
 
 
+#: Bytes of new files that a micro-batch takes, whatever has piled up (at least one file).
+BATCH_BYTES = 1 << 30
+
+
 def read_stream(
-    spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A streaming frame over the Parquet files of ``folder``, with the table's declared schema,
-    taking at most ``max_files_per_trigger`` new files per micro-batch (backpressure)."""
-    return (
-        spark.readStream.schema(schemas.TABLES[table])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    """A streaming frame over the Parquet files of ``folder``, with the table's declared schema.
+
+    A micro-batch takes new files of about ``BATCH_BYTES`` together, or ``max_files_per_trigger`` of them
+    where that is given (backpressure).
+    """
+    reader = spark.readStream.schema(schemas.TABLES[table])
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def read_readings_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     return read_stream(spark, folder, "sensor_data", max_files_per_trigger)
 
 
 def read_message_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Raw telemetry messages (msg_offset, received_at, value) as a stream."""
     return read_stream(spark, folder, "telemetry_messages", max_files_per_trigger)

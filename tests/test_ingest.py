@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,19 @@ def test_repeated_keys_partial_times_and_line_ends(spark):
     found = ingest.decode_messages(rows).first()
     assert found.parsed and found.machine_id == "B" and found.event_time is None
     assert found.amperage is None and "amperage" in found.invalid_keys
+
+
+def test_copies_are_told_from_readings_with_other_nulls(spark, small):
+    one = read_table(spark, small, "sensor_data").where("id IS NOT NULL").limit(1).withColumn(
+        "wear_metals_ppm", F.map_from_arrays(F.array(F.lit("Fe"), F.lit("Cu")), F.array(F.lit(1.0), F.lit(2.0)))
+    )
+    swapped = F.map_from_arrays(F.array(F.lit("Cu"), F.lit("Fe")), F.array(F.lit(2.0), F.lit(1.0)))
+    null, five = F.lit(None), F.lit(5)
+    rows = [
+        one.withColumns({"id": F.lit(1), "water_ppm": null, "tbn_value": five}),
+        one.withColumns({"id": F.lit(2), "water_ppm": five, "tbn_value": null}),
+        one.withColumns({"id": F.lit(3), "water_ppm": null, "tbn_value": five, "wear_metals_ppm": swapped}),
+    ]
+    schema = one.schema
+    every = reduce(lambda a, b: a.union(b), [r.select([F.col(f.name).cast(f.dataType) for f in schema]) for r in rows])
+    assert [r.ids for r in ingest.redelivered_readings(every).collect()] == [[1, 3]]

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 
-_EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: A name is tried only where its run of characters begins, and nothing is tried twice, so the time
+#: grows with the length of a text whatever it holds.
+_SIGNS = r"[._%+-]*+"
+_EMAIL = (
+    rf"(?:\G|(?<![A-Za-z0-9._%+-])){_SIGNS}[A-Za-z0-9][A-Za-z0-9._%+-]*+"
+    r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+)
 _CARD = (
     r"(?<![0-9])(?:[2-6][0-9]{12,18}"
     r"|[2-6][0-9]{3}(?:[ .-][0-9]{4}){3}(?:[ .-]?[0-9]{1,3})?"
@@ -198,8 +204,10 @@ def _date(found: Column, key: str) -> Column:
 
 
 def _email(found: Column, key: str) -> Column:
-    name = F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(found)), 256)
-    return F.concat(F.lit("user-"), F.substring(name, 1, 16), F.lit("@example.com"))
+    signs = F.regexp_extract(found, "^" + _SIGNS, 0)
+    address = F.lower(F.substring(found, F.length(signs) + 1, F.length(found)))
+    name = F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), address), 256)
+    return F.concat(signs, F.lit("user-"), F.substring(name, 1, 16), F.lit("@example.com"))
 
 
 def kind_of(found: Column) -> Column:

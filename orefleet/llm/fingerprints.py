@@ -3,9 +3,10 @@
 The prefix array of a text holds, for each length, the polynomial hash of that prefix under two
 prime moduli. The difference of two entries is the hash of the span between them, so equal spans are
 recognised wherever they stand, and the longest common extension of two positions is found by
-binary search. A fingerprint keeps the length, the hash of the whole text and the hashes of up to
-``MARKS`` evenly spaced prefixes and suffixes; two fingerprints tell how much of the longer text
-lies in a common beginning and a common end.
+binary search. A fingerprint keeps the length, the hash of the whole text, the hashes of up to
+``MARKS`` evenly spaced prefixes and suffixes, and a sample of spans from the whole text: it is cut where a
+few neighbouring characters ask for it, so equal passages are cut alike wherever they stand, and the
+``SPANS`` smallest hashes stay. Two fingerprints tell how much of the longer text the two have in common.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ PRIMES = (2147483647, 2147483629)
 BASE = 1000003
 #: Most prefixes and suffixes that a fingerprint keeps; spacing is a power of two.
 MARKS = 32
+#: Spans that a fingerprint keeps, and their mean length in characters.
+SPANS, SPAN_CHARS = 32, 16
+#: What is taken off the estimated share of common spans, so that chance does not make texts alike.
+ERROR = 0.1
 #: Characters hashed at a time, which bounds the memory that a long text takes.
 CHUNK = 1 << 20
 
@@ -44,6 +49,9 @@ class Powers:
 
 
 _POWERS = [(Powers(BASE, p), Powers(pow(BASE, -1, p), p)) for p in PRIMES]
+#: Powers of the inverse base in steps of ``STEP``; with the single ones below that, they give any power.
+STEP = 1 << 12
+_STEPS = [Powers(pow(BASE, -STEP, p), p) for p in PRIMES]
 
 
 class PrefixHashes:
@@ -51,7 +59,7 @@ class PrefixHashes:
 
     def __init__(self, text: str):
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        self.length = len(codes)
+        self.codes, self.length = codes, len(codes)
         self.sums = [np.zeros(self.length + 1, np.uint64) for _ in PRIMES]
         for (powers, _), sums in zip(_POWERS, self.sums):
             for start in range(0, self.length, CHUNK):
@@ -67,12 +75,20 @@ class PrefixHashes:
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the spans between code points ``starts`` and ``ends``; equal spans agree."""
         both = []
-        for (_, inverse), sums in zip(_POWERS, self.sums):
-            p = inverse.prime
-            shift = np.array([pow(inverse.base, int(s), int(p)) for s in starts], np.uint64)
+        for (_, inverse), steps, sums in zip(_POWERS, _STEPS, self.sums):
+            p, far = inverse.prime, self.length // STEP + 1
+            shift = inverse.upto(STEP)[starts % STEP] * steps.upto(far)[starts // STEP] % p
             both.append((sums[ends] + p - sums[starts]) % p * shift % p)
         return both[0] << np.uint64(31) | both[1]
 
+    def cuts(self) -> np.ndarray:
+        """Where the text is cut: its ends, and behind every four characters that ask for it."""
+        c = self.codes
+        mixed = ((c[:-3] * np.uint32(31) + c[1:-2]) * np.uint32(31) + c[2:-1]) * np.uint32(31) + c[3:]
+        mixed *= np.uint32(0x9E3779B1)
+        chosen = np.flatnonzero(mixed >> np.uint32(32 - SPAN_CHARS.bit_length() + 1) == 0) + 4
+        return np.unique(np.concatenate([[0], chosen, [self.length]]))
+
     def extension(self, start: int, other: PrefixHashes, at: int) -> int:
         """Length of the longest common extension from ``start`` here and ``at`` in ``other``."""
         low, high = 0, min(self.length - start, other.length - at)
@@ -92,7 +108,8 @@ def spacing(length: int) -> int:
 
 
 def fingerprint(text: str) -> str:
-    """``length:whole:prefixes:suffixes``, hashes in hex; marks are cut to 24 bits each."""
+    """``length:whole:prefixes:suffixes:number of different spans:spans``, hashes in hex. Marks are cut to
+    24 bits each, and spans to 32."""
     hashes = PrefixHashes(text)
     n = hashes.length
     marks = np.arange(spacing(n), n + 1, spacing(n))
@@ -100,7 +117,11 @@ def fingerprint(text: str) -> str:
     whole = hashes.spans(np.array([0]), np.array([n]))[0]
     heads = hashes.spans(zero, marks) & np.uint64(0xFFFFFF)
     tails = hashes.spans(n - marks, zero + n) & np.uint64(0xFFFFFF)
-    return f"{n}:{whole:016x}:" + ":".join("".join(f"{h:06x}" for h in x) for x in (heads, tails))
+    cuts = hashes.cuts()
+    spans = hashes.spans(cuts[:-1], cuts[1:]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    spans = np.unique(spans)
+    marks = ":".join("".join(f"{h:06x}" for h in x) for x in (heads, tails))
+    return f"{n}:{whole:016x}:{marks}:{len(spans)}:" + "".join(f"{h:08x}" for h in spans[:SPANS])
 
 
 def _common(one: str, other: str, step_one: int, step_other: int, step: int) -> int:
@@ -116,19 +137,32 @@ def _common(one: str, other: str, step_one: int, step_other: int, step: int) ->
     return low * step
 
 
+def _same_spans(one: str, other: str) -> float:
+    """Share of the spans of two texts that both hold, from the smallest ones of their union."""
+    sets = [{x[i : i + 8] for i in range(0, len(x), 8)} for x in (one, other)]
+    union = sorted(sets[0] | sets[1])[:SPANS]
+    return sum(x in sets[0] and x in sets[1] for x in union) / max(len(union), 1)
+
+
 def likeness(one: str, other: str) -> float:
-    """Share of the longer text in the common beginning and end of two texts, from 0 to 1.
+    """How much of the longer text the two have in common, from 0 to 1.
 
-    Equal texts give 1. The figure is exact up to ``2 / MARKS`` and never above the true share.
+    The figure is the greater of two: the common beginning and end, exact up to ``2 / MARKS``, and an
+    estimate from the sampled spans, which finds common passages anywhere and is rather too low than too
+    high. Equal texts give 1.
     """
     if one == other:
         return 1.0
-    n, _, heads, tails = one.split(":")
-    m, _, other_heads, other_tails = other.split(":")
-    n, m = int(n), int(m)
+    n, _, heads, tails, count, spans = one.split(":")
+    m, _, other_heads, other_tails, other_count, other_spans = other.split(":")
+    n, m, count, other_count = int(n), int(m), int(count), int(other_count)
     steps = spacing(n), spacing(m), max(spacing(n), spacing(m))
-    common = _common(heads, other_heads, *steps) + _common(tails, other_tails, *steps)
-    return min(common, min(n, m)) / max(n, m, 1)
+    ends = _common(heads, other_heads, *steps) + _common(tails, other_tails, *steps)
+    same = max(0.0, _same_spans(spans, other_spans) - ERROR)
+    # A span that repeats, or a long run without a cut, counts once.
+    chars = min(n / max(count, 1), m / max(other_count, 1))
+    passages = same / (1 + same) * (count + other_count) * chars
+    return min(max(ends, passages), min(n, m)) / max(n, m, 1)
 
 
 @F.pandas_udf(StringType())

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,16 @@ ship_by_value(__name__)
 #: Vectors in a tile, and mean number of caps that hold a vector.
 TILE, CAPS = 2048, 24
 #: Every vector is listed under so many of its best directions at least.
-LEAST_CAPS = 6
+LEAST_CAPS = 12
 SEED = 20260301
+#: Random vectors that tell how directions score.
+SAMPLE = 64
+
+
+def words_for(vectors: int) -> int:
+    """Codewords of each half for so many vectors: a cap then holds about half a tile if they are spread
+    evenly."""
+    return max(48, math.ceil(math.sqrt(2 * CAPS * vectors / TILE)))
 
 
 def codebooks(dim: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,14 +54,36 @@ def codebooks(dim: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return rotation, books[0], books[1]
 
 
-def caps_of(unit: np.ndarray, words: int) -> list[np.ndarray]:
-    """Sorted direction numbers of the caps that hold each unit vector."""
+def least_score(dim: int, words: int) -> float:
+    """The score from which a vector lies in a cap, so that it lies in ``CAPS`` of them on average.
+
+    Directions are random, so what they score is the same for any vectors; it is taken from some random
+    ones. Halves of few components score high less often than a normal distribution has it.
+    """
+    draws = np.random.default_rng([SEED, words]).standard_normal((SAMPLE, dim))
+    one, two = scores(draws / np.linalg.norm(draws, axis=1, keepdims=True), words)
+    two.sort(axis=1)
+    low, high = 0.0, 2.0
+    for _ in range(30):
+        middle = (low + high) / 2
+        held = sum(words * words - np.searchsorted(b, middle - a).sum() for a, b in zip(one, two))
+        low, high = (middle, high) if held > CAPS * SAMPLE else (low, middle)
+    return low
+
+
+def scores(unit: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """What the codewords of both halves score for each unit vector."""
     dim = unit.shape[1]
     rotation, first, second = codebooks(dim, words)
     turned = unit @ rotation
     half = (dim + 1) // 2
-    one, two = turned[:, :half] @ first.T, turned[:, half:] @ second.T
-    least = NormalDist().inv_cdf(1 - min(0.5, CAPS / words**2)) * math.sqrt(2 / dim)
+    return turned[:, :half] @ first.T, turned[:, half:] @ second.T
+
+
+def caps_of(unit: np.ndarray, words: int) -> list[np.ndarray]:
+    """Sorted direction numbers of the caps that hold each unit vector."""
+    one, two = scores(unit, words)
+    least = least_score(unit.shape[1], words)
     found = []
     for a, b in zip(one, two):
         rows = np.flatnonzero(a >= least - b.max())
@@ -156,8 +185,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
         "vectors",
     )
-    # So many directions that a cap holds about half a tile if the vectors are spread evenly.
-    words = max(48, math.ceil(math.sqrt(2 * CAPS * entries.count() / TILE)))
+    words = words_for(entries.count())
     listed = saved(
         entries.mapInArrow(
             _listed(words), "id long, copies long, vector array<double>, caps array<long>"

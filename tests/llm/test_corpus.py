@@ -164,3 +164,19 @@ def test_pipeline_stages_pass_on_documents(spark, small):
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, small)
         assert empty.count() == 0
+
+
+@pytest.mark.parametrize("dim", [32, 64, 384])
+@pytest.mark.parametrize("vectors", [10**5, 10**8])
+def test_similar_vectors_share_a_cap(dim, vectors):
+    """Pairs at the threshold, with as many directions as a table of so many vectors gets."""
+    words = caps.words_for(vectors)
+    draw, cosine = np.random.default_rng(dim), 0.9501
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(draw.standard_normal((1500, dim)))
+    apart = draw.standard_normal((1500, dim))
+    apart = unit(apart - (apart * one).sum(axis=1, keepdims=True) * one)
+    other = cosine * one + (1 - cosine**2) ** 0.5 * apart
+    held = caps.caps_of(one, words)
+    met = [len(np.intersect1d(a, b)) > 0 for a, b in zip(held, caps.caps_of(other, words))]
+    assert np.mean(met) >= 0.95 and abs(np.mean([len(h) for h in held]) - caps.CAPS) < 6

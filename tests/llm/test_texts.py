@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -75,6 +76,22 @@ def test_likeness_is_the_common_beginning_and_end(size):
         assert fingerprints.likeness(one, front) <= size / (size + 7)
 
 
+def test_small_edits_anywhere_leave_texts_alike():
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("abcdefgh é𝒳", k=1600)) for _ in range(60)]
+    prints, shares = [fingerprints.fingerprint(t) for t in texts], []
+    for text, own in zip(texts, prints):
+        edited = list(text)
+        for at in draw.sample(range(1600), 2):
+            edited[at] = "#"
+        assert fingerprints.likeness(own, fingerprints.fingerprint("".join(edited))) > 0.7
+        moved = draw.choice(texts)[:800] + text[300:1500]
+        shares.append(fingerprints.likeness(own, fingerprints.fingerprint(moved)))
+    # A passage is recognised wherever it stands: 1,200 of 2,000 characters, estimated rather too low.
+    assert min(shares) > 0.1 and 0.4 < sum(shares) / len(shares) < 0.6
+    assert max(fingerprints.likeness(a, b) for a, b in zip(prints, prints[1:])) < 0.05
+
+
 def test_fingerprints_of_odd_texts(docs):
     rows = docs.select("doc_id", fingerprints.fingerprint_of("text").alias("f")).collect()
     by = {r.doc_id: r.f for r in rows}
@@ -226,6 +243,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert by[4].text == by[2].text * 50 and by[4].n_private == 250
 
 
+def test_pseudonyms_of_endless_runs_take_little_time(spark):
+    long = ["x@a" + ".b" * 100_000, "a" * 1_000_000, "a.b-" * 250_000, "1" * 500_000, "--..jo@example.org"]
+    odd = "(212) 555-0134.bob@example.org, a@b@example.org;@x.org +ann@example.org.. eve@example"
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*long, odd])], "doc_id int, text string")
+    start = time.monotonic()
+    by = {r.doc_id: r for r in pseudonyms.pseudonymized(docs, "key").collect()}
+    assert time.monotonic() - start < 30
+    assert [by[i].n_private for i in range(6)] == [1, 0, 0, 0, 1, 4]
+    assert re.fullmatch(r"--\.\.user-\w{16}@example\.com", by[4].text)
+    user = r"user-\w{16}@example\.com"
+    assert re.fullmatch(rf"\(\d+\) \d+-\d+\.{user}, a@{user};@x\.org \+{user}\.\. eve@example", by[5].text)
+
+
 #: Made-up personal data: the same value in several groupings, one kind in each row.
 GROUPED = [
     ["743-555-3824", "(743) 555-3824", "+1 (743) 555-3824", "743.555.3824", "1-743-555-3824", "+17435553824"],

@@ -350,7 +350,7 @@ def metric_series(
     rows = F.array(
         *[
             F.struct(
-                F.lit(p).alias("panel"), F.col(p).cast("decimal(10,4)").alias("value")
+                F.lit(p).alias("panel"), F.col(p).cast("decimal(12,4)").alias("value")
             )
             for p in panels
         ]
@@ -372,7 +372,7 @@ METRIC_SERIES_SQL = """
 SELECT p.panel, s.id, s.timestamp AS time, s.machine_id AS metric,
        CAST(CASE p.panel WHEN 'oil_temp_c' THEN s.oil_temp_c
                          WHEN 'vibration_rms_mm_s' THEN s.vibration_rms_mm_s
-                         ELSE s.fuel_consumption_lh END AS DECIMAL(10,4)) AS value
+                         ELSE s.fuel_consumption_lh END AS DECIMAL(12,4)) AS value
 FROM sensor_data s,
      (VALUES ('oil_temp_c'), ('vibration_rms_mm_s'), ('fuel_consumption_lh')) p(panel)
 WHERE s.timestamp BETWEEN TIMESTAMPTZ '2026-06-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-02 00:00:00+00'

@@ -17,6 +17,8 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orefleet.llm.tables import set_apart
+
 #: Most strings that a part of a pattern is expanded into.
 MOST_STRINGS = 64
 
@@ -161,7 +163,8 @@ def scanned(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     already named ``secrets`` is replaced.
     """
     found = candidates(docs, rules)
-    docs = docs.drop("secrets").withColumn("_key", _row_key())
+    docs, names = set_apart(docs.drop("secrets"), "doc_id", "text")
+    docs = docs.withColumn("_key", _row_key())
     joined = docs.join(found, docs["_key"] == found["key"], "left")
     spans = []
     for order, rule in enumerate(rules):
@@ -170,7 +173,8 @@ def scanned(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         else:
             wanted = F.col("text").rlike(rule.pattern)
         spans.append(F.when(wanted, _spans(rule, order)).otherwise(F.array()))
-    return joined.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_key", "key", "kinds")
+    joined = joined.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_key", "key", "kinds")
+    return joined.withColumnsRenamed(names)
 
 
 def digest(spans: Column) -> Column:
@@ -181,6 +185,7 @@ def digest(spans: Column) -> Column:
 
 def redacted(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[SECRET]``; overlapping spans merge."""
+    docs, names = set_apart(docs, "doc_id", "text")
     found = scanned(docs, rules)
 
     def step(state, s):
@@ -195,4 +200,5 @@ def redacted(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     rest = lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
     text = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, rest))
-    return found.withColumn("text", text.otherwise(F.col("text"))).drop("secrets")
+    found = found.withColumn("text", text.otherwise(F.col("text"))).drop("secrets")
+    return found.withColumnsRenamed(names)

@@ -20,3 +20,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def set_apart(docs: DataFrame, *used: str) -> tuple[DataFrame, dict[str, str]]:
+    """Rename all columns but the ``used`` ones, so that no helper column can clash with them.
+
+    The second result renames them back.
+    """
+    new = {c: f"_own{i}" for i, c in enumerate(docs.columns) if c not in used}
+    return docs.withColumnsRenamed(new), {name: c for c, name in new.items()}

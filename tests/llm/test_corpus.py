@@ -180,3 +180,17 @@ def test_similar_vectors_share_a_cap(dim, vectors):
     held = caps.caps_of(one, words)
     met = [len(np.intersect1d(a, b)) > 0 for a, b in zip(held, caps.caps_of(other, words))]
     assert np.mean(met) >= 0.95 and abs(np.mean([len(h) for h in held]) - caps.CAPS) < 6
+
+
+def test_no_stage_takes_away_columns(spark, small):
+    """All columns that operators might use for themselves come through with their values."""
+    names = ["key", "kinds", "name", "start", "total", "secrets", "shard", "first", "same", "n", "_key", "id"]
+    docs = spark.read.parquet(f"{small}/documents.parquet").where("text IS NOT NULL").limit(60)
+    docs = docs.withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names})
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        found = stage(spark, docs, small)
+        assert set(docs.columns) - set(found.columns) <= {"text"}, name
+        if name != "pieces":
+            assert found.columns == docs.columns, name
+        rows = found.select("doc_id", *names).collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names), name

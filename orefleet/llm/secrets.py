@@ -21,6 +21,8 @@ from orefleet.llm.tables import set_apart
 
 #: Most strings that a part of a pattern is expanded into.
 MOST_STRINGS = 64
+#: Code points in a chunk of a text, which bounds the way to any place in it.
+CHUNK = 1000
 
 
 @dataclass(frozen=True)
@@ -129,30 +131,48 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return held.select("key", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, also where lambdas refer to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(values: Column, combine) -> Column:
+    """Running totals of an array. Each pass doubles the number of values that a total covers."""
+
+    def widened(totals, reach):
+        return F.transform(
+            totals,
+            lambda x, i: F.when(i >= reach, combine(x, F.get(totals, i - reach))).otherwise(x),
+        )
+
+    def all_passes(v):
+        passes = F.sequence(F.lit(0), F.length(F.bin(F.size(v))) - 1)
+        return F.aggregate(F.transform(passes, lambda k: F.pow(F.lit(2), k).cast("int")), v, widened)
+
+    return _bound(values, all_passes)
+
+
 def _spans(rule: Rule, order: int) -> Column:
     """Spans (start, order, kind, end) of a rule's matches, from the texts between them."""
     pattern = F.lit(rule.pattern)
     whole = F.regexp_extract_all("text", pattern, F.lit(0))
     value = F.regexp_extract_all("text", pattern, F.lit(rule.group))
     between = F.split("text", rule.pattern, -1)
-    lengths = F.zip_with(
+    matches = F.zip_with(
         F.zip_with(whole, value, lambda w, v: F.struct(F.length(w).alias("w"), F.length(v).alias("v"))),
         F.slice(between, 1, F.size(whole)),
         lambda m, b: F.struct(F.length(b).alias("gap"), m["w"].alias("size"), m["v"].alias("value")),
     )
-    empty = "array<struct<start:int,order:int,kind:string,end:int>>"
 
-    def step(state, m):
-        start = state["at"] + m["gap"]
-        end = start + m["size"]
-        span = F.struct(
-            start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end")
-        )
-        found = F.when(m["value"] >= rule.least, F.concat(state["found"], F.array(span)))
-        return F.struct(end.alias("at"), found.otherwise(state["found"]).alias("found"))
+    def span(m, end):
+        fields = {"start": end - m["size"], "order": F.lit(order), "kind": F.lit(rule.kind), "end": end}
+        return F.when(m["value"] >= rule.least, F.struct(*[c.alias(n) for n, c in fields.items()]))
+
+    def placed(found):
+        ends = _running(F.transform(found, lambda m: m["gap"] + m["size"]), lambda a, b: a + b)
+        return F.array_compact(F.zip_with(found, ends, span))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(empty).alias("found"))
-    return F.aggregate(lengths, start, step, lambda state: state["found"])
+    return _bound(matches, placed)
 
 
 def scanned(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -183,22 +203,40 @@ def digest(spans: Column) -> Column:
     return F.array_join(F.transform(spans, one), ",")
 
 
+def _piece(chunks: Column, start: Column, end: Column) -> Column:
+    """Code points ``start`` to ``end`` of a text that is cut into chunks of ``CHUNK``."""
+    first, last = F.floor(start / CHUNK).cast("int"), F.floor(end / CHUNK).cast("int")
+    chunk = lambda i: F.coalesce(F.get(chunks, i), F.lit(""))
+    head = F.substring(chunk(first), start % CHUNK + 1, F.least(end - start, F.lit(CHUNK)))
+    inner = F.array_join(F.slice(chunks, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+    tail = F.substring(chunk(last), F.lit(1), end % CHUNK)
+    return F.when(first == last, head).otherwise(F.concat(head, inner, tail))
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """The texts between sorted spans, joined by ``[SECRET]``."""
+
+    def joined(chunks, found, reach):
+        before = lambda i: F.coalesce(F.get(reach, i - 1), F.lit(0))
+        kept = F.transform(
+            found,
+            lambda s, i: F.when(s["start"] >= before(i), _piece(chunks, before(i), s["start"])),
+        )
+        rest = _piece(chunks, F.element_at(reach, -1), F.length(text))
+        return F.array_join(F.concat(F.array_compact(kept), F.array(rest)), "[SECRET]")
+
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    reach = lambda found: _running(F.transform(found, lambda s: s["end"]), F.greatest)
+    return _bound(
+        spans,
+        lambda found: _bound(chunks, lambda c: _bound(reach(found), lambda r: joined(c, found, r))),
+    )
+
+
 def redacted(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[SECRET]``; overlapping spans merge."""
     docs, names = set_apart(docs, "doc_id", "text")
     found = scanned(docs, rules)
-
-    def step(state, s):
-        new = s["start"] >= state["at"]
-        kept = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(new, F.concat(state["text"], kept, F.lit("[SECRET]")))
-            .otherwise(state["text"]).alias("text"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    rest = lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
-    text = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, rest))
+    text = F.when(F.size("secrets") > 0, _masked(F.col("text"), F.col("secrets")))
     found = found.withColumn("text", text.otherwise(F.col("text"))).drop("secrets")
     return found.withColumnsRenamed(names)

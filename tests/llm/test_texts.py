@@ -161,6 +161,23 @@ def test_secrets_are_masked(docs):
     assert by[6].text == ("word " * 4000) + "[SECRET]'" + "x" * 5000
 
 
+def test_time_of_a_scan_grows_with_the_secrets_in_a_text(spark):
+    """Made-up digests and passwords, thousands of them in one text."""
+    seconds = {}
+    for count in (10, 5_000, 20_000):
+        draw = random.Random(count)
+        parts = [f"é{i} " + draw.choice(["", "secret="]) + "%064x" % draw.getrandbits(256) for i in range(count)]
+        text = " 𝒳 ".join(parts)
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        start = time.monotonic()
+        spans = [tuple(s) for s in secrets.scanned(docs).first().secrets]
+        masked = secrets.redacted(docs).first().text
+        seconds[count] = time.monotonic() - start
+        assert spans == plain_spans(text)
+        assert masked == " 𝒳 ".join(f"é{i} [SECRET]" for i in range(count))
+    assert seconds[20_000] < 8 * seconds[5_000]
+
+
 def test_private_keys_are_masked_whole(spark):
     """Made-up keys: whole, encrypted, on one line, quoted in code, and without their END line."""
     draw = random.Random(4)

@@ -145,6 +145,32 @@ def test_mix_holds_every_document_once_at_its_target(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_thousands_of_small_sources_leave_large_ones_their_share(spark):
+    """By the roots of their sizes, 5,000 sources of 100 characters get 50,000 parts of 53,000 and the
+    two large ones 2,000 and 1,000."""
+    size = F.when(F.col("id") < 5000, 1000).otherwise(20)
+    source = F.when(F.col("id") < 4000, "large").when(F.col("id") < 5000, "middle")
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"),
+        F.coalesce(source, F.concat(F.lit("s"), F.col("id") % 5000)).alias("source"),
+        F.repeat(F.lit("x"), size).alias("text"),
+    )
+    rows = mixing.mixed(docs, block_chars=1000).collect()
+    assert len(rows) == 30_000
+    small = {r.slot for r in rows if r.source not in ("large", "middle")}
+    large = {r.slot for r in rows if r.source == "large"}
+    middle = {r.slot for r in rows if r.source == "middle"}
+    assert not small & large and not small & middle and not large & middle
+    for end in range(0, max(small), 7):
+        assert abs(sum(s < end for s in large) - end * 2000 / 53_000) < 1.1
+        assert abs(sum(s < end for s in middle) - end * 1000 / 53_000) < 1.1
+    firsts = {r.source for r in rows if r.slot < max(small) / 2}
+    assert 4000 < len(firsts)
+    stated = mixing.mixed(docs, {"large": 15_000, "middle": 5_000}, block_chars=1000)
+    early = stated.where("slot < 400").select("source", "slot").distinct().collect()
+    assert abs(sum(r.source == "large" for r in early) - 400 * 15 / 25) < 2
+
+
 def test_pipeline_stages_pass_on_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     odd = spark.createDataFrame(

@@ -11,11 +11,12 @@ Two bounds keep the lists short without losing similar pairs:
   listed only under its ``retained - SHARED + 1`` rarest values (for sets small enough that all
   similar ones fit into a sketch, the needed overlap is exact). A passage that very many documents hold makes long lists, but
   documents that have enough text of their own never enter them.
-* Documents with equal sets are one entry, and pairs of documents never leave a task. Lists only
-  tell which documents may belong together: members of a short list do, members of a long one if
-  their sketches overlap enough. The clusters that follow hold every possible link. Inside them all
-  full sets are compared, a bounded tile against another at a time, and only a spanning forest of
-  the confirmed links is passed on.
+* Documents with equal sets are one entry. Lists only tell which documents may belong together.
+  Each pair that meets in short lists is compared once, by the smallest values of the union of both
+  sketches; members of a long list are compared a tile at a time, by the overlap of their sketches.
+  The clusters that follow hold every possible link. Inside them all full sets are compared, a
+  bounded tile against another at a time, and only a spanning forest of the confirmed links is
+  passed on.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ ship_by_value(__name__)
 SKETCH, SHARED = 64, 30
 #: Words in a shingle, and the least likeness of a link in percent.
 WORDS, PERCENT = 5, 75
-#: Members of a list that is too short to be worth comparing sketches.
+#: Most members of a list whose pairs are listed one by one.
 SHORT_LIST = 8
 #: Documents and shingles in a tile, and different shingles that are counted at a time.
 TILE, TILE_SHINGLES, COLUMNS = 1024, 1_000_000, 8192
@@ -93,7 +94,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch["doc_id"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                _lists([s[:SKETCH] for s in sets]),
+                # Without the highest bit's sign, signed numbers sort like the hash values.
+                _lists([s[:SKETCH] ^ np.uint64(1 << 63) for s in sets]),
             ],
             names=["doc_id", "n_shingles", "same", "sketch"],
         )
@@ -175,12 +177,40 @@ def _confirmed(table: pa.Table) -> pa.Table:
     return _forest(table["id"].to_numpy(), common * 100 >= total * PERCENT)
 
 
+def likely(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pairs (``id``, ``root``) that may be similar by the sketch of their union.
+
+    Of the union's ``SKETCH`` smallest values, the part that both documents hold estimates their
+    likeness; similar pairs fall short of ``SHARED`` about once in a million. Sets that fit into
+    their sketches are compared exactly.
+    """
+    one = entries.select("id", F.col("n").alias("n1"), F.col("sketch").alias("s1"))
+    two = entries.select(F.col("id").alias("root"), F.col("n").alias("n2"), F.col("sketch").alias("s2"))
+    common = F.array_intersect("s1", "s2")
+    smallest = F.slice(F.array_sort(F.array_union("s1", "s2")), 1, SKETCH)
+    estimated = F.size(F.array_intersect(smallest, common)) >= SHARED
+    exact = F.size(common) * 100 >= (F.col("n1") + F.col("n2") - F.size(common)) * PERCENT
+    whole = F.greatest("n1", "n2") <= SKETCH
+    met = F.when(whole, exact).otherwise(estimated)
+    return pairs.join(one, "id").join(two, "root").where(met).select("id", "root")
+
+
+def pairs_of(lists: DataFrame) -> DataFrame:
+    """Every two members (``id``, ``root``) of short lists, once however many lists they share."""
+    members = lists.groupBy("value").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    later = lambda a, i: F.transform(
+        F.slice("ids", i + 2, SHORT_LIST), lambda b: F.struct(b.alias("id"), a.alias("root"))
+    )
+    pairs = members.select("ids").distinct().select(F.explode(F.flatten(F.transform("ids", later))).alias("p"))
+    return pairs.select("p.id", "p.root").distinct()
+
+
 def clusters(entries: DataFrame) -> DataFrame:
     """Clusters (``id``, ``component``) that hold both ends of every possible link."""
     lists = saved(posted(entries), "lists")
-    sizes = lists.groupBy("value").agg(F.count("*").alias("members"), F.min("id").alias("root"))
+    sizes = lists.groupBy("value").agg(F.count("*").alias("members"))
     sized = lists.join(sizes.where("members > 1"), "value")
-    short = sized.where(F.col("members") <= SHORT_LIST).select("id", "root")
+    short = likely(pairs_of(sized.where(F.col("members") <= SHORT_LIST)), entries)
     marks = F.transform("sketch", lambda v: F.substring(F.hex(v), -4, 4))
     long = (
         sized.where(F.col("members") > SHORT_LIST)
@@ -210,11 +240,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ),
         "sketches",
     )
-    entries = (
+    entries = saved(
         sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("same")
         .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("e"))
-        .select("same", F.col("e.doc_id").alias("id"), F.col("e.n_shingles").alias("n"), "e.sketch")
+        .select("same", F.col("e.doc_id").alias("id"), F.col("e.n_shingles").alias("n"), "e.sketch"),
+        "entries",
     )
     near = saved(clusters(entries), "clusters")
     sizes = (

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +84,23 @@ def test_near_duplicates_match_all_pairs(spark, seed):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (expected[r.doc_id] == r.doc_id) for r in rows)
 
 
+def test_pages_of_one_template_form_no_cluster(spark):
+    """Pages that share a template, and half of their own text with a few others, are not candidates."""
+    draw = random.Random(3)
+    words = lambda k: ["w%d" % draw.randrange(10**6) for _ in range(k)]
+    template, passages = words(60), [words(60) for _ in range(300)]
+    pages = [template + draw.choice(passages) + draw.choice(passages) + words(60) for _ in range(600)]
+    pages += [p[:-2] + words(2) for p in pages[:50]]
+    table = pa.RecordBatch.from_pydict({"doc_id": range(len(pages)), "text": [" ".join(p) for p in pages]})
+    rows = next(minhash._sketch(iter([table]))).to_pylist()
+    entries = spark.createDataFrame(
+        [(r["doc_id"], r["n_shingles"], r["sketch"]) for r in rows], "id long, n long, sketch array<long>"
+    )
+    found = {r.id: r.component for r in minhash.clusters(entries).collect()}
+    assert all(found[i] == found[600 + i] for i in range(50))
+    assert max(Counter(found.values()).values()) < 20
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c", 0), (1, "a b c", 0), (2, "A b  c", 1), (3, None, 2), (None, "a b c", 3), (4, "x", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")

@@ -7,16 +7,21 @@ and keeps the forward Viterbi scores of the part that a word shares with the one
 are then put together from the encoded words.
 
 Characters that the vocabulary lacks become their UTF-8 bytes, so decoding returns the exact text.
+
+A task holds the words and pieces of about ``PART`` bytes of text at a time, as plain arrays, and hands
+its results on in small batches.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +32,10 @@ ship_by_value(__name__)
 
 MARKED = re.compile(r" *[^ \n]+| +|\n")
 MARK = "▁"
+#: Bytes of text that are encoded together; more find more equal words and take more memory.
+PART = 40_000_000
+#: Texts that are handed on at once.
+ROWS = 500
 
 
 class Pieces:
@@ -50,7 +59,11 @@ class Pieces:
         if any("\n" in t[1:] or " " in t.lstrip(" ") for t in texts.values()):
             raise ValueError("pieces that reach over a word's end are not supported")
         self.known = {texts[i]: (scores[i], i) for i in plain}
-        self.longest = max(map(len, self.known))
+        # Length of the longest piece that ends with these three characters.
+        self.longest: dict[str, int] = {}
+        for piece in self.known:
+            if len(piece) > 2:
+                self.longest[piece[-3:]] = max(len(piece), self.longest.get(piece[-3:], 0))
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if not all(map(model.is_byte, self.byte_ids)):
             raise ValueError("the vocabulary needs a piece for every byte")
@@ -61,10 +74,11 @@ class Pieces:
         for value, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([value])
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Best pieces of each of the sorted words."""
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Best pieces of the sorted words in a row, and how many each word has."""
         known, longest = self.known, self.longest
-        best, back, before, encoded = [0.0], [(0, 0)], "", []
+        best, back, before = [0.0], [(0, 0)], ""
+        encoded, sizes = array("i"), array("i")
         for word in words:
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
@@ -78,7 +92,8 @@ class Pieces:
                     came = (end - 1, known[last][1])
                 else:
                     top += self.byte_score * len(last.encode("utf-8", "surrogatepass"))
-                for start in range(max(0, end - longest), end - 1):
+                reach = longest.get(word[end - 3 : end], 2) if end > 2 else end
+                for start in range(max(0, end - reach), end - 1):
                     piece = known.get(word[start:end])
                     if piece is not None and best[start] + piece[0] > top:
                         top, came = best[start] + piece[0], (start, piece[1])
@@ -93,35 +108,37 @@ class Pieces:
                     raw = word[start:end].encode("utf-8", "surrogatepass")
                     ids.extend(self.byte_ids[b] for b in reversed(raw))
                 end = start
-            encoded.append(ids[::-1])
+            encoded.extend(ids[::-1])
+            sizes.append(len(ids))
             before = word
-        return encoded
+        return np.array(encoded, np.int32), np.array(sizes, np.int32)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids end."""
         numbers: dict[str, int] = {}
-        places, ends = [], []
-        total = 0
+        places = []
         for text in texts:
             words = MARKED.findall(" " + text) if text else []
             places.append(
-                np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
+                np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words))
             )
-            total += len(words)
-            ends.append(total)
         order = sorted(numbers)
-        encoded = self.encode_words(order)
-        at = np.fromiter((numbers[w] for w in order), np.int64, len(order))
-        sizes = np.zeros(len(order), np.int64)
-        sizes[at] = [len(ids) for ids in encoded]
-        firsts = np.zeros(len(order), np.int64)
-        firsts[at] = np.cumsum(sizes[at]) - sizes[at]
-        flat = np.fromiter((i for ids in encoded for i in ids), np.int32, int(sizes.sum()))
-        used = np.concatenate([*places, np.zeros(0, np.int64)])
-        lengths = sizes[used]
-        stops = np.cumsum(lengths)
-        ids = flat[np.repeat(firsts[used] - stops + lengths, lengths) + np.arange(lengths.sum())]
-        return ids, np.concatenate([[0], stops])[np.array(ends, np.int64)]
+        at = np.fromiter((numbers[w] for w in order), np.int32, len(order))
+        del numbers
+        flat, counts = self.encode_words(order)
+        sizes, firsts = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+        sizes[at] = counts
+        firsts[at] = np.cumsum(counts, dtype=np.int64) - counts
+        ends = np.cumsum([sizes[words].sum() for words in places], dtype=np.int64)
+        ids = np.empty(ends[-1] if len(ends) else 0, np.int32)
+        for words, end in zip(places, ends):
+            lengths = sizes[words]
+            stops = np.cumsum(lengths)
+            count = lengths.sum()
+            ids[end - count : end] = flat[
+                np.repeat(firsts[words] - stops + lengths, lengths) + np.arange(count)
+            ]
+        return ids, ends
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids stand for."""
@@ -141,36 +158,47 @@ def encoded(docs: DataFrame, pieces: Pieces) -> DataFrame:
     ).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             ids, ends = pieces.encode(batch["text"].to_pylist())
             offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
             column = pa.ListArray.from_arrays(offsets, pa.array(ids))
             others = [n for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays(
+            done = pa.RecordBatch.from_arrays(
                 [*(batch[n] for n in others), column], names=[*others, "pieces"]
             )
+            yield from _rows(done)
 
     return docs.mapInArrow(run, schema)
 
 
-def decoded(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """Replace ``pieces`` by the ``text`` they stand for; no pieces give an empty text."""
+def decoded(docs: DataFrame, pieces: Pieces, keep: bool = False) -> DataFrame:
+    """Replace ``pieces`` by the ``text`` they stand for; no pieces give an empty text.
+
+    With ``keep`` the pieces stay beside the text.
+    """
     docs = docs.drop("text")
-    schema = docs.select(
-        *[c for c in docs.columns if c != "pieces"], F.lit("").alias("text")
-    ).schema
+    kept = [c for c in docs.columns if keep or c != "pieces"]
+    schema = docs.select(*kept, F.lit("").alias("text")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [pieces.decode(x.values.tolist()) if x.is_valid else "" for x in _arrays(batch)]
-            others = [n for n in batch.schema.names if n != "pieces"]
+        for batch in (part for whole in batches for part in _rows(whole)):
+            texts = [pieces.decode(x.values.tolist()) if x.is_valid else "" for x in batch["pieces"]]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[n] for n in others), pa.array(texts, pa.string())],
-                names=[*others, "text"],
+                [*(batch[n] for n in kept), pa.array(texts, pa.string())], names=[*kept, "text"]
             )
 
     return docs.mapInArrow(run, schema)
 
 
-def _arrays(batch: pa.RecordBatch):
-    return iter(batch["pieces"])
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices with about ``PART`` bytes of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    held = np.cumsum(sizes, dtype=np.int64) // PART
+    cuts = [0, *(np.flatnonzero(np.diff(held)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for start in range(0, batch.num_rows, ROWS):
+        yield batch.slice(start, ROWS)

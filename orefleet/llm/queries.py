@@ -76,12 +76,10 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents").select(
         "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("before")
     )
-    encoded = pieces.encoded(docs, model)
-    ids = encoded.withColumn("ids", F.col("pieces"))
-    return pieces.decoded(ids, model).select(
+    return pieces.decoded(pieces.encoded(docs, model), model, keep=True).select(
         "doc_id",
-        F.size("ids").alias("n_pieces"),
-        F.col("ids").alias("pieces"),
+        F.size("pieces").alias("n_pieces"),
+        "pieces",
         (F.xxhash64("text") == F.col("before")).alias("exact"),
     )
 

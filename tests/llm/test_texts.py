@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -216,6 +217,29 @@ def test_pieces_return_the_exact_text(spark, docs, model):
     assert pieces.encoded(texts.limit(0), model).count() == 0
 
 
+def test_encoding_takes_little_memory(model):
+    """Beside the ids, less than two bytes for each character of a batch of made-up texts."""
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefgh", k=draw.randrange(2, 12))) for _ in range(3000)]
+    texts = [" ".join(draw.choices(words, k=400)) for _ in range(1000)]
+    tracemalloc.start()
+    ids, _ = model.encode(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most - ids.nbytes < 2 * sum(map(len, texts))
+
+
+def test_pieces_do_not_depend_on_the_parts(spark, docs, model, monkeypatch):
+    texts = docs.select("doc_id", "text")
+    whole = sorted(map(str, pieces.encoded(texts, model).collect()))
+    monkeypatch.setattr(pieces, "PART", 100)
+    monkeypatch.setattr(pieces, "ROWS", 2)
+    cut = pieces.encoded(texts.coalesce(1), model)
+    assert sorted(map(str, cut.collect())) == whole
+    back = pieces.decoded(cut, model, keep=True).join(texts.distinct(), "doc_id").collect()
+    assert len(back) == len(whole) and all(r[2] == (r[3] or "") for r in back)
+
+
 def test_pieces_have_the_best_score(model):
     def best(text):
         top = [0.0] + [-math.inf] * len(text)

@@ -8,10 +8,10 @@ point. The order repeats after q slots, so only one period is laid out and every
 slot by arithmetic. When a source ends, the others share its place in proportion to their weights.
 No document is dropped or repeated.
 
-There may be any number of sources. One with less than 1/``ALONE`` of all weight shares a queue with
-the other small ones that last about as long, that is, whose sizes stand in a like ratio to their
-weights. A queue has the weight of all its sources, and its documents come in the order of a hash, so
-that each source gets its part of the queue throughout.
+There may be any number of sources. Those with less than 1/``ALONE`` of all weight share one queue. A
+place in a source, divided by the source's weight, is the time at which it is due, and the queue
+follows these times: at any point each of its sources is less than one document from its target. The
+queue has the weight of all its sources that have not ended, which falls in steps.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from orefleet.llm.tables import saved, set_apart
 SHARD_CHARS = 16_000_000
 #: A source with this part of all weight or more (1/100) has a queue of its own.
 ALONE = 100
+#: Steps in which the weight of the shared queue falls while times double.
+STEPS = 4
 #: Longest period. With the number of queues it bounds the table of slots sent to the executors.
 PERIOD = 4000
 
@@ -51,9 +53,12 @@ def period(parts: dict) -> dict:
     return slots
 
 
-def phases(parts: dict, blocks: dict) -> list[tuple]:
+def phases(parts: dict, blocks: dict, later: dict | None = None) -> list[tuple]:
     """Rows (source, first, last, start, total, slots): blocks first to last of a source, counted
-    from slot ``start``, take the given slots of each period of ``total`` slots."""
+    from slot ``start``, take the given slots of each period of ``total`` slots.
+
+    ``later`` holds the (blocks, part) with which a source goes on after its first blocks."""
+    parts, later = dict(parts), {s: list(runs) for s, runs in (later or {}).items()}
     left, first, start, rows = dict(blocks), dict.fromkeys(blocks, 0), 0, []
     while left:
         active = {s: parts[s] for s in left}
@@ -68,17 +73,21 @@ def phases(parts: dict, blocks: dict) -> list[tuple]:
             first[s] += done
             left[s] -= done
             if not left[s]:
-                del left[s]
+                if later.get(s):
+                    left[s], parts[s] = later[s].pop(0)
+                else:
+                    del left[s]
         start += end
     return rows
 
 
-def whole_parts(weights: dict) -> dict:
-    """Weights as whole blocks of a period; whole numbers that fit into one stay as they are."""
-    total = sum(weights.values())
-    if total <= PERIOD and all(w == int(w) for w in weights.values()):
-        return {q: int(w) for q, w in weights.items()}
-    return {q: max(1, round(PERIOD * w / total)) for q, w in weights.items()}
+def whole_parts(runs: dict) -> dict:
+    """Replace the weights in each queue's (blocks, weight) by whole blocks of a period; whole numbers
+    that fit into one stay as they are."""
+    total = sum(r[0][1] for r in runs.values())
+    if total <= PERIOD and all(w == int(w) for r in runs.values() for _, w in r):
+        return {q: [(n, int(w)) for n, w in r] for q, r in runs.items()}
+    return {q: [(n, max(1, round(PERIOD * w / total))) for n, w in r] for q, r in runs.items()}
 
 
 def weighted(sizes: DataFrame, parts: dict | None) -> DataFrame:
@@ -92,30 +101,86 @@ def weighted(sizes: DataFrame, parts: dict | None) -> DataFrame:
     return found.select("source", "size", F.coalesce("stated", F.lit(1.0)).alias("weight"))
 
 
-def queues(sizes: DataFrame) -> tuple[DataFrame, list]:
-    """The queue of every source (source, queue, shards), and one row for each queue.
+def queues(sizes: DataFrame) -> tuple[DataFrame, list, list]:
+    """The queue of every source (source, queue, shards, pace), one row for each source that has a
+    queue of its own, and the others summed up by the time at which they end.
 
-    There are at most ``ALONE`` queues of one source, and one for each power of two between the
-    shortest and the longest lasting small source.
+    ``pace`` is the weight of a source in the shared queue, which comes after all others.
     """
     total = F.lit(sizes.agg(F.sum("weight")).first()[0])
-    alone = F.col("weight") * ALONE >= total
-    lasts = F.floor(F.log2(F.greatest("size", F.lit(1)) / F.col("weight")))
-    sizes = sizes.withColumn("name", F.when(alone, F.col("source"))).withColumn(
-        "lasts", F.when(~alone, lasts)
+    chars = F.greatest("size", F.lit(1))
+    sizes = sizes.withColumn("alone", F.col("weight") * ALONE >= total).withColumn(
+        "name", F.when(F.col("alone"), F.col("source"))
     )
+    ends = chars / F.col("weight")
     rows = (
-        sizes.groupBy("name", "lasts")
-        .agg(F.sum("size").alias("size"), F.sum("weight").alias("weight"))
+        sizes.groupBy("alone", "name", F.when(~F.col("alone"), F.floor(F.log2(ends) * STEPS)).alias("step"))
+        .agg(
+            F.sum(F.when(F.col("alone"), F.col("size")).otherwise(chars)).alias("size"),
+            F.sum("weight").alias("weight"),
+            F.min(ends).alias("first"),
+            F.max(ends).alias("last"),
+        )
         .collect()
     )
-    rows.sort(key=lambda r: (r["lasts"] is not None, r["lasts"] or 0, r["name"] is None, r["name"] or ""))
+    own = sorted((r for r in rows if r["alone"]), key=lambda r: (r["name"] is None, r["name"] or ""))
     numbered = sizes.sparkSession.createDataFrame(
-        [(r["name"], r["lasts"], q, math.ceil(max(r["size"], 1) / SHARD_CHARS)) for q, r in enumerate(rows)],
-        "to_name string, to_lasts long, queue int, shards long",
+        [(r["name"], True, q) for q, r in enumerate(own)] + [(None, False, len(own))],
+        "to_name string, to_alone boolean, queue int",
+    )
+    same = sizes["name"].eqNullSafe(F.col("to_name")) & (sizes["alone"] == F.col("to_alone"))
+    of_source = sizes.join(F.broadcast(numbered), same).select(
+        "source",
+        "queue",
+        F.ceil(chars / SHARD_CHARS).alias("shards"),
+        F.when(~F.col("alone"), F.col("weight")).alias("pace"),
+    )
+    return of_source, own, sorted((r for r in rows if not r["alone"]), key=lambda r: r["first"])
+
+
+def stretches(ending: list) -> list[tuple[float, float, float, float]]:
+    """How a shared queue advances: rows (from time, to time, characters before, characters a time).
+
+    ``ending`` has the size and weight of the sources that end between two times, in order of time.
+    """
+    rows, now, before = [], 0.0, 0.0
+    for i, r in enumerate(ending):
+        after = math.fsum(x["weight"] for x in ending[i + 1 :])
+        steady = (after + r["weight"]) * (r["first"] - now)
+        falling = r["size"] - r["weight"] * r["first"] + after * (r["last"] - r["first"])
+        for until, chars in ((r["first"], steady), (r["last"], falling)):
+            if until > now:
+                rows.append((now, until, before, max(chars, 0.0) / (until - now)))
+                now, before = until, before + max(chars, 0.0)
+    return rows
+
+
+def runs_of(rows: list[tuple[float, float, float, float]], block_chars: int) -> list[tuple[int, float]]:
+    """The (blocks, weight) of a shared queue in order; shorter stretches than a block are joined."""
+    runs, blocks, since, chars = [], 0, 0.0, 0.0
+    for start, end, before, rate in rows:
+        held = before + rate * (end - start)
+        if round(held / block_chars) > blocks:
+            runs.append((round(held / block_chars) - blocks, (held - chars) / (end - since)))
+            blocks, since, chars = round(held / block_chars), end, held
+    count = int(held // block_chars) + 1
+    if not runs:
+        return [(count, held / end)]
+    return [*runs[:-1], (runs[-1][0] + max(count - blocks, 0), runs[-1][1])]
+
+
+def due(time: str, rows: list[tuple[float, float, float, float]]) -> F.Column:
+    """Characters of a shared queue that come before the time in a column."""
+    known = F.array(
+        *[
+            F.struct(F.lit(start).alias("start"), F.lit(before).alias("before"), F.lit(rate).alias("rate"))
+            for start, _, before, rate in rows
+        ]
+    )
+    begun = F.filter(known, lambda r: r["start"] <= F.col(time))
+    return F.element_at(
+        F.transform(begun, lambda r: r["before"] + (F.col(time) - r["start"]) * r["rate"]), -1
     )
-    same = sizes["name"].eqNullSafe(F.col("to_name")) & sizes["lasts"].eqNullSafe(F.col("to_lasts"))
-    return sizes.join(F.broadcast(numbered), same).select("source", "queue", "shards"), rows
 
 
 def mixed(docs: DataFrame, parts: dict | None = None, block_chars: int = 100_000) -> DataFrame:
@@ -131,7 +196,7 @@ def mixed(docs: DataFrame, parts: dict | None = None, block_chars: int = 100_000
     spark = docs.sparkSession
     chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     sizes = saved(docs.groupBy("source").agg(F.sum(chars).alias("size")), "sources")
-    of_source, rows = queues(weighted(sizes, parts))
+    of_source, own, ending = queues(weighted(sizes, parts))
 
     dealt = (
         lookup(
@@ -143,10 +208,12 @@ def mixed(docs: DataFrame, parts: dict | None = None, block_chars: int = 100_000
         .withColumn("_key", F.xxhash64("doc_id", "text"))
         .withColumn("_chars", chars)
         .withColumn("_shard", F.pmod("_key", "shards"))
-        .drop("name", "shards")
+        .withColumn("_of", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+        .drop("name")
     )
     offsets = (
-        dealt.groupBy(F.col("queue").alias("of"), F.col("_shard").alias("shard"))
+        dealt.where("shards > 1")
+        .groupBy(F.col("_of").alias("of"), F.col("_shard").alias("shard"))
         .agg(F.sum("_chars").alias("held"))
         .withColumn(
             "before",
@@ -154,18 +221,35 @@ def mixed(docs: DataFrame, parts: dict | None = None, block_chars: int = 100_000
         )
         .drop("held")
     )
-    within = Window.partitionBy("queue", "_shard").orderBy("_key", "doc_id")
+    within = Window.partitionBy("_of", "_shard").orderBy("_key", "doc_id")
     place = F.sum("_chars").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_chars")
     placed = (
         dealt.withColumn("_place", place)
-        .join(offsets, (F.col("queue") == F.col("of")) & (F.col("_shard") == F.col("shard")))
-        .withColumn("block", F.floor((F.col("before") + F.col("_place")) / block_chars))
-        .drop("of", "shard", "before", "_place", "_shard", "_key", "_chars")
+        .join(offsets, (F.col("_of") == F.col("of")) & (F.col("_shard") == F.col("shard")), "left")
+        .withColumn("_place", F.col("_place") + F.coalesce("before", F.lit(0)))
+    )
+    runs = {q: [(r["size"] // block_chars + 1, r["weight"])] for q, r in enumerate(own)}
+    block = F.floor(F.col("_place") / block_chars)
+    if ending:
+        # Due at a point inside the document, or sources of a single document would all come first.
+        part = F.pmod(F.xxhash64("_of", "_key"), F.lit(1 << 20)) / (1 << 20)
+        time = (F.col("_place") + part * F.greatest("_chars", F.lit(1))) / F.col("pace")
+        placed = placed.withColumn("_time", time)
+        rows = stretches(ending)
+        runs[len(own)] = runs_of(rows, block_chars)
+        last = sum(n for n, _ in runs[len(own)]) - 1
+        shared = F.least(F.floor(due("_time", rows) / block_chars), F.lit(last))
+        block = F.when(F.col("pace").isNull(), block).otherwise(shared)
+    placed = placed.withColumn("block", block).drop(
+        "of", "shard", "shards", "before", "pace", "_time", "_place", "_shard", "_key", "_chars", "_of"
     )
-    weights = whole_parts({q: r["weight"] for q, r in enumerate(rows)})
-    blocks = {q: r["size"] // block_chars + 1 for q, r in enumerate(rows)}
+    runs = whole_parts(runs)
     plan = spark.createDataFrame(
-        phases(weights, blocks),
+        phases(
+            {q: r[0][1] for q, r in runs.items()},
+            {q: r[0][0] for q, r in runs.items()},
+            {q: r[1:] for q, r in runs.items()},
+        ),
         "of int, first long, last long, start long, total long, slots array<long>",
     )
     j = F.col("block") - F.col("first")

@@ -190,6 +190,28 @@ def test_thousands_of_small_sources_leave_large_ones_their_share(spark):
     assert abs(sum(r.source == "large" for r in early) - 400 * 15 / 25) < 2
 
 
+def test_small_sources_keep_their_own_weight(spark):
+    """300 sources in one queue: those of weight 2 come twice as fast, whatever the sizes."""
+    sizes = {f"s{i}": (60, 90, 119)[i % 3] for i in range(300)}
+    parts = {s: 1 + i // 3 % 2 for i, s in enumerate(sizes)} | {"large": 200}
+    rows = [(i, s, "x" * 100) for s, n in sizes.items() for i in range(n)]
+    rows += [(i, "large", "y" * 100) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = mixing.mixed(docs, parts, block_chars=5000).select("doc_id", "source", "slot").collect()
+    assert sorted(r[:2] for r in found) == sorted(r[:2] for r in rows)
+    slots = {s: sorted(r.slot for r in found if r.source == s) for s in parts}
+    total = sum(parts.values())
+    # Until the first source ends, 30 documents of weight 1 are due in 30 * total / 50 slots.
+    for end in range(0, 30 * total // 50, 20):
+        for source, part in parts.items():
+            late = sum(x < end for x in slots[source]) - end * 50 * part / total
+            assert abs(late) < (75 if source == "large" else 2), (end, source, late)
+    # Sources of weight 1 and 119 documents are the last to end, and go on at one pace.
+    last = [slots[s] for s in sizes if sizes[s] == 119 and parts[s] == 1]
+    assert max(x[60] for x in last) - min(x[60] for x in last) < 20
+    assert max(x[100] for x in last) - min(x[100] for x in last) < 20
+
+
 def test_pipeline_stages_pass_on_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     odd = spark.createDataFrame(
